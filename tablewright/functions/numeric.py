@@ -23,11 +23,6 @@ def is_finite(column: ColumnOrName) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
-def nan_to_null(column: ColumnOrName) -> Column:
-    """The value, or null if it is NaN. Infinities stay."""
-    return F.nanvl(column, F.lit(None))
-
-
 def round_down(column: ColumnOrName) -> Column:
     """The floor as a double; ``F.floor`` would stop at the limits of a long."""
     nearest = F.rint(column)

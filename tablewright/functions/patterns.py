@@ -54,7 +54,7 @@ def first_match(
 
 
 def substitute(column: ColumnOrName, pattern: str, template: str) -> Column:
-    r"""Replace every match. In ``template``, ``\1`` to ``\9`` are groups and the rest is literal."""
+    r"""Replace every match. In ``template``, ``\1`` to ``\9`` are groups; the rest is literal."""
     replacement = re.sub(
         r"\\(\d)|[\\$\d]", lambda part: f"${part[1]}" if part[1] else "\\" + part[0], template
     )

@@ -62,7 +62,7 @@ def training_rows(df: DataFrame) -> DataFrame:
 
 
 def held_out_rows(df: DataFrame) -> DataFrame:
-    """The rows on which a fit is judged."""
+    """The rows on which a fit is measured."""
     return df.where(IS_TEST)
 
 

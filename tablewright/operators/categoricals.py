@@ -65,7 +65,7 @@ def one_hot(
 ) -> DataFrame:
     """Add a 0/1 column for each value. A null or unlisted value gives zeros throughout."""
     names = level_names(df, column, levels)
-    return df.withColumns({prefix + name: indicator(column, level) for level, name in names.items()})
+    return df.withColumns({prefix + name: indicator(column, each) for each, name in names.items()})
 
 
 def build_vocabulary(df: DataFrame, tags: str, order_by: Sequence[str]) -> DataFrame:

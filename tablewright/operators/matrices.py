@@ -26,9 +26,11 @@ def stored_cells(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return entries.where(is_finite("v")).groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
 
 
-def cells_from_vectors(df: DataFrame, row: str, vector: str, *, zeros: bool = True) -> DataFrame:
+def cells_from_vectors(
+    df: DataFrame, row: str, vector: str, by: Sequence[str] = (), *, zeros: bool = True
+) -> DataFrame:
     """The cells of the matrix whose row number ``row`` is ``vector``, with or without zeros."""
-    cells = df.select(F.col(row).alias("i"), F.posexplode(vector).alias("j", "v"))
+    cells = df.select(*by, F.col(row).alias("i"), F.posexplode(vector).alias("j", "v"))
     return cells if zeros else cells.where(F.col("v") != 0)
 
 
@@ -41,7 +43,7 @@ def vectors_from_cells(cells: DataFrame, width: int, by: Sequence[str] = ()) ->
 
 def reshape(cells: DataFrame, width: int, new_width: int) -> DataFrame:
     """Lay the cells of a matrix with ``width`` columns out again, row by row, in ``new_width``."""
-    flat = F.col("i") * width + F.col("j")
+    flat = F.col("i").cast("long") * width + F.col("j")
     return cells.withColumns({"i": floor_divide(flat, new_width), "j": F.pmod(flat, new_width)})
 
 
@@ -94,7 +96,7 @@ def block_sums(
     )
 
 
-def contract(a: DataFrame, b: DataFrame, over: Sequence[str]) -> DataFrame:
+def tensor_dot(a: DataFrame, b: DataFrame, over: Sequence[str]) -> DataFrame:
     """Multiply two arrays of any number of axes and sum over the axes ``over``.
 
     All columns but ``v`` are axes, and axes of the same name are matched. ``n_terms`` counts the
@@ -112,7 +114,7 @@ def multiply(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The matrix product, with a cell wherever two stored cells meet."""
     left = a.select(*by, "i", F.col("j").alias("_inner"), "v")
     right = b.select(*by, F.col("i").alias("_inner"), "j", "v")
-    return contract(left, right, ["_inner"])
+    return tensor_dot(left, right, ["_inner"])
 
 
 def product_diagonal(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from tablewright.functions.aggregates import Aggregate, aggregate
 from tablewright.functions.columns import ColumnOrName, as_column, quoted
 from tablewright.functions.rowwise import row_sum
 from tablewright.operators.grouping import with_known_keys
-from tablewright.operators.selection import FLOAT, INTEGER, kind_of
+from tablewright.operators.selection import FLOAT, INTEGER, TEXT, columns_of_kind, kind_of
 
 Levels = Sequence | Mapping[object, str]
 MARGIN_LABEL = "All"
@@ -130,7 +130,7 @@ def pivot_table(
     groups = rows.groupBy(*index).agg(*cells)
     if not margins:
         return groups
-    labels = {key: F.lit(MARGIN_LABEL) for key, kind in df.select(*index).dtypes if kind == "string"}
+    labels = dict.fromkeys(columns_of_kind(df.select(*index), TEXT), F.lit(MARGIN_LABEL))
     overall = rows.agg(*cells).withColumns({**labels, "is_total": F.lit(True)})
     groups = groups.select(F.lit(False).alias("is_total"), "*")
     return groups.unionByName(overall, allowMissingColumns=True)

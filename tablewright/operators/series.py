@@ -216,7 +216,7 @@ def _over_blocks(numbered: NumberedRows, by: Sequence[str], columns: SeriesColum
     series = Series(by, [F.col(_POSITION)], in_blocks=True)
     added = dict(columns(series))
     block_rows = math.ceil(numbered.count / numbered.partitions)
-    rows = _with_steps(_into_blocks(numbered.rows, block_rows, numbered.count, series), series)
+    rows = _with_steps(_into_blocks(numbered, block_rows, series), series)
     if series.carries:
         # At most two series touch the ends of a block, which bounds the broadcast.
         carried = F.broadcast(_carried_values(rows, by, block_rows, series.carries))
@@ -231,16 +231,21 @@ def _with_steps(rows: DataFrame, series: Series) -> DataFrame:
     return rows
 
 
-def _into_blocks(rows: DataFrame, block_rows: int, count: int, series: Series) -> DataFrame:
+def _into_blocks(numbered: NumberedRows, block_rows: int, series: Series) -> DataFrame:
     """Put each row in its own block, and a copy in every other block whose frames reach it."""
+    last = F.lit(numbered.count - 1)
 
     def block_at(offset: int) -> Column:
-        position = F.least(F.greatest(F.col(_POSITION) + offset, F.lit(0)), F.lit(count - 1))
-        return F.call_function("div", position, F.lit(block_rows))
+        position = F.least(F.greatest(F.col(_POSITION) + offset, F.lit(0)), last)
+        return F.call_function("div", position, F.lit(block_rows)).cast("int")
 
     blocks = F.sequence(block_at(-series.rows_after), block_at(series.rows_before))
-    copies = rows.withColumn(_BLOCK, F.explode(blocks))
-    return copies.withColumn(_OWN_ROW, F.col(_BLOCK) == block_at(0))
+    return (
+        numbered.rows.withColumn(_BLOCK, F.explode(blocks))
+        # One task per block; hashing would give some tasks several and others none.
+        .repartitionById(numbered.partitions, _BLOCK)
+        .withColumn(_OWN_ROW, F.col(_BLOCK) == block_at(0))
+    )
 
 
 def _carried_values(

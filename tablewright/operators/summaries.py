@@ -18,11 +18,16 @@ from tablewright.operators.skew import join_back
 
 
 def describe(
-    df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+    *,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Count, total, mean, sample deviation, extremes and exact quartiles of numeric columns.
 
     There is one row per group and ``column_name``. By default all numeric columns are described.
+    ``few_groups`` is as for ``quantiles``.
     """
     keys = [*by, "column_name"]
     values = melt(df, by, columns or numeric_columns(df, exclude=by), "column_name")
@@ -35,7 +40,7 @@ def describe(
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
-    quartiles = quantiles(values, "value", QUARTILES, keys, few_groups=not by)
+    quartiles = quantiles(values, "value", QUARTILES, keys, few_groups=few_groups or not by)
     return join_back(moments, quartiles, keys).select(
         *keys, "n_values", "total", "mean", "std", "min_value", *QUARTILES, "max_value"
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import vectors
+from tablewright.operators.matrices import cells_from_vectors, reshape
 from tablewright.operators.vector_tables import (
     complete_vectors,
     outer_product_sums,
@@ -50,3 +53,10 @@ def embedding_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dimensions the vectors really use, as they are and with each one centred."""
     views = {"raw": np.eye(WIDTH), "centered": row_centering(WIDTH)}
     return singular_values(load_embeddings(spark, data_dir), VECTOR, WIDTH, views)
+
+
+def embedding_nonzero_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector laid out as a square matrix, row by row, and listed by its non-zero cells."""
+    rows = load_embeddings(spark, data_dir).withColumn("row", F.lit(0))
+    cells = cells_from_vectors(rows, "row", VECTOR, ["vec_id"], zeros=False)
+    return reshape(cells, WIDTH, math.isqrt(WIDTH))

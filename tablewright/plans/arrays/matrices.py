@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import is_finite
 from tablewright.operators import matrices
+from tablewright.operators.joins import aligned_arithmetic
 from tablewright.sources.tables import load_table
 
 PAIR = ["matrix_id"]
@@ -30,6 +31,12 @@ def matrix_product_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrices.product_diagonal(*_sides(load_cells(spark, data_dir)), PAIR)
 
 
+def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum of each pair's sides, with a cell wherever either of them stores one."""
+    a, b = (side.drop("side") for side in _sides(load_cells(spark, data_dir)))
+    return aligned_arithmetic(a, b, [*PAIR, "i", "j"], fill=0.0)
+
+
 def matrix_block_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matrix summed over rows, columns and 4-by-4 blocks, marking those of only zeros."""
     return matrices.block_sums(load_cells(spark, data_dir), BLOCK_SHAPES, MATRIX)

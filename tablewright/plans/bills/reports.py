@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.binning import bin_statistics, fit_equal_width_bins, fit_quantile_bins
+from tablewright.operators.categoricals import category_counts, declare_dictionary
 from tablewright.operators.cleaning import mask_non_finite
 from tablewright.operators.grouping import summarize, with_known_keys
 from tablewright.operators.joins import union_rows
 from tablewright.operators.ranking import top_k_per_group
 from tablewright.operators.reshape import crosstab, pivot_table, with_row_shares
-from tablewright.plans.bills.rates import load_bills, with_tip_pct
+from tablewright.operators.summaries import describe, slot_totals
+from tablewright.plans.bills.rates import WEEKDAYS, load_bills, with_tip_pct
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import load_table
 
@@ -97,3 +99,22 @@ def bill_bucket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, bins in binnings.items()
     }
     return union_rows(tables, "binning").fillna(0, ["n_bills", "tip_count"])
+
+
+def tip_describe_by_smoker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of bills, tips and tip rates among smokers and among non-smokers."""
+    bills = with_known_keys(with_tip_pct(load_bills(spark, data_dir)), ["smoker"])
+    return describe(bills, ["total_bill", "tip", "tip_pct"], ["smoker"], few_groups=True)
+
+
+def party_size_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills and revenue for every party size from 0 to the largest, unused sizes included."""
+    totals = slot_totals(load_bills(spark, data_dir), "party_size", "total_bill")
+    return totals.toDF("party_size", "n_bills", "revenue")
+
+
+def bill_weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills per day of the week, numbered in calendar order, with 0 for a day without any."""
+    weekdays = declare_dictionary(spark, WEEKDAYS)
+    counts = category_counts(load_bills(spark, data_dir), "day_name", weekdays)
+    return counts.toDF("day_no", "day_name", "n_bills")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.aggregates import weighted_mean
 from tablewright.functions.lookups import position_in
 from tablewright.operators.expand import expand_grid
-from tablewright.operators.grouping import demean, minmax_scale, summarize, with_known_keys
+from tablewright.operators.grouping import demean, minmax_scale, summarize
 from tablewright.operators.joins import reindex
 from tablewright.operators.quantiles import QUARTILES, quantiles
 from tablewright.operators.ranking import Rank, with_ranks
+from tablewright.operators.summaries import most_frequent
 from tablewright.operators.user_functions import (
     GroupSummary,
     Record,
@@ -23,11 +24,9 @@ from tablewright.operators.user_functions import (
     summarize_groups,
     transform_groups,
 )
-from tablewright.plans.bills.rates import load_bills, with_tip_pct
+from tablewright.plans.bills.rates import MEALS, WEEKDAYS, load_bills, with_tip_pct
 
 VENUE = ["venue_id"]
-WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
-MEALS = ["Lunch", "Dinner"]
 
 
 def paid_bills(bills: DataFrame, above: float = 0.0) -> DataFrame:
@@ -77,6 +76,12 @@ def venue_slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def venue_usual_party(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commonest party size of each venue, the smaller of two that tie, and its bills."""
+    usual = most_frequent(load_bills(spark, data_dir), "party_size", VENUE)
+    return usual.withColumnRenamed("n_rows", "n_bills")
+
+
 def venue_user_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain Python functions applied per cell, per row, per group and to a group's rows.
 

@@ -55,7 +55,7 @@ def read_exports(files: DataFrame) -> Parsed:
     records, misshapen = records_by_header(files, {name: name or SAVED_INDEX for name in names})
     texts = materialize(mask_markers(records, NULL_MARKERS))
 
-    types = infer_types(texts.drop(*place, "record_text"), _STRAY_WORDS)
+    types = infer_types(texts.drop(*place, "record_text"), ["bigint", "double"], _STRAY_WORDS)
     types |= {KEY: "bigint", SAVED_INDEX: "bigint", LABEL: "int"}
     has_key = F.col(KEY).try_cast("bigint").isNotNull()
     typed = conform_columns(texts.where(has_key), dict(texts.select(*place).dtypes) | types)

@@ -76,3 +76,9 @@ def spend_union(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", F.col("total_bill").alias("amt"), "venue_id", "tip"
     )
     return mask_nan(union_rows({"shop": shop, "dining": dining}))
+
+
+def shop_and_dining_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who have both bought in the shop and dined with their loyalty card."""
+    shoppers, diners = (load_table(spark, data_dir, name) for name in ("purchases", "bills"))
+    return shoppers.select(*CUSTOMER).distinct().intersect(diners.select(*CUSTOMER).distinct())

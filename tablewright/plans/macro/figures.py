@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName
-from tablewright.functions.periods import QUARTER
+from tablewright.functions.periods import MONTH, QUARTER
 from tablewright.operators.cleaning import drop_duplicates, mask_non_finite
+from tablewright.operators.grouping import summarize
 from tablewright.operators.regression import least_squares
 from tablewright.operators.reshape import melt, pivot
 from tablewright.sources.json_documents import to_json_layouts
@@ -95,5 +96,23 @@ def macro_area_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.withColumnRenamed("n_rows", "n_quarters")
 
 
+def macro_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarters and months that each area's figures span, the gaps, and the quarter due next."""
+    period = QUARTER.of_fields("yr", "qtr").alias("period")
+    quarters = load_table(spark, data_dir, "macro_quarters").select("area_id", period).distinct()
+    ends = {"first": ("period", "min"), "last": ("period", "max"), "n_quarters": ("period", "size")}
+    first, last = F.col("first"), F.col("last")
+    return summarize(quarters.dropna(), AREA, ends).select(
+        "area_id",
+        QUARTER.name(first).alias("first_quarter"),
+        QUARTER.name(last).alias("last_quarter"),
+        MONTH.name(QUARTER.convert(first, MONTH, end=False)).alias("first_month"),
+        MONTH.name(QUARTER.convert(last, MONTH)).alias("last_month"),
+        "n_quarters",
+        (last - first + 1 - F.col("n_quarters")).alias("n_missing"),
+        QUARTER.name(last + 1).alias("next_quarter"),
+    )
+
+
 def _label(year: ColumnOrName, quarter: ColumnOrName) -> Column:
     return F.concat_ws("Q", year, quarter)

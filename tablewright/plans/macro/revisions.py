@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.cleaning import mask_non_finite
-from tablewright.operators.joins import compare_tables, overall_agreement
+from tablewright.operators.joins import combine_first, compare_tables, overall_agreement
 from tablewright.plans.macro.figures import AREA_QUARTER, ITEMS
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.store import TableStore
@@ -62,3 +62,9 @@ def macro_compare_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the second release changed, telling real revisions from rounding noise."""
     figures = load_table(spark, data_dir, "macro_quarters")
     return run_release_comparison(figures, OutputFolder.fresh(spark, "macro_comparison"))
+
+
+def macro_second_release_patched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known after the second release: its figures, with gaps taken from the first."""
+    figures = load_table(spark, data_dir, "macro_quarters")
+    return combine_first(release(figures, 2), release(figures, 1), AREA_QUARTER)

@@ -9,7 +9,7 @@ from tablewright.functions.aggregates import correlation, label_of_max
 from tablewright.operators.cleaning import mask_non_finite
 from tablewright.operators.correlation import correlation_matrix
 from tablewright.operators.grouping import with_known_keys
-from tablewright.operators.ordering import NumberedRows, number_rows
+from tablewright.operators.ordering import NumberedRows, number_rows, sort_rows
 from tablewright.operators.ranking import Rank, with_ranks
 from tablewright.operators.reshape import melt
 from tablewright.operators.summaries import (
@@ -67,7 +67,7 @@ def run_exploration(passengers: DataFrame, output: OutputFolder) -> DataFrame:
     }
     steps = {
         "summary": write_summary,
-        "by_age": lambda: output.write("by_age", rank_by_age(passengers).orderBy("sort_pos")),
+        "by_age": lambda: output.write("by_age", sort_rows(rank_by_age(passengers), ["sort_pos"])),
         "tables": lambda: output.write_all(tables),
     }
     return run_together(passengers.sparkSession, steps)["summary"]

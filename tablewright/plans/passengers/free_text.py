@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import dates, strings
 from tablewright.functions.columns import once
 from tablewright.functions.date_parsing import guess_time, parse_time
-from tablewright.functions.patterns import find_all, substitute
+from tablewright.functions.patterns import find_all, first_match, substitute
 from tablewright.plans.passengers.exploration import KEY, load_passengers
 
 # An e-mail address as user name, domain and suffix, and the form in which it is spelt out.
@@ -48,6 +48,18 @@ def contact_email_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contact_first_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address to write to for each passenger, its host, and whether it opens the text."""
+    first = first_match("contact", _ANY_ADDRESS, ["user_name", "domain_name", "suffix"])
+    matched = load_passengers(spark, data_dir).withColumn("first", once(first))
+    return matched.select(
+        KEY,
+        F.col("first.text").alias("address"),
+        F.concat("first.domain_name", F.lit("."), "first.suffix").alias("host"),
+        (F.col("first.start") == 0).alias("at_start"),
+    )
+
+
 def contact_email_redact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact texts with their e-mail addresses blanked out, and with them spelt out."""
     return load_passengers(spark, data_dir).select(

@@ -19,6 +19,8 @@ from tablewright.operators.selection import keys_first
 from tablewright.operators.skew import join_back
 
 CUSTOMER_DAY = ["customer_id", "purchase_date"]
+# The day after the recorded period, from which the ready-made reports measure recency.
+AS_OF = date(2023, 7, 1)
 
 
 def yearmonth() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.aggregates import total
 from tablewright.functions.dates import date_from_number
 from tablewright.functions.numeric import finite
+from tablewright.operators.joins import merge
 from tablewright.operators.reshape import MARGIN_LABEL
 from tablewright.plans.purchases import analysis
 from tablewright.sources.outputs import OutputFolder
@@ -62,6 +63,19 @@ def largest_purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.largest_days(analysis.customer_days(load_purchases(spark, data_dir)))
 
 
+def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's purchase days, totals, share of all units, lifetime and recency."""
+    days = analysis.customer_days(load_purchases(spark, data_dir))
+    return analysis.customer_totals(days, analysis.AS_OF)
+
+
+def repeat_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer-days of those who came back on another date, to study them on their own."""
+    purchases = load_purchases(spark, data_dir)
+    days, repeaters = analysis.customer_days(purchases), analysis.repeat_customers(purchases)
+    return merge(days, repeaters, ["customer_id"], "semi", match_nulls=False)
+
+
 def first_last_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat customers won and lost on each date."""
     repeaters = analysis.repeat_customers(load_purchases(spark, data_dir))

@@ -28,8 +28,6 @@ from tablewright.workspace import materialize
 
 LINE = ["file_id", "line_no"]
 FIELD_NAMES = ["id", "date", "qty", "amt"]
-# The day after the logged period, from which recency is measured unless another is given.
-AS_OF = date(2023, 7, 1)
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +148,7 @@ def run_purchase_analysis(lines: DataFrame, as_of: date, output: OutputFolder) -
 def analyze_log_folder(
     spark: SparkSession, log_folder: str, as_of: date, output_folder: str
 ) -> DataFrame:
-    """``run_purchase_analysis`` on a folder of log files."""
+    """Write the whole customer analysis of a folder of log files."""
     return run_purchase_analysis(read_lines(spark, log_folder), as_of, OutputFolder(output_folder))
 
 
@@ -168,4 +166,5 @@ def purchase_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_purchase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals, lifetime, recency and months as the biggest buyer, from the log."""
     lines = materialize(load_lines(spark, data_dir))
-    return run_purchase_analysis(lines, AS_OF, OutputFolder.fresh(spark, "purchase_analysis"))
+    output = OutputFolder.fresh(spark, "purchase_analysis")
+    return run_purchase_analysis(lines, analysis.AS_OF, output)

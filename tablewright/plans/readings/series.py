@@ -7,14 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import format_time
+from tablewright.operators.asof import join_asof
 from tablewright.operators.cleaning import mask_non_finite
 from tablewright.operators.grouping import with_known_keys
 from tablewright.operators.series import Series, SeriesColumns, over_series
-from tablewright.operators.timeseries import TimeBins, resample, resample_ohlc
+from tablewright.operators.timeseries import TimeBins, resample, resample_ohlc, time_range
 from tablewright.plans.readings.measures import KEY, load_readings
 
 SENSOR = ["sensor"]
 FIVE_MINUTES = timedelta(minutes=5)
+SNAPSHOT_STEP = timedelta(hours=1, minutes=30)
 
 
 def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +72,26 @@ def readings_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.drop("bin_end", "bin_label")
 
 
+def readings_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's last known value every ninety minutes, from midnight of its first day on.
+
+    ``value_at`` is when that value was read; both are null before the sensor's first value.
+    """
+    readings = load_series(spark, data_dir)
+    spans = readings.groupBy(*SENSOR).agg(
+        F.min("read_at").cast("date").cast("timestamp_ntz").alias("first"),
+        F.max("read_at").alias("last"),
+    )
+    moments = time_range(spans, "first", "last", SNAPSHOT_STEP, "read_at").drop("first", "last")
+    values = readings.where(F.isnotnull("reading"))
+    return join_asof(moments, values, "read_at", KEY, SENSOR).select(
+        "sensor",
+        F.col("read_at").alias("snapshot_at"),
+        format_time("read_at", "yyyy-MM-dd HH:mm").alias("snapshot_name"),
+        F.col("asof_read_at").alias("value_at"),
+        F.col("asof_reading").alias("value"),
+    )
+
+
 def _along_sensors(readings: DataFrame, columns: SeriesColumns) -> DataFrame:
     return over_series(readings, SENSOR, ["read_at", KEY], columns).drop("read_at", "reading")

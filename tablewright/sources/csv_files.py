@@ -61,15 +61,17 @@ def read_csv(
     return conform_columns(texts.withColumns(nested), types)
 
 
-def infer_types(texts: DataFrame, max_misfits: float = 0.0) -> dict[str, str]:
-    """For each text column, the narrowest type that all but a share of its values fit.
+def infer_types(
+    texts: DataFrame, candidates: Sequence[str] = tuple(_SHAPES), max_misfits: float = 0.0
+) -> dict[str, str]:
+    """For each text column, the narrowest candidate type that all but a share of its values fit.
 
     All rows are read, once. Spark's own inference knows only one null marker, so that any other
     would turn a column into text.
     """
     shape = F.when(F.lit(False), None)
-    for data_type, pattern in _SHAPES.items():
-        typed = cast_if_matches("value", rf"(?i)\s*(?:{pattern})\s*", data_type)
+    for data_type in candidates:
+        typed = cast_if_matches("value", rf"(?i)\s*(?:{_SHAPES[data_type]})\s*", data_type)
         shape = shape.when(typed.isNotNull(), data_type)
     census = melt(texts, [], drop_nulls=True).groupBy("variable", shape.otherwise("string")).count()
     seen = {name: Counter() for name in texts.columns}
@@ -81,7 +83,7 @@ def infer_types(texts: DataFrame, max_misfits: float = 0.0) -> dict[str, str]:
             if counts[wide]:
                 counts[wide] += counts.pop(narrow, 0)
         needed = max((1 - max_misfits) * counts.total(), 1)
-        return next((data_type for data_type in _SHAPES if counts[data_type] >= needed), "string")
+        return next((each for each in candidates if counts[each] >= needed), "string")
 
     return {name: narrowest(counts) for name, counts in seen.items()}
 

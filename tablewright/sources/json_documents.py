@@ -61,28 +61,29 @@ def to_json_layouts(
 
 def _parse(files: DataFrame, data_type: DataType, outline: DataType) -> Parsed:
     """A value of the wrong type is null. Only a body that doesn't fit ``outline`` is rejected."""
+    # Spark's parser stops after the first value and ignores what follows. Within a wrapper it has
+    # to read on to the seal, so trailing text shows up as an error or as a second value.
+    seal = F.xxhash64("body")
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"seal":'), seal, F.lit("}"))
+
+    def unwrap(value_type: DataType) -> Column:
+        wrapper = StructType().add("values", ArrayType(value_type)).add("seal", LongType())
+        return F.from_json(wrapped, wrapper.add("misfit", StringType()), _STRICT)
 
     def is_sound(parsed: Column) -> Column:
-        document = parsed["document"]
-        sound = parsed["misfit"].isNull() & (parsed["seal"] == seal) & document.isNotNull()
+        document = F.get(parsed["values"], 0)
+        sound = parsed["misfit"].isNull() & (parsed["seal"] == seal)
+        sound &= (F.size(parsed["values"]) == 1) & document.isNotNull()
         if isinstance(outline, ArrayType):
             sound &= F.forall(document, lambda element: element.isNotNull())
         return F.coalesce(sound, F.lit(False))
 
-    def unwrap(document_type: DataType) -> Column:
-        wrapper = StructType().add("document", document_type).add("seal", LongType())
-        return F.from_json(wrapped, wrapper.add("misfit", StringType()), _STRICT)
-
-    # Spark's parser stops after the first value and ignores what follows. Within a wrapper it has
-    # to read on to the seal, so trailing text shows up as an error.
-    seal = F.xxhash64("body")
-    wrapped = F.format_string('{"document":%s,"seal":%d}', "body", seal)
     parsed = files.withColumn("parsed", once(unwrap(data_type)))
     # A misfit may be no more than a field of another type; only then is the body read again.
     fits = is_sound(F.col("parsed"))
     parsed = parsed.withColumn("outlined", once(F.when(~fits, unwrap(outline))))
     valid = fits | is_sound(F.col("outlined"))
     return Parsed(
-        parsed.where(valid).select("file_id", "parsed.document"),
+        parsed.where(valid).select("file_id", F.get("parsed.values", 0).alias("document")),
         parsed.where(~valid).select(*files.columns),
     )

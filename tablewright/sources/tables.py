@@ -39,18 +39,25 @@ SCHEMAS = {
     "matrix_cells": "matrix_id bigint, side string, i bigint, j bigint, v double",
     "track_points": "point_id bigint, track_id bigint, step_no int, pos_x double, pos_y double",
 }
+# Tables with free text, whose CSV files cannot be split at line ends.
+_HOLD_LINE_BREAKS = {"passengers"}
 
 
 def read_input(
-    spark: SparkSession, path: str, table: str, file_format: FileFormat = "parquet"
+    spark: SparkSession,
+    path: str,
+    table: str,
+    file_format: FileFormat = "parquet",
+    *,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read Parquet files, or CSV files with a header, as one of the known tables.
 
-    A table without a declared schema, such as one whose features vary, keeps that of its files.
+    With ``infer_types``, or for a table without a declared schema, the files decide the types.
     """
-    schema = SCHEMAS.get(table)
+    schema = None if infer_types else SCHEMAS.get(table)
     if file_format == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multiLine=table in _HOLD_LINE_BREAKS)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
