@@ -37,10 +37,11 @@ def from_epoch_micros(count: ColumnOrName) -> Column:
 
 
 def real_date(year: Column, month: Column, day: Column) -> Column:
-    """The date with these fields, or null if the calendar has none."""
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(year >= 1, midnight.cast("date"))
+    """The date with these fields, or null if the years 1 to 9999 have none."""
+    in_range = year.between(1, 9999) & month.between(1, 12) & (day >= 1)
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    in_month = (day <= 28) | (day <= month_length)
+    return F.when(in_range, F.when(in_month, F.make_date(year, month, day)))
 
 
 def date_from_number(column: ColumnOrName, first_year: int = 1000) -> Column:

@@ -52,8 +52,8 @@ def training_layout(df: DataFrame, key: str) -> DataFrame:
 def hold_out(
     df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """The rows in training layout, with a random share of exact size flagged ``is_test``."""
-    return training_layout(train_test_split(df, [key], test_share, seed, IS_TEST), key)
+    """Flag a random share of the rows, of exact size, as ``is_test``."""
+    return train_test_split(df, [key], test_share, seed, IS_TEST)
 
 
 def training_rows(df: DataFrame) -> DataFrame:

@@ -55,13 +55,14 @@ def impute_with_forest(
     first. Predictions stay within the known values, and are null if there are none.
     """
     rows = df.select(key, target, *inputs)
-    known = training_layout(rows.where(F.isnotnull(target)), key)
+    known, missing = rows.where(F.isnotnull(target)), rows.where(F.isnull(target))
     low, high = known.agg(F.min(target), F.max(target)).first()
     if low is None:
         return rows.select(key, target, F.col(target).alias(name))
     fills = FillValues.fit(known, inputs)
     estimator = RandomForestRegressor(labelCol=target, numTrees=trees, maxDepth=depth, seed=seed)
-    forest = estimator.fit(assemble(fills.transform(known), inputs))
-    predicted = forest.transform(assemble(fills.transform(rows), inputs))
-    filled = F.coalesce(target, clip("prediction", low, high))
-    return predicted.select(key, target, filled.alias(name))
+    examples = assemble(fills.transform(known), inputs).select(key, target, FEATURES)
+    forest = estimator.fit(training_layout(examples, key))
+    predicted = forest.transform(assemble(fills.transform(missing), inputs))
+    kept = known.select(key, target, F.col(target).alias(name))
+    return kept.union(predicted.select(key, target, clip("prediction", low, high)))

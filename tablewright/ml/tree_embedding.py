@@ -48,14 +48,14 @@ class TreeEmbedding:
         inputs, shares = generator.integers(len(columns), size=shape), generator.random(shape)
         model = cls(list(columns), depth, inputs, np.zeros(shape))
         vectors = materialize(df.select(model._vector().alias("vector")))
-        each_tree = vectors.withColumn("tree", F.explode(model._trees()))
-        for level in range(depth):
-            tree, vector = F.col("tree"), F.col("vector")
-            nodes = each_tree.withColumn("node", once(model._descend(vector, tree, level)))
-            value = F.get(vector, model._of_node(inputs, "int", tree, F.col("node")))
-            extremes = nodes.groupBy("tree", "node").agg(F.min(value), F.max(value))
-            for *node, low, high in extremes.collect():
-                model.thresholds[tuple(node)] = low + shares[tuple(node)] * (high - low)
+        placed = vectors.withColumn("tree", F.explode(model._trees())).withColumn("node", F.lit(1))
+        here = F.col("vector"), F.col("tree"), F.col("node")
+        for _ in range(depth):
+            value = model._split_value(*here)
+            extremes = placed.groupBy("tree", "node").agg(F.min(value), F.max(value))
+            for tree, node, low, high in extremes.collect():
+                model.thresholds[tree, node] = low + shares[tree, node] * (high - low)
+            placed = placed.withColumn("node", model._child(*here))
         return model
 
     @property
@@ -68,7 +68,9 @@ class TreeEmbedding:
         leaves = 2**self.depth
 
         def position(tree: Column) -> Column:
-            return (tree - 1) * leaves + self._descend(F.col("_vector"), tree, self.depth)
+            levels, vector = F.array_repeat(F.lit(0), self.depth), F.col("_vector")
+            leaf = F.aggregate(levels, F.lit(1), lambda node, _: self._child(vector, tree, node))
+            return tree * leaves + (leaf - leaves)
 
         vectors = df.withColumn("_vector", once(self._vector()))
         return vectors.withColumn(name, F.transform(self._trees(), position)).drop("_vector")
@@ -79,13 +81,9 @@ class TreeEmbedding:
     def _trees(self) -> Column:
         return literal_array(range(len(self.inputs)), "int")
 
-    def _of_node(self, table: np.ndarray, data_type: str, tree: Column, node: Column) -> Column:
-        return F.get(F.get(literal_array(table.tolist(), f"array<{data_type}>"), tree), node)
+    def _split_value(self, vector: Column, tree: Column, node: Column) -> Column:
+        return vector[literal_array(self.inputs.tolist(), "array<int>")[tree][node]]
 
-    def _descend(self, vector: Column, tree: Column, levels: int) -> Column:
-        def child(node: Column, _: Column) -> Column:
-            value = F.get(vector, self._of_node(self.inputs, "int", tree, node))
-            goes_right = value > self._of_node(self.thresholds, "double", tree, node)
-            return 2 * node + goes_right.cast("int")
-
-        return F.aggregate(F.array_repeat(F.lit(0), levels), F.lit(1), child)
+    def _child(self, vector: Column, tree: Column, node: Column) -> Column:
+        threshold = literal_array(self.thresholds.tolist(), "array<double>")[tree][node]
+        return 2 * node + (self._split_value(vector, tree, node) > threshold).cast("int")

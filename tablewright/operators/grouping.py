@@ -77,9 +77,3 @@ def minmax_scale(
         .withColumn(name, F.try_divide(F.col(value) - low, high - low))
         .drop("_low", "_high")
     )
-
-
-def with_share(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:
-    """Add the value's share of its group's total; null where that is 0."""
-    totals = with_group_values(df, by, {"_total": F.sum(value)})
-    return totals.withColumn(name, F.try_divide(value, "_total")).drop("_total")

@@ -153,8 +153,11 @@ def patches(cells: DataFrame, centres: DataFrame, size: int, by: Sequence[str] =
     )
     down, across = F.col("_row") - top, F.col("_column") - left
     place = F.when(across.between(0, size - 1), down * size + across)
+    # The first strip of a patch stays even without a cell, so that an empty patch is kept.
+    is_first_strip = (down == 0) & (F.col("_strip") * size <= left)
     return (
         wanted.join(strips, [*by, "_row", "_strip"], "left")
+        .where(place.isNotNull() | is_first_strip)
         .groupBy(*by, "i", "j")
         .agg(_by_place(place).alias("_cells"))
         .select(*by, "i", "j", _dense("_cells", size * size).alias("patch"))

@@ -83,6 +83,7 @@ def number_rows(
     )
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(laid_out.groupBy(partition).count().collect())
-    starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
+    partitions = max(sizes, default=0) + 1
+    starts = [0, *accumulate(sizes.get(index, 0) for index in range(partitions))]
     position = F.get(literal_array(starts, "long"), partition) + F.col(name) % 2**_ROW_BITS
-    return NumberedRows(laid_out.withColumn(name, position), name, starts[-1], len(sizes))
+    return NumberedRows(laid_out.withColumn(name, position), name, starts[-1], partitions)

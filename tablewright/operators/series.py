@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName, as_column
+from tablewright.functions.rowwise import row_sum
 from tablewright.operators.ordering import NumberedRows, number_rows, sort_keys
 from tablewright.operators.skew import join_back
 
 _POSITION = "_position"
 _BLOCK = "_block"
 _OWN_ROW = "_own_row"
+_RUN_ROWS = 32
 # Exponential weights are rescaled before they span more than this ratio.
 _WEIGHT_RANGE = 1e100
 
@@ -41,9 +43,9 @@ class Series:
     method. Those of the other methods may only be used in ordinary expressions.
     """
 
-    def __init__(self, by: Sequence[str], order_by: Sequence[Column], in_blocks: bool) -> None:
-        self._in_blocks = in_blocks
-        self._partition = [*by, _BLOCK] if in_blocks else list(by)
+    def __init__(self, by: Sequence[str], order_by: Sequence[Column], blocks: int | None) -> None:
+        self._spans_blocks = blocks is not None and blocks > 1
+        self._partition = list(by) if blocks is None else [*by, _BLOCK]
         self._order_by = list(order_by)
         self._window = Window.partitionBy(*self._partition).orderBy(*order_by)
         self._blocks = Window.partitionBy(*by).orderBy(_BLOCK)
@@ -73,10 +75,21 @@ class Series:
         return F.when(self.shift(F.lit(True), 1 - size), F.array(value, *values))
 
     def rolling_mean(self, value: ColumnOrName, size: int, min_values: int | None = None) -> Column:
-        """Mean of the last ``size`` rows; null with fewer than ``min_values`` (all) present."""
-        frame = self._window.rowsBetween(1 - size, Window.currentRow)
-        enough = F.count(value).over(frame) >= (size if min_values is None else min_values)
-        return self._step(F.when(enough, F.avg(value).over(frame)), before=size - 1)
+        """Mean of the last ``size`` rows; null with fewer than ``min_values`` (all) present.
+
+        Spark adds a sliding frame up anew for every row, so a long one is put together from the
+        sums of short runs. Subtracting running sums would let one huge value spoil all later means.
+        """
+        run = min(size, max(_RUN_ROWS, math.isqrt(size)))
+        in_runs = size - size % run
+        run_sum = self._step(F.sum(value).over(self._window.rowsBetween(1 - run, 0)))
+        parts = [run_sum, *(F.lag(run_sum, n).over(self._window) for n in range(run, in_runs, run))]
+        if in_runs < size:
+            parts.append(F.sum(value).over(self._window.rowsBetween(1 - size, -in_runs)))
+        seen = self._step(F.count(value).over(_so_far(self._window)))
+        count = seen - F.lag(seen, size, 0).over(self._window)
+        enough = count >= (size if min_values is None else min_values)
+        return self._step(F.when(enough, F.try_divide(row_sum(*parts), count)), before=size - 1)
 
     def ewm_mean(self, value: ColumnOrName, span: float) -> Column:
         """Mean of all values so far, the one ``k`` rows back weighing ``((span-1)/(span+1))**k``.
@@ -161,10 +174,11 @@ class Series:
 
     def _own(self, value: ColumnOrName) -> Column:
         """The value, but null on rows that are copies from a neighbouring block."""
-        return F.when(F.col(_OWN_ROW), as_column(value)) if self._in_blocks else as_column(value)
+        value = as_column(value)
+        return F.when(F.col(_OWN_ROW), value) if self._spans_blocks else value
 
     def _carry(self, summary: Column, across_blocks: Callable[[Column], Column]) -> Column:
-        if not self._in_blocks:
+        if not self._spans_blocks:
             return F.lit(None)
         name = f"_carry_{len(self.carries)}"
         self.carries[name] = _Carry(summary, across_blocks(F.col(name)))
@@ -194,28 +208,23 @@ def over_series(
         })
     """
     if short:
-        order = sort_keys(order_by)
-        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        return _over_whole_series(df.withColumn(_POSITION, position), by, order, columns)
-    numbered = number_rows(df, [*by, *order_by], _POSITION)
-    if numbered.partitions <= 1:
-        # Adaptive execution has measured the table and found that it fits one task.
-        return _over_whole_series(numbered.rows, by, [F.col(_POSITION)], columns)
-    return _over_blocks(numbered, by, columns)
+        return _over_whole_series(df, by, sort_keys(order_by), columns)
+    return _over_blocks(number_rows(df, [*by, *order_by], _POSITION), by, columns)
 
 
 def _over_whole_series(
-    rows: DataFrame, by: Sequence[str], order_by: Sequence[Column], columns: SeriesColumns
+    df: DataFrame, by: Sequence[str], order_by: Sequence[Column], columns: SeriesColumns
 ) -> DataFrame:
-    series = Series(by, order_by, in_blocks=False)
+    series = Series(by, order_by, blocks=None)
     added = dict(columns(series))
+    rows = df.withColumn(_POSITION, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
     return _with_steps(rows, series).withColumns(added).drop(_POSITION, *series.steps)
 
 
 def _over_blocks(numbered: NumberedRows, by: Sequence[str], columns: SeriesColumns) -> DataFrame:
-    series = Series(by, [F.col(_POSITION)], in_blocks=True)
+    series = Series(by, [F.col(_POSITION)], numbered.partitions)
     added = dict(columns(series))
-    block_rows = math.ceil(numbered.count / numbered.partitions)
+    block_rows = numbered.count // numbered.partitions + 1
     rows = _with_steps(_into_blocks(numbered, block_rows, series), series)
     if series.carries:
         # At most two series touch the ends of a block, which bounds the broadcast.

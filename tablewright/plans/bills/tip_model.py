@@ -12,6 +12,7 @@ from tablewright.ml.preparation import (
     FillValues,
     assemble,
     hold_out,
+    training_layout,
     training_rows,
 )
 from tablewright.ml.regressors import fit_boosted_regressor
@@ -31,7 +32,8 @@ def predict_tips(
     rows = hold_out(complete, "bill_id")
     fills = FillValues.fit(training_rows(rows), NUMBERS)
     codes = CategoryCodes.fit(training_rows(rows), CATEGORIES)
-    examples = assemble(codes.transform(fills.transform(rows)), inputs)
+    coded = training_layout(codes.transform(fills.transform(rows)), "bill_id")
+    examples = assemble(coded, inputs)
     model = fit_boosted_regressor(training_rows(examples), "tip", loss=loss, subsample=subsample)
     return model.transform(examples).select("bill_id", "tip", IS_TEST, "predicted_tip")
 

@@ -11,7 +11,6 @@ from tablewright.sources.markup import html_tables, links, table_cells
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.parsed import Parsed
 from tablewright.sources.tables import load_feed, load_table
-from tablewright.workspace import materialize
 
 # The headings of a list of closed banks, and the columns that they go to.
 BANK_HEADINGS = {
@@ -39,9 +38,8 @@ def parse_bank_lists(files: DataFrame) -> Parsed:
     ]
     banks = rows.where(F.col("row_no") > 0).select("file_id", "row_no", *fields)
     closing_date = parse_time("closing_text", [BANK_DATE_FORMAT]).cast("date")
-    banks = materialize(banks.withColumn("closing_date", closing_date))
-    dated = F.isnotnull("closing_date")
-    return Parsed(banks.where(dated), banks.where(~dated).drop("closing_date"))
+    dated = banks.withColumn("closing_date", closing_date)
+    return Parsed.split(dated, F.isnotnull("closing_date"), dated.columns, banks.columns)
 
 
 def run_bank_closings(files: DataFrame, output: OutputFolder) -> DataFrame:

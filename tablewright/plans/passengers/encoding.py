@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.bins import cut
 from tablewright.functions.lookups import NOT_FOUND, decode, is_in, map_values, position_in
 from tablewright.ml.ensembles import OneVersusRest
-from tablewright.ml.preparation import IS_TEST, FillValues, assemble, hold_out, training_rows
+from tablewright.ml.preparation import (
+    IS_TEST,
+    FillValues,
+    assemble,
+    hold_out,
+    training_layout,
+    training_rows,
+)
 from tablewright.operators.categoricals import build_dictionary, encode, one_hot
 from tablewright.plans.passengers.exploration import KEY, load_passengers
 from tablewright.sources.outputs import OutputFolder
@@ -66,6 +73,6 @@ def passenger_class_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = [F.col(name).cast("double") for name in CLASS_INPUTS]
     rows = hold_out(passengers.select(KEY, "cabin_class", *inputs), KEY)
     fills = FillValues.fit(training_rows(rows), CLASS_INPUTS)
-    examples = assemble(fills.transform(rows), CLASS_INPUTS)
+    examples = assemble(training_layout(fills.transform(rows), KEY), CLASS_INPUTS)
     model = OneVersusRest.fit(training_rows(examples), "cabin_class")
     return model.predict(examples).select(KEY, "cabin_class", IS_TEST, "predicted")

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import total
 from tablewright.functions.numeric import shift_bits
-from tablewright.operators.grouping import with_group_values, with_share
+from tablewright.operators.grouping import with_group_values
 from tablewright.operators.ordering import top_k
-from tablewright.operators.selection import keys_first
 from tablewright.operators.skew import join_back
 
 CUSTOMER_DAY = ["customer_id", "purchase_date"]
 # The day after the recorded period, from which the ready-made reports measure recency.
 AS_OF = date(2023, 7, 1)
 
+_TOTALS = ["order_count", "qty_sum", "amt_sum"]
+
 
 def yearmonth() -> Column:
     """The month of the purchase as ``yyyyMM`` text."""
@@ -58,29 +59,34 @@ def largest_days(days: DataFrame, count: int = 5) -> DataFrame:
     return largest.select("place", *columns)
 
 
-def customer_totals(days: DataFrame, as_of: date) -> DataFrame:
+def customer_totals(purchases: DataFrame, as_of: date) -> DataFrame:
     """Each customer's purchase days, totals, share of all units, lifetime and recency."""
-    first, last = F.min("purchase_date"), F.max("purchase_date")
-    totals = days.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"),
-        F.sum("qty").alias("qty_sum"),
-        F.sum("amt").alias("amt_sum"),
-        first.alias("first_date"),
-        last.alias("last_date"),
-        F.nullifzero(F.datediff(last, first)).alias("life_days"),
-        F.datediff(F.lit(as_of), last).alias("recency_days"),
+    months = _customer_months(purchases)
+    all_units = purchases.agg(F.sum("qty").alias("all_qty"))
+    totals = months.groupBy("customer_id").agg(
+        *(F.sum(name).alias(name) for name in _TOTALS),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+    return join_back(totals, all_units, []).select(
+        "customer_id",
+        *_TOTALS,
+        F.try_divide("qty_sum", "all_qty").alias("qty_share"),
+        "first_date",
+        "last_date",
+        F.nullifzero(F.datediff("last_date", "first_date")).alias("life_days"),
+        F.datediff(F.lit(as_of), "last_date").alias("recency_days"),
     )
-    shares = with_share(totals, "qty_sum", name="qty_share")
-    return keys_first(shares, ["customer_id", "order_count", "qty_sum", "amt_sum", "qty_share"])
 
 
 def monthly_shares(purchases: DataFrame) -> DataFrame:
     """Each customer's purchase days and totals per month, and their share of the month's units."""
     month_totals = purchases.groupBy(yearmonth()).agg(F.sum("qty").alias("month_qty"))
-    return (
-        join_back(_customer_months(purchases), month_totals, ["yearmonth"])
-        .withColumn("qty_share", F.try_divide("qty_sum", "month_qty"))
-        .drop("month_qty")
+    return join_back(_customer_months(purchases), month_totals, ["yearmonth"]).select(
+        "customer_id",
+        "yearmonth",
+        *_TOTALS,
+        F.try_divide("qty_sum", "month_qty").alias("qty_share"),
     )
 
 
@@ -132,4 +138,6 @@ def _customer_months(purchases: DataFrame) -> DataFrame:
         F.bit_count(F.bit_or(day_bit)).cast("long").alias("order_count"),
         total("qty").alias("qty_sum"),
         total("amt").alias("amt_sum"),
+        F.min("purchase_date").alias("first_date"),
+        F.max("purchase_date").alias("last_date"),
     )

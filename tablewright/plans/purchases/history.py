@@ -65,8 +65,7 @@ def largest_purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchase days, totals, share of all units, lifetime and recency."""
-    days = analysis.customer_days(load_purchases(spark, data_dir))
-    return analysis.customer_totals(days, analysis.AS_OF)
+    return analysis.customer_totals(load_purchases(spark, data_dir), analysis.AS_OF)
 
 
 def repeat_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,6 @@ from tablewright.sources.outputs import QUARANTINE, OutputFolder
 from tablewright.sources.parsed import Parsed
 from tablewright.sources.tables import load_table
 from tablewright.sources.text import read_lines
-from tablewright.workspace import materialize
 
 LINE = ["file_id", "line_no"]
 FIELD_NAMES = ["id", "date", "qty", "amt"]
@@ -54,12 +53,9 @@ def parse_lines(lines: DataFrame) -> Parsed:
         .when(F.isnull("values.qty"), "bad_qty")
         .when(F.isnull("values.amt"), "bad_amt")
     )
-    split = lines.withColumn("fields", once(words("line_text")))
-    checked = split.withColumn("values", once(values))
-    return Parsed(
-        checked.where(verdict.isNull()).select(*LINE, "values.*"),
-        checked.where(verdict.isNotNull()).select(*LINE, verdict.alias("verdict"), "line_text"),
-    )
+    checked = lines.withColumn("fields", words("line_text")).withColumn("values", values)
+    rejected = [*LINE, verdict.alias("verdict"), "line_text"]
+    return Parsed.split(checked, verdict.isNull(), [*LINE, "values.*"], rejected)
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
@@ -154,8 +150,7 @@ def analyze_log_folder(
 
 def purchase_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log, and list every line with its verdict and, if that is ``ok``, its values."""
-    lines = materialize(load_lines(spark, data_dir))
-    return run_log_ingest(lines, OutputFolder.fresh(spark, "purchase_log"))
+    return run_log_ingest(load_lines(spark, data_dir), OutputFolder.fresh(spark, "purchase_log"))
 
 
 def purchase_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +160,5 @@ def purchase_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_purchase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals, lifetime, recency and months as the biggest buyer, from the log."""
-    lines = materialize(load_lines(spark, data_dir))
     output = OutputFolder.fresh(spark, "purchase_analysis")
-    return run_purchase_analysis(lines, analysis.AS_OF, output)
+    return run_purchase_analysis(load_lines(spark, data_dir), analysis.AS_OF, output)

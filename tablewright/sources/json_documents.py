@@ -83,7 +83,5 @@ def _parse(files: DataFrame, data_type: DataType, outline: DataType) -> Parsed:
     fits = is_sound(F.col("parsed"))
     parsed = parsed.withColumn("outlined", once(F.when(~fits, unwrap(outline))))
     valid = fits | is_sound(F.col("outlined"))
-    return Parsed(
-        parsed.where(valid).select("file_id", F.get("parsed.values", 0).alias("document")),
-        parsed.where(~valid).select(*files.columns),
-    )
+    document = F.get("parsed.values", 0).alias("document")
+    return Parsed.split(parsed, valid, ["file_id", document], files.columns)

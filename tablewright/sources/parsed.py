@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.columns import ColumnOrName
+from tablewright.workspace import materialize
 
 
 class Parsed(NamedTuple):
@@ -12,3 +17,20 @@ class Parsed(NamedTuple):
 
     accepted: DataFrame
     rejected: DataFrame
+
+    @classmethod
+    def split(
+        cls,
+        df: DataFrame,
+        is_good: Column,
+        accepted: Sequence[ColumnOrName],
+        rejected: Sequence[ColumnOrName],
+    ) -> Parsed:
+        """Divide the rows of a costly parse, which runs only once, into two sets of columns."""
+        outcomes = materialize(
+            df.select(
+                F.when(is_good, F.struct(*accepted)).alias("accepted"),
+                F.when(is_good, None).otherwise(F.struct(*rejected)).alias("rejected"),
+            )
+        )
+        return cls(*(outcomes.where(F.isnotnull(side)).select(f"{side}.*") for side in cls._fields))

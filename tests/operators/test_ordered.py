@@ -13,6 +13,23 @@ from tablewright.operators.ranking import Rank, top_k_per_group, with_ranks
 from tablewright.operators.series import over_series
 from tests.support import assert_rows, settings, table
 
+SERIES_COLUMNS = {
+    "earlier": lambda series: series.shift("v", 2),
+    "far_later": lambda series: series.shift("v", -400),
+    "step": lambda series: series.difference("v"),
+    "change": lambda series: series.percent_change("v"),
+    "filled_change": lambda series: series.percent_change("v", fill=True),
+    "smooth_step": lambda series: series.rolling_mean(series.difference("v"), 5, min_values=2),
+    "long_mean": lambda series: series.rolling_mean("v", 100, min_values=60),
+    "ewm": lambda series: series.ewm_mean("v", span=2),
+    "so_far": lambda series: series.cumulative_sum("v"),
+    "overall": lambda series: series.total("v"),
+    "row": lambda series: series.row_number(),
+    "filled": lambda series: series.fill_forward("v"),
+    "filled_twice": lambda series: series.fill_forward("v", limit=2),
+    "following": lambda series: series.next_value("v"),
+}
+
 
 @pytest.fixture(scope="module")
 def frame():
@@ -35,21 +52,7 @@ def assert_frame(result, expected):
 
 
 def series_columns(series):
-    return {
-        "earlier": series.shift("v", 2),
-        "far_later": series.shift("v", -400),
-        "step": series.difference("v"),
-        "change": series.percent_change("v"),
-        "filled_change": series.percent_change("v", fill=True),
-        "smooth_step": series.rolling_mean(series.difference("v"), 5, min_values=2),
-        "ewm": series.ewm_mean("v", span=2),
-        "so_far": series.cumulative_sum("v"),
-        "overall": series.total("v"),
-        "row": series.row_number(),
-        "filled": series.fill_forward("v"),
-        "filled_twice": series.fill_forward("v", limit=2),
-        "following": series.next_value("v"),
-    }
+    return {name: column(series) for name, column in SERIES_COLUMNS.items()}
 
 
 def expected_series_columns(rows):
@@ -61,6 +64,7 @@ def expected_series_columns(rows):
         change=v / v.shift() - 1,
         filled_change=v.ffill() / v.ffill().shift() - 1,
         smooth_step=v.diff().rolling(5, min_periods=2).mean(),
+        long_mean=v.rolling(100, min_periods=60).mean(),
         ewm=v.ewm(span=2).mean(),
         so_far=v.cumsum(),
         overall=v.sum(),
@@ -83,6 +87,15 @@ def test_a_whole_table_as_one_series_in_falling_order(spark, many_partitions, fr
     assert_frame(result, expected_series_columns(frame[::-1]))
 
 
+@pytest.mark.parametrize("name", ["earlier", "smooth_step", "long_mean", "ewm", "filled_twice"])
+def test_each_frame_asks_for_enough_neighbours_on_its_own(spark, many_partitions, frame, name):
+    def only_this(series):
+        return {name: SERIES_COLUMNS[name](series)}
+
+    result = over_series(as_table(spark, frame), [], ["id"], only_this)
+    assert_frame(result, expected_series_columns(frame))
+
+
 def test_null_keys_form_a_series_and_no_rows_give_none(spark, many_partitions):
     df = table(spark, "key string, id int", [(None, number) for number in range(30)])
     for rows, count in [(df, 30), (df.limit(0), 0)]:
