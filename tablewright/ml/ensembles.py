@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.bins import cut
 from tablewright.functions.draws import uniform
 from tablewright.functions.rowwise import row_mean
-from tablewright.ml.classifiers import Classifier, fit_boosted, fit_logistic, with_labels
+from tablewright.ml.classifiers import Classifier, fit_boosted, with_labels
+from tablewright.ml.logistic import fit_logistic
 from tablewright.ml.preparation import FEATURES, SEED, assemble
 from tablewright.operators.reshape import distinct_levels
 from tablewright.session import run_together

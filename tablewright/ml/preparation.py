@@ -24,6 +24,7 @@ from tablewright.workspace import materialize
 
 FEATURES = "features"
 IS_TEST = "is_test"
+# The seed of splits and fits, and the share of the rows that is held out.
 SEED = 2018
 TEST_SHARE = 0.3
 
@@ -52,8 +53,11 @@ def training_layout(df: DataFrame, key: str) -> DataFrame:
 def hold_out(
     df: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Flag a random share of the rows, of exact size, as ``is_test``."""
-    return train_test_split(df, [key], test_share, seed, IS_TEST)
+    """Flag a random share of the rows, of exact size, as ``is_test``. Some must remain."""
+    flagged = train_test_split(df, [key], test_share, seed, IS_TEST)
+    if training_rows(flagged).isEmpty():
+        raise ValueError("no rows are left to train on")
+    return flagged
 
 
 def training_rows(df: DataFrame) -> DataFrame:

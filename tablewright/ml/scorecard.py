@@ -1,52 +1,41 @@
-"""A small logistic model that is fitted to full precision and saved as a plain table."""
+"""A small logistic model on named columns that is saved as a plain table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.ml.preparation import FillValues
+from tablewright.ml.logistic import Logistic, fit_logistic
+from tablewright.ml.preparation import FillValues, assemble
 from tablewright.operators.expand import small_table
-from tablewright.operators.partials import as_matrix, reduce_to_array
-from tablewright.workspace import materialize
 
 _SCHEMA = "feature: string, fill_value: double, weight: double, intercept: double"
-_MAX_PASSES = 100
-# Newton's method squares its error, so one more step from here reaches the limit of doubles.
-_CLOSE_ENOUGH = 1e-12
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Fill values, weights and intercept. The last two are ``None`` if training had one class."""
+    """The inputs, what fills their gaps, and the model on them."""
 
+    inputs: Sequence[str]
     fills: FillValues
-    weights: Mapping[str, float | None]
-    intercept: float | None
+    model: Logistic
 
     @classmethod
     def fit(cls, train: DataFrame, inputs: Sequence[str], label: str) -> Scorecard:
-        """Minimise the summed log loss plus half the squared weights of the unscaled inputs."""
+        """Learn the fill values, then the weights of the unscaled inputs."""
         fills = FillValues.fit(train, inputs)
-        if train.agg(F.min(label), F.max(label)).first() != (0, 1):
-            return cls(fills, dict.fromkeys(inputs), None)
-        example = F.array(*inputs, F.lit(1), label).cast("array<double>")
-        examples = materialize(fills.transform(train).select(example.alias("example")))
-        *weights, intercept = _newton(examples, len(inputs)).tolist()
-        return cls(fills, dict(zip(inputs, weights)), intercept)
+        examples = assemble(fills.transform(train.select(label, *inputs)), inputs)
+        return cls(inputs, fills, fit_logistic(examples, label))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scorecard:
         """The inverse of ``table``."""
-        rows = table.collect()
-        fills = FillValues({row.feature: row.fill_value for row in rows})
-        return cls(fills, {row.feature: row.weight for row in rows}, rows[0].intercept)
+        inputs, fills, weights, intercepts = zip(*table.collect())
+        return cls(inputs, FillValues(dict(zip(inputs, fills))), Logistic(weights, intercepts[0]))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per input, which is all that scoring needs."""
@@ -55,47 +44,15 @@ class Scorecard:
                 "feature": name,
                 "fill_value": self.fills.values[name],
                 "weight": weight,
-                "intercept": self.intercept,
+                "intercept": self.model.intercept,
             }
-            for name, weight in self.weights.items()
+            for name, weight in zip(self.inputs, self.model.weights)
         )
         return small_table(spark, records, _SCHEMA)
 
     def score(self, df: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability of class 1."""
-        terms = (F.col(column) * F.lit(weight) for column, weight in self.weights.items())
-        log_odds = sum(terms, F.lit(self.intercept))
-        return self.fills.transform(df).withColumn(name, 1 / (1 + F.exp(-log_odds)))
-
-
-def _newton(examples: DataFrame, n_inputs: int) -> np.ndarray:
-    """Weights and intercept by Newton's method, at one pass over the table per step.
-
-    MLlib's solver stops once the loss no longer falls, which leaves half the digits unsettled.
-    """
-    penalty = np.diag([1.0] * n_inputs + [0.0])
-    point, step, best_loss = np.zeros(n_inputs + 1), np.zeros(n_inputs + 1), np.inf
-    for _ in range(_MAX_PASSES):
-        trial = point - step
-        sums = reduce_to_array(examples, partial(_log_loss_terms, trial))
-        loss = sums[0] + trial @ penalty @ trial / 2
-        if loss > best_loss:
-            step = step / 2
-            continue
-        gradient = sums[1 : len(trial) + 1] + penalty @ trial
-        hessian = sums[len(trial) + 1 :].reshape(penalty.shape) + penalty
-        point, step, best_loss = trial, np.linalg.solve(hessian, gradient), loss
-        if gradient @ step <= _CLOSE_ENOUGH * loss:
-            return point - step
-    raise RuntimeError(f"the scorecard did not converge in {_MAX_PASSES} passes")
-
-
-def _log_loss_terms(point: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """The log loss of a batch, its gradient and its Hessian, in one flat array."""
-    examples = as_matrix(batch.column(0))
-    inputs, labels = examples[:, :-1], examples[:, -1]
-    log_odds = inputs @ point
-    probability = np.exp(-np.logaddexp(0, -log_odds))
-    loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
-    hessian = (inputs.T * (probability * (1 - probability))) @ inputs
-    return np.concatenate([[loss], inputs.T @ (probability - labels), hessian.ravel()])
+        """Add the probability of class 1, which is null if training had only one class."""
+        if math.isinf(self.model.intercept):
+            return df.withColumn(name, F.lit(None).cast("double"))
+        probability = self.model.probability(F.array(*self.inputs))
+        return self.fills.transform(df).withColumn(name, probability)

@@ -130,11 +130,10 @@ def _resampled(
         for group, group_seed in zip(groups, seeds.to_numpy().view(np.uint64)):
             values = as_matrix(group.values)
             generator, size = np.random.default_rng(group_seed), len(values)
-            for _ in range(resamples):
-                times_drawn = np.bincount(generator.integers(size, size=size), minlength=size)
-                totals.append(times_drawn @ values)
+            drawn = generator.integers(size, size=(resamples, size))
+            totals.append(np.column_stack([column[drawn].sum(axis=1) for column in values.T]))
         offsets = np.arange(len(groups) + 1, dtype=np.int32) * resamples
-        return pa.ListArray.from_arrays(offsets, as_vectors(np.array(totals)))
+        return pa.ListArray.from_arrays(offsets, as_vectors(np.concatenate(totals)))
 
     # A group has at most ``BUCKETS`` rows here.
     entry = F.struct("_bucket", F.array(*sums).cast("array<double>").alias("sums"))

@@ -1,4 +1,4 @@
-"""Exact and approximate quantiles of groups of any size."""
+"""Exact quantiles of groups of any size."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import quoted
 from tablewright.functions.numeric import interpolate
+from tablewright.functions.vectors import tile
 from tablewright.operators.series import over_series
+from tablewright.operators.sketches import SHARD, with_shard
 from tablewright.operators.skew import join_back
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -50,27 +51,6 @@ def quantiles(
     return ranked.groupBy(*by, "_n").agg(*picked).drop("_n")
 
 
-def approximate_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 10_000
-) -> DataFrame:
-    """One row per column with ``n_values`` and the array ``quantiles``, from a single scan.
-
-    Each quantile is one of the values, and off by at most ``n_values / accuracy`` in rank.
-    """
-    wanted = ", ".join(f"{p!r}D" for p in probabilities)
-    sketches = ", ".join(
-        f"struct(count({name}) AS n_values,"
-        f" percentile_approx(double({name}), array({wanted}), {accuracy}) AS quantiles)"
-        for name in map(quoted, columns)
-    )
-    by_name = F.map_from_arrays(F.lit(list(columns)), "sketches")
-    return (
-        df.selectExpr(f"array({sketches}) AS sketches")
-        .select(F.explode(by_name).alias("column_name", "sketch"))
-        .select("column_name", "sketch.*")
-    )
-
-
 def _read_off(probability: float) -> Column:
     # In integers, so that a position such as (n - 1) * 3/5 never lands just beside a whole number.
     ratio = Fraction(probability).limit_denominator(1_000_000)
@@ -91,17 +71,27 @@ def _collapse_outside_brackets(
 
     No value passes a quantile on its way, so the values at the wanted ranks stay as they are.
     """
-    reach = (-_BRACKET_MARGIN, _BRACKET_MARGIN)
-    ends = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in reach]
-    sketch = F.percentile_approx("_value", ends, _SKETCH_ACCURACY)
-    # In a small group the margin is less than a rank, and a bracket could miss its quantile.
-    brackets = values.groupBy(*by).agg(
-        F.when(F.count("*") >= 2 * _SKETCH_ACCURACY, sketch).alias("_ends")
-    )
     value, end = F.col("_value"), F.col("_ends")
-    moved = F.when(end.isNull(), value)
-    for low in range(0, len(ends), 2):
+    moved = F.when(F.lit(False), None)
+    for low in range(0, 2 * len(probabilities), 2):
         moved = moved.when(value < end[low], end[max(low - 1, 0)])
         moved = moved.when(value <= end[low + 1], value)
-    moved = moved.otherwise(end[len(ends) - 1])
-    return join_back(values, brackets, by).select(*by, moved.alias("_value"))
+    moved = moved.otherwise(F.element_at(end, -1))
+    bracketed = join_back(values, _brackets(values, by, probabilities), by)
+    return bracketed.select(*by, moved.alias("_value"))
+
+
+def _brackets(values: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Per group, ``_ends``: in turn a value at or below, and one at or above, each quantile.
+
+    A quantile of a group lies between the lowest and the highest of those of its shards.
+    """
+    reach = (-_BRACKET_MARGIN, _BRACKET_MARGIN)
+    ranks = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in reach]
+    sketched = F.percentile_approx("_value", ranks, _SKETCH_ACCURACY)
+    # Among few values the margin is less than a rank, and a bracket could miss its quantile.
+    everything = tile(F.array(F.min("_value"), F.max("_value")), len(probabilities))
+    ends = F.when(F.count("*") >= 2 * _SKETCH_ACCURACY, sketched).otherwise(everything)
+    widest = [(F.max if n % 2 else F.min)(F.col("_ends")[n]) for n in range(len(ranks))]
+    per_shard = with_shard(values).groupBy(*by, SHARD).agg(ends.alias("_ends"))
+    return per_shard.groupBy(*by).agg(F.array(*widest).alias("_ends"))

@@ -52,7 +52,8 @@ def read_exports(files: DataFrame) -> Parsed:
     place = ["file_id", "record_no"]
     files = materialize(files.withColumn("body", replace_text("body", "\r\n", "\n")))
     names = distinct_levels(files.select(F.explode(Dialect().header("body")).alias("name")), "name")
-    records, misshapen = records_by_header(files, {name: name or SAVED_INDEX for name in names})
+    columns = {name: name or SAVED_INDEX for name in (KEY, *names)}
+    records, misshapen = records_by_header(files, columns)
     texts = materialize(mask_markers(records, NULL_MARKERS))
 
     types = infer_types(texts.drop(*place, "record_text"), ["bigint", "double"], _STRAY_WORDS)

@@ -5,19 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.aggregates import total
 from tablewright.functions.dates import date_from_number
 from tablewright.functions.numeric import finite
 from tablewright.operators.joins import merge
-from tablewright.operators.reshape import MARGIN_LABEL
+from tablewright.operators.sketches import approximate_distinct_counts
 from tablewright.plans.purchases import analysis
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.parsed import Parsed
 from tablewright.sources.tables import load_table
 
-# Sketches of 2 ** 14 registers count distinct values with a standard error below 1%.
-_SKETCH_BITS = 14
-
 
 def date_purchases(purchases: DataFrame) -> Parsed:
     """Add ``purchase_date`` and drop non-finite amounts; rows without a real date are rejected."""
@@ -87,16 +83,7 @@ def customer_lifetime_distribution(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers and customer-days per month and for ``All`` months.
-
-    Only sketches of a few kilobytes are shuffled, and the overall row is their union.
-    """
-    counted = {"n_customers": "customer_id", "n_customer_days": F.xxhash64("customer_id", "ymd")}
-    sketches = (F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items())
-    purchases = load_purchases(spark, data_dir)
-    months = purchases.groupBy(analysis.yearmonth()).agg(F.count("*").alias("n_rows"), *sketches)
-    overall = months.agg(
-        F.lit(MARGIN_LABEL), total("n_rows"), *(F.hll_union_agg(name) for name in counted)
-    )
-    estimates = {name: F.hll_sketch_estimate(name) for name in counted}
-    return months.union(overall).withColumns(estimates)
+    """Distinct buyers and customer-days per month and for ``All`` months, to about 1%."""
+    counted = {"n_customers": ["customer_id"], "n_customer_days": analysis.CUSTOMER_DAY}
+    purchases = load_purchases(spark, data_dir).select(*analysis.CUSTOMER_DAY, analysis.yearmonth())
+    return approximate_distinct_counts(purchases, "yearmonth", counted)

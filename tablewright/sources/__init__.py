@@ -1,5 +1,5 @@
 """Readers and writers: tables, text and delimited files, HTML, XML, JSON and databases.
 
 Readers of raw input return ``Parsed``, so that what they could not use is never lost. No writer
-replaces or removes anything.
+replaces or removes what was there before it.
 """

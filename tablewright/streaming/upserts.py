@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.cleaning import drop_duplicates
+from tablewright.operators.joins import union_rows
+from tablewright.sources import filesystem
 from tablewright.sources.store import TableStore
 
 _BATCH = "batch_id"
@@ -40,10 +42,15 @@ class UpsertTable:
         return self._latest_rows().drop(_BATCH)
 
     def _latest_rows(self) -> DataFrame:
-        store = TableStore(self.spark, self.root)
-        rows = self.spark.read.parquet(f"{self.root}/changes")
+        store, changes = TableStore(self.spark, self.root), f"{self.root}/changes"
+        parts, folded = [], -1
         if _SNAPSHOT in store:
-            snapshot = store.get(_SNAPSHOT)
-            (folded,) = snapshot.agg(F.coalesce(F.max(_BATCH), F.lit(-1))).first()
-            rows = snapshot.unionByName(rows.where(F.col(_BATCH) > folded))
-        return drop_duplicates(rows, self.keys, [_BATCH], keep="last")
+            parts.append(store.get(_SNAPSHOT))
+            (folded,) = parts[0].agg(F.coalesce(F.max(_BATCH), F.lit(folded))).first()
+        batches = filesystem.list_names(self.spark, changes)
+        newer = [f"{changes}/{name}" for name in batches if int(name.partition("=")[2]) > folded]
+        if newer:
+            parts.append(self.spark.read.option("basePath", changes).parquet(*newer))
+        if not parts:
+            raise FileNotFoundError(f"no batch has been written to {self.root} yet")
+        return drop_duplicates(union_rows(parts), self.keys, [_BATCH], keep="last")

@@ -3,16 +3,18 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tablewright.ml.classifiers import fit_logistic, fit_tree
+from tablewright.ml.classifiers import fit_tree
 from tablewright.ml.descent import minimize_together
 from tablewright.ml.kernel_svm import KernelSvm
+from tablewright.ml.logistic import fit_logistic
 from tablewright.ml.metrics import classification_metrics, roc_curve
-from tablewright.ml.preparation import CategoryCodes, assemble
+from tablewright.ml.preparation import CategoryCodes, assemble, hold_out
 from tablewright.ml.regressors import fit_boosted_regressor, impute_with_forest
 from tablewright.ml.scorecard import Scorecard
-from tablewright.ml.screening import woe_table
+from tablewright.ml.screening import select_by_importance, woe_table
 from tablewright.operators.binning import Bins
 from tests.support import INF, assert_rows, rows_of, table
 
@@ -48,14 +50,15 @@ def test_kernel_classifier_agrees_with_the_exact_dual_solution(spark):
     assert np.abs(np.ravel(scores) - kernel @ (dual * sign)).mean() < 0.1
 
 
-def test_logistic_penalty_is_on_the_unscaled_weights(spark):
+@pytest.mark.parametrize("noise", [1, 0])
+def test_logistic_model_is_the_optimum_for_unscaled_and_for_separable_inputs(spark, noise):
     generator = np.random.default_rng(7)
-    points = generator.normal(size=(200, 2)) * [0.1, 10]
-    labels = points @ [10, 0.1] + generator.normal(size=200) > 0
-    model = fit_logistic(examples(spark, points, labels), "label").model
-    weights = model.coefficients.toArray()[:2]
+    points = generator.normal(size=(200, 2)) * [0.1, 1e4]
+    labels = points @ [10 * noise, 1e-4] + noise * generator.normal(size=200) > 0
+    model = fit_logistic(examples(spark, points, labels), "label")
+    weights = model.weights[:2]
     errors = 1 / (1 + np.exp(-points @ weights - model.intercept)) - labels
-    np.testing.assert_allclose([*(points.T @ errors + weights), errors.sum()], 0, atol=1e-2)
+    np.testing.assert_allclose([*(points.T @ errors + weights), errors.sum()], 0, atol=1e-8)
 
 
 def test_models_cope_with_a_single_class(spark):
@@ -112,3 +115,10 @@ def test_boosted_regression_takes_its_loss_and_subsample(spark):
 def test_nothing_is_imputed_without_a_known_value(spark):
     df = table(spark, "id int, x double, y double", [(1, 1.0, None)])
     assert_rows(impute_with_forest(df, "id", "y", ["x"], "filled"), [(1, None, None)])
+
+
+def test_too_few_rows_are_reported_before_a_fit(spark):
+    with pytest.raises(ValueError, match="no rows are left"):
+        hold_out(spark.range(1), "id")
+    nothing = table(spark, SCHEMA, [])
+    assert_rows(select_by_importance(nothing, ["x"], "label"), [("x", 0.0, False)])

@@ -116,8 +116,8 @@ def test_ranks(spark, any_layout, frame):
     assert_frame(as_doubles, frame.assign(**expected))
 
 
-@pytest.mark.parametrize("few_groups", [False, True])
-def test_quantiles_are_exact(spark, many_partitions, few_groups):
+@pytest.mark.parametrize(("few_groups", "tasks"), [(False, "8"), (True, "8"), (True, "201")])
+def test_quantiles_are_exact(spark, many_partitions, few_groups, tasks):
     generator = np.random.default_rng(2)
     groups = [
         generator.lognormal(size=30_000),
@@ -131,7 +131,8 @@ def test_quantiles_are_exact(spark, many_partitions, few_groups):
     df = table(spark, "key int, v double", [*rows, (0, None), (9, None)]).repartition(7)
     wanted = {f"q{n}": p for n, p in enumerate([0, 0.0005, 0.2, 1 / 3, 0.5, 0.5001, 0.999, 1])}
     expected = [(key, *np.quantile(each, list(wanted.values()))) for key, each in enumerate(groups)]
-    assert_rows(quantiles(df, "v", wanted, ["key"], few_groups=few_groups), expected)
+    with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+        assert_rows(quantiles(df, "v", wanted, ["key"], few_groups=few_groups), expected)
 
 
 def test_positions_follow_python_indexing(spark, any_layout):

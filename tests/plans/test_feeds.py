@@ -11,7 +11,7 @@ from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from tablewright.plans.credit.records import credit_export_load, load_records
+from tablewright.plans.credit.records import credit_export_load, load_records, read_exports
 from tablewright.plans.feeds import delimited, documents, movies, pages
 from tablewright.sources.delimited import Dialect
 from tablewright.sources.tables import load_feed
@@ -233,3 +233,8 @@ def test_credit_exports_match_the_credit_table(spark, data_dir):
     assert dict(result.dtypes) == dict(load_records(spark, data_dir).dtypes)
     chosen = result.select("custid", "age", "savings", "bank_name")
     assert_rows(chosen, [(custid, *values) for custid, values in expected.items()])
+
+
+def test_no_credit_exports_give_no_borrowers(spark):
+    borrowers, _ = read_exports(table(spark, "file_id long, body string", [(1, None)]))
+    assert borrowers.columns == ["custid", "saved_index", "status"] and borrowers.isEmpty()

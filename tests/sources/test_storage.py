@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.operators.timeseries import TimeSlice
@@ -63,3 +64,17 @@ def test_database_round_trip_and_query(spark, tmp_path):
     database.create_table("notes", table(spark, "id long, text string", rows))
     assert_rows(database.read_table("notes", split_by="id"), rows)
     assert_rows(database.query('SELECT COUNT(*) AS n FROM notes WHERE "id" >= 0'), [(2,)])
+
+
+def test_a_table_is_loaded_afresh_if_a_task_committed_twice(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def repeat_first_load(writer, url, name, mode):
+        write(writer, url, name, mode)
+        if mode == "errorifexists":
+            write(writer, url, name, "append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", repeat_first_load)
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    database.create_table("numbers", spark.range(3))
+    assert_rows(database.read_table("numbers", split_by="id"), [(0,), (1,), (2,)])
