@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.bills.reports import run_tip_summary
@@ -60,7 +61,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    args.run(build_session(f"tablewright {args.command}", args.master), args).show()
+    spark = build_session(f"tablewright {args.command}", args.master)
+    try:
+        args.run(spark, args).show()
+    except (AnalysisException, FileExistsError) as error:
+        # These are about the arguments: a missing path or column, or a used output folder.
+        raise SystemExit(f"tablewright: {str(error).splitlines()[0]}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,7 +109,7 @@ def _summary(function: Callable) -> str:
 def _run_report(spark: SparkSession, args: Arguments) -> DataFrame:
     queries = find_queries()
     if args.name not in queries:
-        raise SystemExit(f"no report {args.name!r}; see 'tablewright list'")
+        raise SystemExit(f"tablewright: no report {args.name!r}; see 'tablewright list'")
     return OutputFolder(args.output).write(args.name, queries[args.name](spark, args.data_dir))
 
 

@@ -34,7 +34,7 @@ class Bins:
         """Add a column ``<name>_bin`` with the number of the bin, from 0; null for null."""
 
         def bin_number(name: str, edges: Sequence[float]) -> str:
-            passed = [f"int({quoted(name)} > {edge!r}D)" for edge in edges[1:-1]]
+            passed = [f"int({quoted(name)} > double('{edge}'))" for edge in edges[1:-1]]
             return " + ".join(passed) or f"if({quoted(name)} IS NULL, NULL, 0)"
 
         return with_sql_columns(

@@ -30,6 +30,7 @@ def top_k(
     df: DataFrame, order_by: Sequence[ColumnOrName], k: int, name: str = "place"
 ) -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task passes on only its own first ``k``."""
+    # Only the ``k`` rows that are left share a partition, in which they can be counted off.
     first = sort_rows(df, order_by).limit(k).coalesce(1).sortWithinPartitions(*sort_keys(order_by))
     return first.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 

@@ -57,6 +57,7 @@ def reduce_to_table(
         rows = [row for batch in batches for row in batch.to_pylist()]
         yield finish(reduce(merge, _in_slot_order(rows), initial))
 
+    # The last task gets at most ``FAN_IN`` summaries.
     return _few_summaries(df, summarize, merge).repartition(1).mapInArrow(merge_and_finish, schema)
 
 

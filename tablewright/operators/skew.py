@@ -54,6 +54,7 @@ def tiled_join(
     pair meets in exactly one tile.
     """
     tasks = shuffle_partitions(left.sparkSession)
+    # There are at most ``_TILED_KEYS`` grids.
     grids = F.broadcast(_tile_grids(left, right, keys, tile_rows, tasks))
     tile = [*keys, "_tile_row", "_tile_column"]
 

@@ -21,10 +21,10 @@ def log_changes(quarters: DataFrame) -> DataFrame:
     """The change of each variable's logarithm from an area's previous row, where all have one."""
 
     def changes(series: Series) -> dict[str, Column]:
-        return {name: series.difference(F.log(name)) for name in VARIABLES}
+        return {name: series.difference(name) for name in VARIABLES}
 
-    levels = quarters.select(*AREA_QUARTER, *VARIABLES)
-    return with_known_keys(over_series(levels, AREA, ["yr", "qtr"], changes, short=True), VARIABLES)
+    logs = quarters.select(*AREA_QUARTER, *(F.log(name).alias(name) for name in VARIABLES))
+    return with_known_keys(over_series(logs, AREA, ["yr", "qtr"], changes, short=True), VARIABLES)
 
 
 def macro_regression_band(spark: SparkSession, data_dir: str) -> DataFrame:

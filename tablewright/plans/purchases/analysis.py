@@ -104,6 +104,7 @@ def monthly_leaders(purchases: DataFrame) -> DataFrame:
         "customer_id",
         "qty_sum",
         F.try_divide("qty_sum", "month_qty").alias("qty_share"),
+        # A customer has at most one row per month here.
         F.count("*").over(Window.partitionBy("customer_id")).alias("months_led"),
     )
 

@@ -26,8 +26,7 @@ def run_index_fit(quotes: DataFrame, index: DataFrame, output: OutputFolder) ->
     def both_returns(series: Series) -> dict[str, Column]:
         return {name: series.percent_change(price, fill=True) for name, price in prices.items()}
 
-    # The index has one row per calendar day at most.
-    paired = latest_quotes(quotes).join(F.broadcast(mask_non_finite(index)), "trade_date")
+    paired = latest_quotes(quotes).join(mask_non_finite(index), "trade_date")
     returns = over_series(paired, TICKER, ["trade_date"], both_returns, short=True)
     returns = with_known_keys(returns.select("ticker", "trade_date", *prices), list(prices))
     returns = output.write("daily_returns", returns)

@@ -40,9 +40,9 @@ def read_csv(
 ) -> DataFrame:
     """Read delimited files with the given types, or else with inferred ones.
 
-    With a header, the columns of ``schema`` are taken by name, and files whose headers disagree
-    are an error. Without one they are taken by position. A value that doesn't fit its type is
-    null, and nested types are read from JSON. ``options`` go to Spark's reader: pass
+    With a header, those columns of ``schema`` that it names are taken, and files whose headers
+    disagree are an error. Without one, columns are taken by position. A value that doesn't fit its
+    type is null, and nested types are read from JSON. ``options`` go to Spark's reader: pass
     ``multiLine=True`` if fields hold line ends, at the price of one task per file.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -52,12 +52,13 @@ def read_csv(
     texts = mask_markers(reader.options(**options).csv(path), null_markers, column_markers)
     if fields is None:
         return conform_columns(texts, infer_types(texts))
+    present = [field for field in fields if field.name in texts.columns]
     nested = {
         field.name: F.from_json(quoted(field.name), field.dataType)
-        for field in fields
-        if field.name in texts.columns and not isinstance(field.dataType, AtomicType)
+        for field in present
+        if not isinstance(field.dataType, AtomicType)
     }
-    types = {field.name: field.dataType for field in fields}
+    types = {field.name: field.dataType for field in present}
     return conform_columns(texts.withColumns(nested), types)
 
 

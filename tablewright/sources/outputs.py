@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import run_together
+from tablewright.sources import filesystem
 from tablewright.sources.parsed import Parsed
 from tablewright.workspace import new_folder
 
@@ -36,9 +37,12 @@ class OutputFolder:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table and return it as read back, so that later steps don't compute it again."""
-        df.write.parquet(self.path(name))
-        logger.info("wrote %s", self.path(name))
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        spark, path = df.sparkSession, self.path(name)
+        if filesystem.exists(spark, path):
+            raise FileExistsError(f"{path} is already there; give each run a new output folder")
+        df.write.parquet(path)
+        logger.info("wrote %s", path)
+        return spark.read.schema(df.schema).parquet(path)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` several independent tables side by side."""

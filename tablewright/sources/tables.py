@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.sources.csv_files import read_csv
 
@@ -53,12 +54,17 @@ def read_input(
 ) -> DataFrame:
     """Read Parquet files, or CSV files with a header, as one of the known tables.
 
-    With ``infer_types``, or for a table without a declared schema, the files decide the types.
+    With ``infer_types``, or for a table without a declared schema, the files decide the types. A
+    declared column that the files lack is not made up, so that a job which needs it fails.
     """
     schema = None if infer_types else SCHEMAS.get(table)
     if file_format == "csv":
         return read_csv(spark, path, schema, multiLine=table in _HOLD_LINE_BREAKS)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return stored
+    declared = StructType.fromDDL(schema)
+    return stored.to(StructType([field for field in declared if field.name in stored.columns]))
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

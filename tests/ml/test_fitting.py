@@ -57,7 +57,7 @@ def test_logistic_model_is_the_optimum_for_unscaled_and_for_separable_inputs(spa
     labels = points @ [10 * noise, 1e-4] + noise * generator.normal(size=200) > 0
     model = fit_logistic(examples(spark, points, labels), "label")
     weights = model.weights[:2]
-    errors = 1 / (1 + np.exp(-points @ weights - model.intercept)) - labels
+    errors = (1 + np.tanh((points @ weights + model.intercept) / 2)) / 2 - labels
     np.testing.assert_allclose([*(points.T @ errors + weights), errors.sum()], 0, atol=1e-8)
 
 

@@ -51,7 +51,8 @@ def test_types_are_inferred_past_all_null_markers(spark, tmp_path):
 def test_declared_columns_are_taken_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('extra,ports,id\nx,"[1, null]",7\ny,,seven\n')
     df = read_csv(spark, str(tmp_path), "id int, ports array<int>, absent date")
-    assert_rows(df, [(7, [1, None], None), (None, None, None)])
+    assert df.columns == ["id", "ports"]
+    assert_rows(df, [(7, [1, None]), (None, None)])
 
 
 @pytest.mark.parametrize("header", [True, False])

@@ -118,3 +118,13 @@ def test_every_report_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(find_queries()) and all(line.endswith(".") for line in lines)
+
+
+def test_the_wrong_table_and_a_used_folder_are_refused(data_dir, tmp_path, run):
+    with pytest.raises(SystemExit, match="`tip`"):
+        run("tip-summary", f"{data_dir}/purchases.parquet")
+    with pytest.raises(SystemExit, match="`tip`"):
+        run("tip-summary", "--format", "csv", as_csv(data_dir, "index_closes", tmp_path))
+    run("tip-summary", f"{data_dir}/bills.parquet")
+    with pytest.raises(SystemExit, match="new output folder"):
+        run("tip-summary", f"{data_dir}/bills.parquet")
