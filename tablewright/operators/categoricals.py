@@ -16,7 +16,7 @@ from tablewright.functions.lookups import NOT_FOUND, indicator
 from tablewright.operators.expand import small_table
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.reshape import Levels, level_names
-from tablewright.operators.skew import join_back
+from tablewright.operators.skew import look_up
 
 # A vocabulary of up to this many entries is written into the plan; a larger one is joined.
 INLINE_VOCABULARY = 2_000
@@ -37,13 +37,13 @@ def declare_dictionary(spark: SparkSession, categories: Sequence[str]) -> DataFr
 def encode(df: DataFrame, column: str, dictionary: DataFrame, name: str = "code") -> DataFrame:
     """Add the code of each value; -1 for null and for values outside the dictionary."""
     codes = dictionary.select(F.col("category").alias(column), F.col("code").alias(name))
-    return join_back(df, codes, [column]).withColumn(name, F.coalesce(name, F.lit(NOT_FOUND)))
+    return look_up(df, codes, [column]).withColumn(name, F.coalesce(name, F.lit(NOT_FOUND)))
 
 
 def decode(df: DataFrame, code: str, dictionary: DataFrame, name: str = "category") -> DataFrame:
     """Add the category of each code; null for codes outside the dictionary."""
     labels = dictionary.select(F.col("code").alias(code), F.col("category").alias(name))
-    return join_back(df, labels, [code])
+    return look_up(df, labels, [code])
 
 
 def category_counts(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:

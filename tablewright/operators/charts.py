@@ -14,7 +14,7 @@ from tablewright.functions.bins import histogram_bin
 from tablewright.operators.expand import even_points
 from tablewright.operators.grouping import with_group_values, with_known_keys
 from tablewright.operators.quantiles import quantiles
-from tablewright.operators.skew import join_back
+from tablewright.operators.skew import look_up
 from tablewright.workspace import materialize
 
 # Values this close, in bandwidths, are merged at their mean before the kernel is applied. That
@@ -98,7 +98,7 @@ def box_plot(
     """
     rows = with_known_keys(df, [*by, value])
     quartiles = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-    rows = join_back(rows, materialize(quantiles(rows, value, quartiles, by, few_groups=True)), by)
+    rows = look_up(rows, materialize(quantiles(rows, value, quartiles, by, few_groups=True)), by)
     margin = whisker * (F.col("q3") - F.col("q1"))
     below, above = F.col(value) < F.col("q1") - margin, F.col(value) > F.col("q3") + margin
     within = F.when(~below & ~above, F.col(value))

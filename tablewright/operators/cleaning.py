@@ -13,7 +13,8 @@ from tablewright.functions.lookups import map_values
 from tablewright.functions.numeric import clip
 from tablewright.operators.grouping import with_group_values
 from tablewright.operators.selection import with_sql_columns
-from tablewright.operators.skew import join_back
+from tablewright.operators.skew import look_up
+from tablewright.workspace import materialize
 
 Keep = Literal["first", "last"]
 
@@ -72,7 +73,7 @@ def flag_duplicates(
 ) -> DataFrame:
     """Flag all rows of a key but the first or last. ``order_by`` must tell them apart.
 
-    Null equals null. Only the keys that do repeat are joined back.
+    Null equals null. Only the keys that do repeat are looked up.
     """
     order = _order_value(order_by)
     kept = {"first": F.min, "last": F.max}[keep](order)
@@ -82,7 +83,8 @@ def flag_duplicates(
         .where(F.col("_copies") > 1)
     )
     is_duplicate = F.isnotnull("_copies") & ~order.eqNullSafe(F.col("_kept"))
-    return join_back(df, repeated, keys).withColumn(name, is_duplicate).drop("_kept", "_copies")
+    matched = look_up(df, materialize(repeated), keys)
+    return matched.withColumn(name, is_duplicate).drop("_kept", "_copies")
 
 
 def drop_duplicates(

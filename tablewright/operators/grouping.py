@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import Aggregate, aggregate, varies
 from tablewright.functions.columns import ColumnOrName
-from tablewright.operators.skew import join_back
+from tablewright.operators.skew import join_back, look_up
+from tablewright.workspace import materialize
 
 
 def with_known_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -38,9 +39,12 @@ def summarize(
 
 
 def with_group_values(df: DataFrame, by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """Put aggregates of each group, or of the whole table, on its rows."""
+    """Put aggregates of each group, or of the whole table, on its rows.
+
+    This stands in for aggregates over ``Window.partitionBy``, which needs a group in one task.
+    """
     per_group = df.groupBy(*by).agg(*(value.alias(name) for name, value in values.items()))
-    return join_back(df, per_group, by)
+    return look_up(df, materialize(per_group), by) if by else join_back(df, per_group, by)
 
 
 def demean(

@@ -12,7 +12,7 @@ from tablewright.functions.numeric import interpolate
 from tablewright.functions.vectors import tile
 from tablewright.operators.series import over_series
 from tablewright.operators.sketches import SHARD, with_shard
-from tablewright.operators.skew import join_back
+from tablewright.operators.skew import HEAVY_KEYS, join_back
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -72,19 +72,21 @@ def _collapse_outside_brackets(
     No value passes a quantile on its way, so the values at the wanted ranks stay as they are.
     """
     value, end = F.col("_value"), F.col("_ends")
-    moved = F.when(F.lit(False), None)
+    moved = F.when(end.isNull(), value)
     for low in range(0, 2 * len(probabilities), 2):
         moved = moved.when(value < end[low], end[max(low - 1, 0)])
         moved = moved.when(value <= end[low + 1], value)
     moved = moved.otherwise(F.element_at(end, -1))
-    bracketed = join_back(values, _brackets(values, by, probabilities), by)
+    brackets = _brackets(values, by, probabilities)
+    bracketed = join_back(values, F.broadcast(brackets) if by else brackets, by)
     return bracketed.select(*by, moved.alias("_value"))
 
 
 def _brackets(values: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """Per group, ``_ends``: in turn a value at or below, and one at or above, each quantile.
 
-    A quantile of a group lies between the lowest and the highest of those of its shards.
+    A quantile of a group lies between the lowest and the highest of those of its shards. Only a
+    bounded number of groups, the largest, get brackets; the others are sorted in full.
     """
     reach = (-_BRACKET_MARGIN, _BRACKET_MARGIN)
     ranks = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in reach]
@@ -93,5 +95,7 @@ def _brackets(values: DataFrame, by: Sequence[str], probabilities: Sequence[floa
     everything = tile(F.array(F.min("_value"), F.max("_value")), len(probabilities))
     ends = F.when(F.count("*") >= 2 * _SKETCH_ACCURACY, sketched).otherwise(everything)
     widest = [(F.max if n % 2 else F.min)(F.col("_ends")[n]) for n in range(len(ranks))]
-    per_shard = with_shard(values).groupBy(*by, SHARD).agg(ends.alias("_ends"))
-    return per_shard.groupBy(*by).agg(F.array(*widest).alias("_ends"))
+    shards = with_shard(values).groupBy(*by, SHARD)
+    per_shard = shards.agg(ends.alias("_ends"), F.count("*").alias("_n"))
+    groups = per_shard.groupBy(*by).agg(F.array(*widest).alias("_ends"), F.sum("_n").alias("_n"))
+    return groups.orderBy(F.desc("_n")).limit(HEAVY_KEYS).drop("_n")

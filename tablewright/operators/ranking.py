@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName
 from tablewright.operators.ordering import sort_keys
 from tablewright.operators.series import Series, over_series
-from tablewright.operators.skew import join_back
+from tablewright.operators.skew import look_up
+from tablewright.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def with_ranks(
 
     counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_tied"))
     ranked = over_series(counts, by, [value], rank_columns).drop("_tied")
-    return join_back(df, ranked, [*by, value])
+    return look_up(df, materialize(ranked), [*by, value])
 
 
 def top_k_per_group(

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tablewright.functions.aggregates import total
 from tablewright.functions.columns import quoted
 from tablewright.session import shuffle_partitions
 
+BROADCAST_BYTES = 16 * 2**20
 TILE_ROWS = 1_000
-# So many of the heaviest keys are tiled. Every other key, joined as usual, then accounts for less
-# than one part in this many of the result.
-_TILED_KEYS = 10_000
+# So many of the heaviest keys get special treatment. Every other key, joined as usual, then
+# accounts for less than one part in this many of the result.
+HEAVY_KEYS = 10_000
 
 
 def row_salt(df: DataFrame) -> Column:
@@ -23,24 +25,40 @@ def row_salt(df: DataFrame) -> Column:
     return F.hash(*plain, F.spark_partition_id())
 
 
-def join_back(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the columns of a table with one row per key on the rows that have that key.
 
-    This stands in for an aggregate over ``Window.partitionBy(keys)``, which needs a whole group in
-    one task. Adaptive execution broadcasts ``per_key`` if it proves small and otherwise splits the
-    hot keys of ``rows``. It can split only when both sides come straight from a shuffle, which the
-    null-safe condition ensures; null is thus a key like any other. Without keys, ``per_key`` has
-    at most one row and becomes a scalar subquery.
+    Null is a key like any other, and rows without a partner get nulls. Without keys, ``per_key``
+    has at most one row and becomes a scalar subquery. Use ``look_up`` if a key may be hot.
     """
-    values = [name for name in per_key.columns if name not in keys]
     if not keys:
-        single = per_key.select(F.struct(*map(quoted, values))).scalar()
-        return rows.withColumn("_single", single).select("*", "_single.*").drop("_single")
+        return _unpacked(rows, _packed(per_key, [], "_values").scalar())
     aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}
     same_key = [F.col(quoted(key)).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(per_key.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_back`` for hot keys. ``per_key`` is read more than once, so it should be stored.
+
+    It is measured, and broadcast if it is small. Otherwise only the entries of the most frequent
+    keys are, and the rows that they serve are scattered over all tasks of the join for the rest.
+    Adaptive execution alone would not do: it tells skew by compressed size, and so misses copies.
+    """
+    as_text = F.struct(*map(quoted, per_key.columns)).cast("string")
+    (size,) = per_key.agg(total(F.octet_length(as_text))).first()
+    if size <= BROADCAST_BYTES:
+        return join_back(rows, F.broadcast(per_key), keys)
+
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > TILE_ROWS)
+    frequent = F.broadcast(counts.orderBy(F.desc("_rows")).limit(HEAVY_KEYS))
+    hot = join_back(_packed(per_key, keys, "_hot"), frequent, keys).where(F.isnotnull("_rows"))
+    served = join_back(rows, F.broadcast(hot.drop("_rows")), keys)
+    home = F.hash(*keys)
+    scattered = served.withColumn("_task", F.when(F.isnull("_hot"), home).otherwise(row_salt(rows)))
+    others = _packed(per_key, keys, "_other").withColumn("_task", home)
+    joined = join_back(scattered, others, [*keys, "_task"])
+    return _unpacked(joined, F.coalesce("_hot", "_other")).drop("_hot", "_other", "_task")
 
 
 def tiled_join(
@@ -54,7 +72,7 @@ def tiled_join(
     pair meets in exactly one tile.
     """
     tasks = shuffle_partitions(left.sparkSession)
-    # There are at most ``_TILED_KEYS`` grids.
+    # There are at most ``HEAVY_KEYS`` grids.
     grids = F.broadcast(_tile_grids(left, right, keys, tile_rows, tasks))
     tile = [*keys, "_tile_row", "_tile_column"]
 
@@ -87,6 +105,15 @@ def pairs_within(
     return tiled_join(a, b, by, tile_rows).where(F.col(f"{member}_a") < F.col(f"{member}_b"))
 
 
+def _packed(per_key: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    values = [quoted(column) for column in per_key.columns if column not in keys]
+    return per_key.select(*keys, F.struct(*values).alias(name))
+
+
+def _unpacked(rows: DataFrame, values: Column) -> DataFrame:
+    return rows.withColumn("_values", values).select("*", "_values.*").drop("_values")
+
+
 def _tile_grids(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, tasks: int
 ) -> DataFrame:
@@ -101,6 +128,6 @@ def _tile_grids(
     return (
         sizes.where((work > 0) & (F.greatest("_lefts", "_rights") > tile_rows))
         .orderBy(work.desc(), *keys)
-        .limit(_TILED_KEYS)
+        .limit(HEAVY_KEYS)
         .select(*keys, tiles("_lefts").alias("_tile_rows"), tiles("_rights").alias("_tile_columns"))
     )

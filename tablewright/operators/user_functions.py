@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import ColumnOrName
-from tablewright.operators.skew import join_back, row_salt
+from tablewright.operators.skew import look_up, row_salt
+from tablewright.workspace import materialize
 
 Record = Mapping[str, Any]
 
@@ -116,7 +117,7 @@ def transform_groups(
             ]
             yield pa.RecordBatch.from_pandas(pd.concat(results), arrow_schema, preserve_index=False)
 
-    return _in_runs(join_back(df, summaries, by), by).mapInArrow(transform, schema)
+    return _in_runs(look_up(df, materialize(summaries), by), by).mapInArrow(transform, schema)
 
 
 def apply_to_small_groups(

@@ -6,26 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import finite
-from tablewright.operators.cleaning import mask_nan
+from tablewright.operators.cleaning import mask_nan, mask_non_finite
 from tablewright.operators.grouping import summarize, with_known_keys
-from tablewright.operators.joins import combine_filled, merge, side_by_side, union_rows
-from tablewright.operators.skew import tiled_join
+from tablewright.operators.joins import combine_filled, side_by_side, union_rows
+from tablewright.operators.skew import look_up, tiled_join
 from tablewright.sources.tables import load_table
 
 CUSTOMER = ["customer_id"]
 
 
 def purchases_credit_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchase with its buyer's credit attributes, which are null for unknown buyers.
-
-    Both sides come straight from a scan, so adaptive execution splits a dominant buyer.
-    """
+    """Every purchase with its buyer's credit attributes, which are null for unknown buyers."""
     purchases = load_table(spark, data_dir, "purchases").drop("loaded_on")
-    records = load_table(spark, data_dir, "credit_records").select(
-        "custid", F.lit(True).alias("has_record"), "status", "bank_name", "bureau_score"
-    )
-    matched = merge(purchases, records, {"customer_id": "custid"}, "left", match_nulls=False)
-    return mask_nan(matched.fillna({"has_record": False}))
+    records = _credit_attributes(spark, data_dir, "status", "bank_name", "bureau_score")
+    return mask_nan(look_up(purchases, records, CUSTOMER).fillna({"has_record": False}))
 
 
 def bill_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +44,7 @@ def customer_outer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = load_table(spark, data_dir, table)
         return summarize(rows, CUSTOMER, {name: (finite(amount), "sum")})
 
-    records = load_table(spark, data_dir, "credit_records").select(
-        F.col("custid").alias("customer_id"),
-        finite("credit_limit").alias("credit_limit"),
-        F.lit(True).alias("has_record"),
-    )
+    records = mask_non_finite(_credit_attributes(spark, data_dir, "credit_limit"))
     shop = spending("purchases", "amt", "shop_amt")
     dining = spending("bills", "total_bill", "dining_amt")
     both = F.col("shop_amt") + F.col("dining_amt")
@@ -82,3 +72,9 @@ def shop_and_dining_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who have both bought in the shop and dined with their loyalty card."""
     shoppers, diners = (load_table(spark, data_dir, name) for name in ("purchases", "bills"))
     return shoppers.select(*CUSTOMER).distinct().intersect(diners.select(*CUSTOMER).distinct())
+
+
+def _credit_attributes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return load_table(spark, data_dir, "credit_records").select(
+        F.col("custid").alias("customer_id"), F.lit(True).alias("has_record"), *columns
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import total
 from tablewright.functions.numeric import shift_bits
-from tablewright.operators.grouping import with_group_values
 from tablewright.operators.ordering import top_k
 from tablewright.operators.skew import join_back
 
@@ -82,7 +81,7 @@ def customer_totals(purchases: DataFrame, as_of: date) -> DataFrame:
 def monthly_shares(purchases: DataFrame) -> DataFrame:
     """Each customer's purchase days and totals per month, and their share of the month's units."""
     month_totals = purchases.groupBy(yearmonth()).agg(F.sum("qty").alias("month_qty"))
-    return join_back(_customer_months(purchases), month_totals, ["yearmonth"]).select(
+    return _with_month(_customer_months(purchases), month_totals).select(
         "customer_id",
         "yearmonth",
         *_TOTALS,
@@ -95,8 +94,11 @@ def monthly_leaders(purchases: DataFrame) -> DataFrame:
 
     A month whose units add up to 0 or less has no leader.
     """
-    extremes = {"month_qty": F.sum("qty_sum"), "most_qty": F.max("qty_sum")}
-    leaders = with_group_values(_customer_months(purchases), ["yearmonth"], extremes).where(
+    months = _customer_months(purchases)
+    extremes = months.groupBy("yearmonth").agg(
+        F.sum("qty_sum").alias("month_qty"), F.max("qty_sum").alias("most_qty")
+    )
+    leaders = _with_month(months, extremes).where(
         (F.col("month_qty") > 0) & (F.col("qty_sum") == F.col("most_qty"))
     )
     return leaders.select(
@@ -132,6 +134,11 @@ def lifetime_counts(repeaters: DataFrame) -> DataFrame:
     return repeaters.groupBy(life_days).agg(F.count("*").alias("n_customers"))
 
 
+def _with_month(rows: DataFrame, per_month: DataFrame) -> DataFrame:
+    # Four-digit years have fewer than 120,000 months, which bounds the broadcast.
+    return join_back(rows, F.broadcast(per_month), ["yearmonth"])
+
+
 def _customer_months(purchases: DataFrame) -> DataFrame:
     # One bit per day of the month counts distinct dates without a second shuffle.
     day_bit = shift_bits(F.lit(1).cast("long"), F.dayofmonth("purchase_date"))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tablewright.operators import skew
 from tablewright.session import build_session
 from tablewright.sources.outputs import OutputFolder
 from tests.awkward_tables import write_awkward_tables
@@ -33,12 +34,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
+def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Plan small tables like large ones: nothing is merged into one task or broadcast unasked."""
     large = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     with settings(spark, large):
         yield
 

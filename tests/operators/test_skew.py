@@ -39,15 +39,18 @@ def test_equal_sort_keys_span_many_tasks(spark, many_partitions):
     assert_rows(numbered.rows.select("position"), [(n,) for n in range(numbered.count)])
 
 
-def test_adaptive_execution_splits_a_hot_key_in_a_join_back(spark, many_partitions):
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-    }
-    with settings(spark, small_tasks):
-        joined = with_group_values(skewed(spark), ["key"], {"mean": F.avg("id")})
-        assert "skew=true" in executed_plan(joined)
-        assert largest_task_share(joined) < 1 / 3
+def test_copies_of_one_row_span_many_tasks_when_their_group_is_looked_up(spark, many_partitions):
+    copies = skewed(spark, 9_000).select(F.nullifzero("key").alias("key"))
+    joined = with_group_values(copies, ["key"], {"size": F.count("*")})
+    assert_rows(joined, [(None, 6_001)] * 6_001 + [(key, 1) for key in range(3, 9_000, 3)])
+    assert "SortMergeJoin" in executed_plan(joined)
+    assert largest_task_share(joined) < 1 / 3
+
+
+def test_a_small_table_is_looked_up_without_shuffling_the_rows(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(with_group_values(skewed(spark, 90), ["key"], {"size": F.count("*")}))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_groups_are_trimmed_before_the_shuffle(spark):
