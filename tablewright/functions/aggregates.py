@@ -23,10 +23,20 @@ def value_range(column: ColumnOrName) -> Column:
 
 
 def varies(column: ColumnOrName) -> Column:
-    """Whether the values differ. A variance can't tell, since rounding leaves it above 0."""
+    """Whether the values differ. ``F.var_samp`` can't tell, as rounding leaves it above 0."""
     return F.min(column) < F.max(column)
 
 
+def variance(column: ColumnOrName) -> Column:
+    """Variance with divisor ``n - 1``: exactly 0 for equal values, and null for fewer than two."""
+    return F.when(varies(column), F.var_samp(column)).when(F.count(column) > 1, 0.0)
+
+
+def deviation(column: ColumnOrName) -> Column:
+    """The square root of the ``variance``."""
+    return F.sqrt(variance(column))
+
+
 def weighted_mean(column: ColumnOrName, weight: ColumnOrName) -> Column:
     """Weighted mean over the rows that have both values; null if their weights sum to 0."""
     weighted = F.sum(as_column(column) * as_column(weight))
@@ -68,8 +78,8 @@ NAMED_AGGREGATES: dict[str, Aggregate] = {
     "min": F.min,
     "max": F.max,
     "mean": F.avg,
-    "std": F.stddev_samp,
-    "var": F.var_samp,
+    "std": deviation,
+    "var": variance,
     "range": value_range,
 }
 

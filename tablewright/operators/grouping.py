@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.aggregates import Aggregate, aggregate, varies
+from tablewright.functions.aggregates import Aggregate, aggregate, deviation
 from tablewright.functions.columns import ColumnOrName
 from tablewright.operators.skew import join_back, look_up
 from tablewright.workspace import materialize
@@ -60,7 +60,7 @@ def demean(
 
     The z-score divides by the sample deviation, and is null where all values are equal.
     """
-    statistics = {"_mean": F.avg(value), "_deviation": F.when(varies(value), F.stddev_samp(value))}
+    statistics = {"_mean": F.avg(value), "_deviation": deviation(value)}
     difference = F.col(value) - F.col("_mean")
     columns = [
         (mean, F.col("_mean")),

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import total
@@ -46,7 +46,7 @@ def approximate_distinct_counts(
     )
     shards = with_shard(df).groupBy(by, SHARD).agg(F.count("*").alias("n_rows"), *sketches)
     shards = materialize(shards)
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    estimates = [_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     merged = [total("n_rows").alias("n_rows"), *estimates]
     return shards.groupBy(by).agg(*merged).union(shards.agg(F.lit(MARGIN_LABEL), *merged))
 
@@ -74,3 +74,8 @@ def approximate_quantiles(
         F.kll_sketch_get_quantile_double("sketch", F.lit(list(probabilities))).alias("quantiles"),
     )
     return names.join(found, "column_name", "left").fillna({"n_values": 0})
+
+
+def _estimate(sketch: Column) -> Column:
+    # Until it has been merged with another, a sketch estimates from the order of its values.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

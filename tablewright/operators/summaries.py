@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.aggregates import label_of_max, total
+from tablewright.functions.aggregates import deviation, label_of_max, total
 from tablewright.functions.columns import quoted
 from tablewright.operators.expand import fill_gaps, small_table
 from tablewright.operators.quantiles import QUARTILES, quantiles
@@ -36,7 +36,7 @@ def describe(
         F.count(value).alias("n_values"),
         total(value).alias("total"),
         F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
+        deviation(value).alias("std"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )

@@ -11,6 +11,7 @@ from tablewright.functions.aggregates import total
 from tablewright.functions.numeric import finite
 from tablewright.operators.timeseries import TimeBins, resample
 from tablewright.sources.tables import SCHEMAS
+from tablewright.streaming.copies import first_deliveries
 from tablewright.streaming.jobs import Arrivals, RunningJob, start_job
 
 
@@ -20,15 +21,12 @@ def keep_sensor_sums(
     job_folder: str,
     width: timedelta = timedelta(minutes=5),
 ) -> RunningJob:
-    """Keep the counts and the sum of every sensor and time bin.
-
-    A reading counts once, however often and however much later it is delivered again.
-    """
+    """Keep the counts and the sum of every sensor and time bin; a reading counts only once."""
     readings = arrivals.read(spark, SCHEMAS["readings"]).select(
         "reading_id", "sensor", "read_at", finite("reading").alias("reading")
     )
     measures = {"n_rows": F.count("*"), "n_values": F.count("reading"), "total": total("reading")}
-    distinct = readings.dropDuplicates(["reading_id"])
+    distinct = first_deliveries(readings, "reading_id")
     sums = resample(distinct, "read_at", TimeBins(width), measures, ["sensor"], keep_empty=False)
     keys = ["sensor", "bin_start"]
     return start_job(arrivals, sums.select(*keys, *measures), keys, job_folder)

@@ -58,10 +58,11 @@ def test_row_reductions_skip_nulls(spark):
     assert rows_of(result) == expected
 
 
-def test_a_constant_column_has_no_correlation_despite_rounding(spark):
+def test_a_constant_column_has_no_spread_or_correlation_despite_rounding(spark):
     df = spark.range(1_001, numPartitions=7).select(F.lit(0.1).alias("x"), F.col("id").alias("y"))
     fits = aggregates.correlation("x", "y"), aggregates.slope("y", "x"), aggregates.slope("x", "y")
     assert_rows(df.agg(*fits), [(None, None, 0.0)])
+    assert df.agg(aggregates.deviation("x")).first()[0] == 0
 
 
 def test_unknown_aggregate_is_refused(spark):

@@ -32,6 +32,18 @@ def test_distinct_counts(rising):
     assert found == expected
 
 
+def test_neither_order_nor_copies_change_a_distinct_count(spark):
+    def estimates(df):
+        return approximate_distinct_counts(df, "group", {"n_values": ["id"]}).drop("n_rows")
+
+    # Groups of 1, 2, 4, ... values, which take a sketch through all of its forms.
+    group = F.length(F.bin("id")).cast("string")
+    df = spark.range(1, 2**16, numPartitions=1).withColumn("group", group)
+    expected = rows_of(estimates(df))
+    assert_rows(estimates(df.union(df).repartition(5)), expected)
+    assert_rows(estimates(df.repartition(2, "id")), expected)
+
+
 def test_approximate_quantiles(rising):
     df = rising.withColumn("nothing", F.lit(None).cast("double"))
     found, nothing = sorted(rows_of(approximate_quantiles(df, df.columns, [0.2, 0.9])))
