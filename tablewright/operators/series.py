@@ -23,6 +23,7 @@ from tablewright.operators.skew import join_back
 _POSITION = "_position"
 _BLOCK = "_block"
 _OWN_ROW = "_own_row"
+# A sliding frame of up to this many rows is summed directly.
 _RUN_ROWS = 32
 # Exponential weights are rescaled before they span more than this ratio.
 _WEIGHT_RANGE = 1e100

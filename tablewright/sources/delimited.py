@@ -41,11 +41,12 @@ class Dialect:
         """The values of a record's fields, with their quoting undone."""
         field = rf"\G{escape(self.separator)}({self._field_until(self.separator)})"
         quote = escape(self.quote)
+        quoted_field = rf"(?s)\A{quote}({self._quoted_text}){quote}?(.*)"
 
         def unquoted(raw: Column) -> Column:
-            opened = F.regexp_replace(raw, rf"\A{quote}({self._quoted_text}){quote}?", "$1")
-            inner = replace_text(opened, self.quote * 2, self.quote)
-            return F.when(raw.startswith(self.quote), inner).otherwise(raw)
+            inside, after = (F.regexp_extract(raw, quoted_field, group) for group in (1, 2))
+            value = F.concat(replace_text(inside, self.quote * 2, self.quote), after)
+            return F.when(raw.startswith(self.quote), value).otherwise(raw)
 
         separated = F.concat(F.lit(self.separator), record)
         return F.transform(F.regexp_extract_all(separated, F.lit(field), 1), unquoted)

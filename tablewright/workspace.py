@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
     context = df.sparkSession.sparkContext
     folder = shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
+    # Spark itself reads the setting only if it was there when the context started.
+    if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return df.checkpoint()
+    # With its old column identities, the copy could not always be joined to its own source.
+    return df.checkpoint().toDF(*df.columns)

@@ -6,12 +6,38 @@ import pytest
 
 from tablewright import plans
 from tablewright.plans.catalog import find_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, planned, settings
 
-SQL_FILES = sorted(Path(plans.__file__).parent.glob("*/*.sql"))
+SQL = {
+    file.stem: file.read_text(encoding="utf-8")
+    for file in sorted(Path(plans.__file__).parent.glob("*/*.sql"))
+}
+# Joins of all rows with all rows, and Python that is called row by row.
+SLOW_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
-def test_job_matches_its_sql(spark, any_data, sql_file):
-    result = find_queries()[sql_file.stem](spark, any_data)
-    assert_matches_sql(result, any_data, sql_file.read_text(encoding="utf-8"))
+@pytest.mark.parametrize("name", SQL)
+def test_job_matches_its_sql(spark, any_data, name):
+    result = find_queries()[name](spark, any_data)
+    assert_matches_sql(result, any_data, SQL[name])
+    assert not [step for step in SLOW_STEPS if step in planned(result)]
+
+
+@pytest.mark.parametrize("name", ["venue_tip_quantiles", "readings_running_windows"])
+def test_checkpointed_jobs_do_not_need_adaptive_execution(spark, data_dir, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_matches_sql(find_queries()[name](spark, data_dir), data_dir, SQL[name])
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("monthly_top_customers", "customer_id:bigint,ymd:int,qty:bigint"),
+        ("credit_cutoff_metrics", "status:int,bureau_score:double"),
+        ("passenger_age_dummies", "passenger_id:bigint,age:double"),
+        ("html_table_cells", "file_id:bigint,feed:string,body:string"),
+    ],
+)
+def test_only_the_needed_columns_are_read(spark, data_dir, name, columns):
+    plan = planned(find_queries()[name](spark, data_dir))
+    assert plan.count(f"ReadSchema: struct<{columns}>") == plan.count("ReadSchema") > 0

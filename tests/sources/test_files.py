@@ -1,16 +1,20 @@
 """Reading and writing text, CSV, HTML and JSON. The broken bytes and markup are made up."""
 
+import csv
+import io
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tablewright.sources.csv_files import read_csv, write_csv
 from tablewright.sources.delimited import Dialect
 from tablewright.sources.json_documents import parse_objects
 from tablewright.sources.markup import table_cells, xml_records
 from tablewright.sources.text import read_files, read_lines
-from tests.support import assert_rows, settings, table
+from tests.support import assert_rows, evaluate, settings, table
 
 FILES = "file_id long, body string"
 
@@ -66,6 +70,14 @@ def test_csv_round_trip(spark, tmp_path, header):
         write_csv(table(spark, schema, rows), path)
 
 
+def test_random_delimited_text_is_split_as_by_the_csv_module(spark):
+    draw, dialect = random.Random(8), Dialect(separator=";")
+    bodies = ["".join(draw.choices('a \\$;;""\n', k=draw.randrange(25))) for _ in range(3_000)]
+    split = F.transform(dialect.records("body"), dialect.fields)
+    expected = [list(filter(None, csv.reader(io.StringIO(body), delimiter=";"))) for body in bodies]
+    assert evaluate(spark, "body string", zip(bodies), split) == expected
+
+
 def test_a_nested_table_is_a_table_of_its_own(spark):
     page = "<table><tr><td>a<table><td>inner</table> b<td>c</table>"
     cells = table_cells(table(spark, FILES, [(1, page)]), [], "body").drop("is_header")

@@ -62,10 +62,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(result, expected.fetchall())
 
 
+def planned(df: DataFrame) -> str:
+    """The physical plan as it stands."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(df: DataFrame) -> str:
     """The plan that adaptive execution settles on."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(df).split("== Initial Plan ==")[0]
 
 
 @contextmanager
