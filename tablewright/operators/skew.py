@@ -69,7 +69,7 @@ def tiled_join(
     A key with ``m`` and ``n`` rows gives ``m * n``, which adaptive execution does not foresee, as
     it measures only the input. Such a key is cut into a grid of tiles of about ``tile_rows`` rows
     a side. A left row goes to one row of the grid and a right row to one column, so that each
-    pair meets in exactly one tile.
+    pair meets in exactly one tile. The keys of both sides are read twice.
     """
     tasks = shuffle_partitions(left.sparkSession)
     # There are at most ``HEAVY_KEYS`` grids.
@@ -89,7 +89,8 @@ def tiled_join(
 
     lefts = place(left, "_tile_row", "_tile_column")
     rights = place(right, "_tile_column", "_tile_row")
-    return lefts.join(rights, tile).drop("_tile_row", "_tile_column")
+    # Spark's size estimates overlook the copies, so it must not be left to choose a broadcast.
+    return lefts.join(rights.hint("merge"), tile).drop("_tile_row", "_tile_column")
 
 
 def pairs_within(

@@ -9,6 +9,7 @@ from tablewright.functions.numeric import is_finite
 from tablewright.operators import matrices
 from tablewright.operators.joins import aligned_arithmetic
 from tablewright.sources.tables import load_table
+from tablewright.workspace import materialize
 
 PAIR = ["matrix_id"]
 MATRIX = ["matrix_id", "side"]
@@ -23,7 +24,7 @@ def load_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of each pair's sides ``a`` and ``b``."""
-    return matrices.multiply(*_sides(load_cells(spark, data_dir)), PAIR)
+    return matrices.multiply(*_sides(materialize(load_cells(spark, data_dir))), PAIR)
 
 
 def matrix_product_diagonal(spark: SparkSession, data_dir: str) -> DataFrame:

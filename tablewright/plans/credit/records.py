@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.strings import replace_text
 from tablewright.operators.cleaning import drop_duplicates
 from tablewright.operators.reshape import distinct_levels
 from tablewright.operators.selection import conform_columns, keys_first, numeric_columns
 from tablewright.sources.csv_files import infer_types
-from tablewright.sources.delimited import NULL_MARKERS, Dialect, mask_markers, records_by_header
+from tablewright.sources.delimited import NULL_MARKERS, header_lines, lines_by_header, mask_markers
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.parsed import Parsed
 from tablewright.sources.tables import load_feed, load_table
-from tablewright.sources.text import decode
+from tablewright.sources.text import decode, split_lines
 from tablewright.workspace import materialize
 
 KEY = "custid"
@@ -42,21 +41,20 @@ def numeric_features(records: DataFrame) -> list[str]:
     return numeric_columns(records, exclude=NOT_FEATURES)
 
 
-def read_exports(files: DataFrame) -> Parsed:
-    """One typed row per borrower from CSV exports ``(file_id, body)`` with headers in any order.
+def read_exports(lines: DataFrame) -> Parsed:
+    """One typed row per borrower from the lines of CSV exports, with headers in any order.
 
     Columns and their types are found from all files; the unnamed one is the saved index. A word in
-    a numeric column is null. Records of the wrong length or without an id are rejected, and of a
-    borrower's repeated records the last one counts.
+    a numeric column is null. Lines with the wrong number of fields or without an id are rejected,
+    and of a borrower's repeated records the last one counts.
     """
-    place = ["file_id", "record_no"]
-    files = materialize(files.withColumn("body", replace_text("body", "\r\n", "\n")))
-    names = distinct_levels(files.select(F.explode(Dialect().header("body")).alias("name")), "name")
+    place = ["file_id", "line_no"]
+    names = distinct_levels(header_lines(lines).select(F.explode("header").alias("name")), "name")
     columns = {name: name or SAVED_INDEX for name in (KEY, *names)}
-    records, misshapen = records_by_header(files, columns)
+    records, misshapen = lines_by_header(lines, columns)
     texts = materialize(mask_markers(records, NULL_MARKERS))
 
-    types = infer_types(texts.drop(*place, "record_text"), ["bigint", "double"], _STRAY_WORDS)
+    types = infer_types(texts.drop(*place, "line_text"), ["bigint", "double"], _STRAY_WORDS)
     types |= {KEY: "bigint", SAVED_INDEX: "bigint", LABEL: "int"}
     has_key = F.col(KEY).try_cast("bigint").isNotNull()
     typed = conform_columns(texts.where(has_key), dict(texts.select(*place).dtypes) | types)
@@ -70,4 +68,4 @@ def credit_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     files = load_feed(spark, data_dir, "credit", "raw_bytes")
     texts = files.select("file_id", decode("raw_bytes", EXPORT_ENCODING).alias("body"))
     output = OutputFolder.fresh(spark, "credit_exports")
-    return output.write_parsed("credit_records", read_exports(texts))
+    return output.write_parsed("credit_records", read_exports(materialize(split_lines(texts))))

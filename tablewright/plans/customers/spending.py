@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import finite
-from tablewright.operators.cleaning import mask_nan, mask_non_finite
+from tablewright.operators.cleaning import mask_nan
 from tablewright.operators.grouping import summarize, with_known_keys
-from tablewright.operators.joins import combine_filled, side_by_side, union_rows
+from tablewright.operators.joins import combine_filled, union_rows
 from tablewright.operators.skew import look_up, tiled_join
 from tablewright.sources.tables import load_table
 
@@ -38,25 +38,31 @@ def customer_outer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shop spending, dining spending and credit limit of everyone who is known to any of them.
 
     ``total_strict`` needs both kinds of spending, while ``total_filled`` takes a missing one as 0.
+    Stacking the tables and grouping them once does the work of two sums and two outer joins.
     """
 
-    def spending(table: str, amount: str, name: str) -> DataFrame:
+    def amounts(table: str, amount: str, name: str) -> DataFrame:
         rows = load_table(spark, data_dir, table)
-        return summarize(rows, CUSTOMER, {name: (finite(amount), "sum")})
-
-    records = mask_non_finite(_credit_attributes(spark, data_dir, "credit_limit"))
-    shop = spending("purchases", "amt", "shop_amt")
-    dining = spending("bills", "total_bill", "dining_amt")
+        return rows.select("customer_id", F.zeroifnull(finite(amount)).alias(name))
+
+    tables = [
+        amounts("purchases", "amt", "shop_amt"),
+        amounts("bills", "total_bill", "dining_amt"),
+        _credit_attributes(spark, data_dir, "credit_limit"),
+    ]
+    measures = {
+        "shop_amt": ("shop_amt", F.sum),
+        "dining_amt": ("dining_amt", F.sum),
+        "credit_limit": (finite("credit_limit"), "max"),
+        "n_records": ("has_record", "count"),
+    }
     both = F.col("shop_amt") + F.col("dining_amt")
-    return side_by_side([shop, dining, records], CUSTOMER).select(
-        "customer_id",
-        "shop_amt",
-        "dining_amt",
-        "credit_limit",
-        both.alias("total_strict"),
-        combine_filled("shop_amt", "dining_amt", 0).alias("total_filled"),
-        (both.isNotNull() & F.isnotnull("has_record")).alias("in_all"),
-    )
+    totals = {
+        "total_strict": both,
+        "total_filled": combine_filled("shop_amt", "dining_amt", 0),
+        "in_all": both.isNotNull() & (F.col("n_records") > 0),
+    }
+    return summarize(union_rows(tables), CUSTOMER, measures).withColumns(totals).drop("n_records")
 
 
 def spend_union(spark: SparkSession, data_dir: str) -> DataFrame:

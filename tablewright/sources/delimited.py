@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName, literal_array, once, quoted, sql_text
 from tablewright.functions.strings import escape, replace_text
 from tablewright.operators.selection import TEXT, columns_of_kind, with_sql_columns
+from tablewright.operators.skew import look_up
 from tablewright.sources.parsed import Parsed
+from tablewright.workspace import materialize
+
+Columns = Sequence[str] | Mapping[str, str]
 
 # Field values that commonly stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
@@ -81,29 +85,45 @@ def mask_markers(
     return with_sql_columns(df, masked)
 
 
-def records_by_header(
-    files: DataFrame, columns: Sequence[str] | Mapping[str, str], dialect: Dialect = Dialect()
-) -> Parsed:
-    """Take text columns by name, or by name and rename them, from files that have a header.
+def records_by_header(files: DataFrame, columns: Columns, dialect: Dialect = Dialect()) -> Parsed:
+    """Take text columns by name, or by name and rename them, from whole files that have a header.
 
     ``record_no`` counts a file's later records from 0, and ``record_text`` holds them as they were.
     A column that a file lacks is null. Records with another number of fields than the header keep
     their number, but are rejected.
     """
-    names = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-    places = F.transform(
-        literal_array(names, "string"), lambda name: F.array_position("header", name) - 1
-    )
     split = files.withColumn("header", once(dialect.header("body"))).select(
-        "file_id",
-        F.size("header").alias("width"),
-        places.cast("array<int>").alias("places"),
-        dialect.records("body").alias("records"),
+        "file_id", _layout(columns), dialect.records("body").alias("records")
     )
     later = F.posexplode(F.slice("records", 2, F.size("records"))).alias("record_no", "record_text")
-    records = split.select("file_id", "width", "places", later).withColumn(
-        "fields", once(dialect.fields("record_text"))
-    )
-    fits, raw = F.size("fields") == F.col("width"), ["file_id", "record_no", "record_text"]
-    values = [f"get(fields, places[{n}]) {quoted(name)}" for n, name in enumerate(names.values())]
-    return Parsed(records.where(fits).selectExpr(*raw, *values), records.where(~fits).select(*raw))
+    return _named_fields(split.select("file_id", "layout", later), "record_text", columns, dialect)
+
+
+def lines_by_header(lines: DataFrame, columns: Columns, dialect: Dialect = Dialect()) -> Parsed:
+    """``records_by_header`` for files of any size, whose records each take exactly one line."""
+    layouts = header_lines(lines, dialect).select("file_id", _layout(columns))
+    records = lines.where((F.col("line_no") > 0) & (F.col("line_text") != ""))
+    laid_out = look_up(records, materialize(layouts), ["file_id"])
+    return _named_fields(laid_out, "line_text", columns, dialect)
+
+
+def header_lines(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """Each ``file_id`` with the fields of its first line as the array ``header``."""
+    first = lines.where((F.col("line_no") == 0) & (F.col("line_text") != ""))
+    return first.select("file_id", once(dialect.fields("line_text")).alias("header"))
+
+
+def _layout(columns: Columns) -> Column:
+    """The number of fields in ``header``, and the place of each wanted column there, or -1."""
+    names = literal_array(columns, "string")
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    return F.struct(F.size("header").alias("width"), places.alias("places")).alias("layout")
+
+
+def _named_fields(records: DataFrame, text: str, columns: Columns, dialect: Dialect) -> Parsed:
+    names = columns.values() if isinstance(columns, Mapping) else columns
+    values = [f"get(fields, layout.places[{n}]) AS {quoted(name)}" for n, name in enumerate(names)]
+    raw = records.drop("layout").columns
+    split = records.withColumn("fields", once(dialect.fields(text)))
+    fits = F.size("fields") == F.col("layout.width")
+    return Parsed(split.where(fits).selectExpr(*raw, *values), split.where(~fits).select(*raw))

@@ -14,18 +14,20 @@ from tablewright.operators.skew import join_back
 from tablewright.workspace import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of UTF-8 files of any size, numbered from 0 in each file.
+def read_lines(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+    """The lines of files of any size, numbered from 0 in each file.
 
     A large file is read in splits by many tasks. Each counts its own lines, and the line counts of
-    the splits before it are added.
+    the splits before it are added. The encoding must end lines with ASCII bytes, as GBK does.
     """
+    raw = F.col("value")
+    text = raw if encoding == "utf-8" else decode(raw.cast("binary"), encoding)
     lines = materialize(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("line_text"),
+            text.alias("line_text"),
         )
     )
     in_file = Window.partitionBy("file_id").orderBy("split")

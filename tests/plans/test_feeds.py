@@ -236,5 +236,5 @@ def test_credit_exports_match_the_credit_table(spark, data_dir):
 
 
 def test_no_credit_exports_give_no_borrowers(spark):
-    borrowers, _ = read_exports(table(spark, "file_id long, body string", [(1, None)]))
+    borrowers, _ = read_exports(table(spark, "file_id long, line_no int, line_text string", []))
     assert borrowers.columns == ["custid", "saved_index", "status"] and borrowers.isEmpty()

@@ -29,9 +29,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     assert_rows(found, [(name, *line) for name, each in files.items() for line in enumerate(each)])
 
 
-def test_whole_files_in_another_encoding(spark, tmp_path):
+def test_files_and_lines_in_another_encoding(spark, tmp_path):
     (tmp_path / "export").write_bytes("银行\n".encode("gbk") + b"\xff")
     assert_rows(read_files(spark, str(tmp_path), "gbk").select("body"), [("银行\n�",)])
+    assert_rows(read_lines(spark, str(tmp_path), "gbk").drop("file_id"), [(0, "银行"), (1, "�")])
 
 
 def test_types_are_inferred_past_all_null_markers(spark, tmp_path):
