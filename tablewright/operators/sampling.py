@@ -6,8 +6,10 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,14 +88,15 @@ def _among_smallest(df: DataFrame, draw: Column, size: int) -> Column:
         return F.lit(False)
     candidates = df.select(draw.alias("draw"))
     for shift in (*range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS), 0):
-        leading_bits = F.shiftright("draw", shift)
-        for prefix, count in sorted(candidates.groupBy(leading_bits).count().collect()):
-            if size <= count:
-                break
-            size -= count
-        else:
+        range_no = F.shiftright("draw", shift)
+        counts = sorted(candidates.groupBy(range_no).count().collect())
+        reached = list(accumulate(count for _, count in counts))
+        place = bisect_left(reached, size)
+        if place == len(counts):
             return F.lit(True)
-        if size == count:
-            return F.shiftright(draw, shift) <= prefix
-        candidates = candidates.where(leading_bits == prefix)
+        last_range, count = counts[place]
+        if reached[place] == size:
+            return F.shiftright(draw, shift) <= last_range
+        size -= reached[place] - count
+        candidates = candidates.where(range_no == last_range)
     raise ValueError("rows share a key, so no exact number of them can be drawn")

@@ -16,7 +16,7 @@ from tablewright.functions.columns import once
 from tablewright.functions.dates import date_from_number
 from tablewright.functions.strings import WHOLE_NUMBER, cast_if_matches, matches_fully, words
 from tablewright.operators.selection import keys_first
-from tablewright.operators.summaries import describe, value_counts
+from tablewright.operators.summaries import describe
 from tablewright.plans.purchases import analysis
 from tablewright.session import run_together
 from tablewright.sources import filesystem
@@ -106,25 +106,11 @@ def run_log_ingest(lines: DataFrame, output: OutputFolder) -> DataFrame:
 def run_purchase_analysis(lines: DataFrame, as_of: date, output: OutputFolder) -> DataFrame:
     """Write every table of the analysis, and return the one with a row per customer.
 
-    The reports ``field_types``, ``statistics`` and ``rows_per_customer_day`` describe the input.
-    The others are ``customer_days``, ``daily_trend``, ``largest_days``, ``monthly_shares``,
-    ``monthly_leaders``, ``first_and_last_counts``, ``lifetime_counts`` and ``customer_totals``.
+    All of them but the reports on the input are built from ``customer_days``, side by side.
     """
     purchases = output.write_parsed("purchases", parse_lines(lines))
     days = output.write("customer_days", analysis.customer_days(purchases))
     repeaters = analysis.repeat_customers(days)
-
-    def write_reports() -> None:
-        output.report("field_types", profile_fields(lines))
-        day_sizes = value_counts(days.select(F.col("n_rows").alias("purchases")), "purchases")
-        output.report("rows_per_customer_day", day_sizes.toDF("n_rows", "n_customer_days"))
-
-    def write_customers() -> DataFrame:
-        leaders = output.write("monthly_leaders", analysis.monthly_leaders(days))
-        led = leaders.select("customer_id", "months_led").distinct()
-        totals = analysis.customer_totals(days, as_of).join(led, "customer_id", "left")
-        return output.write("customer_totals", totals.fillna({"months_led": 0}))
-
     tables = {
         "daily_trend": analysis.daily_trend(days),
         "largest_days": analysis.largest_days(days),
@@ -133,10 +119,9 @@ def run_purchase_analysis(lines: DataFrame, as_of: date, output: OutputFolder) -
         "lifetime_counts": analysis.lifetime_counts(repeaters),
     }
     steps = {
-        "reports": write_reports,
-        "statistics": lambda: output.report("statistics", describe(purchases, ["qty", "amt"])),
+        "reports": partial(_report_on_input, lines, purchases, days, output),
         "tables": partial(output.write_all, tables),
-        "customers": write_customers,
+        "customers": partial(_write_leaders_and_customers, days, as_of, output),
     }
     return run_together(lines.sparkSession, steps)["customers"]
 
@@ -162,3 +147,19 @@ def customer_purchase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals, lifetime, recency and months as the biggest buyer, from the log."""
     output = OutputFolder.fresh(spark, "purchase_analysis")
     return run_purchase_analysis(load_lines(spark, data_dir), analysis.AS_OF, output)
+
+
+def _report_on_input(
+    lines: DataFrame, purchases: DataFrame, days: DataFrame, output: OutputFolder
+) -> None:
+    output.report("field_types", profile_fields(lines))
+    output.report("statistics", describe(purchases, ["qty", "amt"]))
+    day_sizes = days.groupBy("n_rows").agg(F.count("*").alias("n_customer_days"))
+    output.report("rows_per_customer_day", day_sizes)
+
+
+def _write_leaders_and_customers(days: DataFrame, as_of: date, output: OutputFolder) -> DataFrame:
+    leaders = output.write("monthly_leaders", analysis.monthly_leaders(days))
+    led = leaders.select("customer_id", "months_led").distinct()
+    totals = analysis.customer_totals(days, as_of).join(led, "customer_id", "left")
+    return output.write("customer_totals", totals.fillna({"months_led": 0}))

@@ -39,9 +39,11 @@ class RunningJob:
 
     def finish(self) -> DataFrame:
         """Wait until the job ends and return its table. If a query fails, all are stopped."""
+        running = list(self.queries)
         try:
-            while not all([query.awaitTermination(timeout=1) for query in self.queries]):
-                pass
+            # Waiting for each in turn would miss the failure of one while another runs on.
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.table.read()

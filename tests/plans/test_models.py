@@ -151,7 +151,7 @@ def test_tree_embedding_puts_similar_borrowers_in_the_same_leaves(spark, any_dat
     assert set(rows.n_dimensions) == {320}
     assert (leaves // 32 == np.arange(10)).all()
     points = ((inputs - inputs.mean()) / (inputs.max() - inputs.min()).replace(0, 1)).fillna(0)
-    a, b = np.triu_indices(200, 1)
+    a, b = np.triu_indices(min(len(rows), 200), 1)
     distance = np.abs(points.to_numpy()[a] - points.to_numpy()[b]).sum(axis=1)
     assert np.corrcoef(distance, (leaves[a] == leaves[b]).sum(axis=1))[0, 1] < -0.2
 
