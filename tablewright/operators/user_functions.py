@@ -97,27 +97,34 @@ def transform_groups(
     df: DataFrame,
     by: Sequence[str],
     summaries: DataFrame,
-    function: Callable[..., pd.DataFrame],
+    function: Callable[..., Record | pd.DataFrame],
     schema: str,
     *args: Any,
     **kwargs: Any,
 ) -> DataFrame:
-    """The rows of ``function(piece, summary, ...)`` for all pieces of all groups.
+    """Add the columns ``schema`` by calling ``function(piece, summary, ...)`` on all pieces.
 
     ``summaries`` has one row per group, as from ``summarize_groups``; the function gets that row
-    as a dictionary, and returns a pandas table with the columns ``schema``.
+    as a dictionary. For each new column it returns one value, or one for each row of the piece.
     """
-    facts, arrow_schema = summaries.columns, to_arrow_schema(StructType.fromDDL(schema))
+    facts, added = summaries.columns, StructType.fromDDL(schema)
+    kept, new_fields = df.columns, to_arrow_schema(added)
 
     def transform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = [
-                function(piece, summary, *args, **kwargs)
+                (function(piece, summary, *args, **kwargs), len(piece))
                 for summary, piece in _pieces(batch, by, facts)
             ]
-            yield pa.RecordBatch.from_pandas(pd.concat(results), arrow_schema, preserve_index=False)
-
-    return _in_runs(look_up(df, materialize(summaries), by), by).mapInArrow(transform, schema)
+            extended = batch.select(kept)
+            for field in new_fields:
+                parts = [np.broadcast_to(result[field.name], size) for result, size in results]
+                column = pa.array(np.concatenate(parts), field.type, from_pandas=True)
+                extended = extended.append_column(field, column)
+            yield extended
+
+    runs = _in_runs(look_up(df, materialize(summaries), by), by)
+    return runs.mapInArrow(transform, StructType([*df.schema, *added]))
 
 
 def apply_to_small_groups(

@@ -94,14 +94,8 @@ def venue_user_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         _merge_summaries,
         "n long, tip_mean double, tip_squares double, smallest_bill double, largest_bill double",
     )
-    scored = transform_groups(
-        bills,
-        VENUE,
-        summarize_groups(bills, VENUE, summary),
-        _score_bills,
-        f"{bills.schema.toDDL()}, venue_range double, tip_norm double",
-        lost_degrees=1,
-    )
+    venues, scores = summarize_groups(bills, VENUE, summary), "venue_range double, tip_norm double"
+    scored = transform_groups(bills, VENUE, venues, _score_bills, scores, lost_degrees=1)
     return scored.select(
         "bill_id",
         "venue_id",
@@ -140,10 +134,10 @@ def _merge_summaries(a: Record, b: Record) -> Record:
     }
 
 
-def _score_bills(bills: pd.DataFrame, venue: Record, lost_degrees: int) -> pd.DataFrame:
+def _score_bills(bills: pd.DataFrame, venue: Record, lost_degrees: int) -> Record:
     squares = venue["tip_squares"]
     deviation = math.sqrt(squares / (venue["n"] - lost_degrees)) if squares > 0 else math.nan
-    return bills.assign(
-        venue_range=venue["largest_bill"] - venue["smallest_bill"],
-        tip_norm=(bills["tip"].to_numpy() - venue["tip_mean"]) / deviation,
-    )
+    return {
+        "venue_range": venue["largest_bill"] - venue["smallest_bill"],
+        "tip_norm": (bills["tip"].to_numpy() - venue["tip_mean"]) / deviation,
+    }

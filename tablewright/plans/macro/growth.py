@@ -24,7 +24,7 @@ def log_changes(quarters: DataFrame) -> DataFrame:
         return {name: series.difference(name) for name in VARIABLES}
 
     logs = quarters.select(*AREA_QUARTER, *(F.log(name).alias(name) for name in VARIABLES))
-    return with_known_keys(over_series(logs, AREA, ["yr", "qtr"], changes, short=True), VARIABLES)
+    return with_known_keys(over_series(logs, AREA, ["yr", "qtr"], changes), VARIABLES)
 
 
 def macro_regression_band(spark: SparkSession, data_dir: str) -> DataFrame:

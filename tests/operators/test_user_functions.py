@@ -34,8 +34,7 @@ def test_groups_are_summarised_and_transformed_in_pieces(spark, any_layout):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
         totals = user_functions.summarize_groups(df, ["key"], summary, column="v")
         assert_rows(totals.where("largest_piece <= 9").select("key", "total"), TOTALS.items())
-        schema = f"{SCHEMA}, share double"
-        shares = user_functions.transform_groups(df, ["key"], totals, share, schema, 100)
+        shares = user_functions.transform_groups(df, ["key"], totals, share, "share double", 100)
         assert_rows(shares, [(key, v, 100 * v / TOTALS[key]) for key, v in ROWS])
 
 
