@@ -1,7 +1,6 @@
-"""The shared folder, the table store and the embedded database."""
+"""The table store and the embedded database."""
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,23 +12,11 @@ from tablewright.operators.timeseries import TimeSlice
 from tablewright.plans.stocks.quotes import select_quotes, store_quotes
 from tablewright.sources.database import Database
 from tablewright.sources.store import TableStore
-from tablewright.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 from tests.support import NAN, assert_rows, table
 
 
-def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
-    folder = Path(spark.conf.get(CHECKPOINT_SETTING))
-    before = set(folder.glob("*/rdd-*"))
-    kept = materialize(spark.range(3))
-    assert set(folder.glob("*/rdd-*")) - before
-    assert kept.count() == 3
-
-
-def test_a_cluster_gets_no_local_folder_and_no_embedded_database():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(sparkContext=context, conf={})
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster)
+def test_a_cluster_gets_no_embedded_database():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(RuntimeError, match="JDBC URL"):
         Database.embedded(cluster, "database")
 
