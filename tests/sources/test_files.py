@@ -85,6 +85,12 @@ def test_a_nested_table_is_a_table_of_its_own(spark):
     assert_rows(cells, [(0, 0, 0, "a b"), (0, 0, 1, "c"), (1, 0, 0, "inner")])
 
 
+def test_absurdly_long_character_numbers_do_not_fail_the_job(spark):
+    page = f"<table><td>&#{'0' * 5_000}65;&#{'9' * 5_000};&#128512;"
+    cells = table_cells(table(spark, FILES, [(1, page)]), [], "body")
+    assert_rows(cells.select("cell_text"), [("A\ufffd\U0001f600",)])
+
+
 def test_xml_records_by_tag_without_the_skipped_fields(spark):
     files = table(spark, FILES, [(1, "<r><row><a> 1 </a><b>2</b><c/></row><x/></r>"), (2, "<r>")])
     records, rejected = xml_records(files, "row", skip=["b"])
