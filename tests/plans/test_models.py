@@ -1,6 +1,7 @@
 """The models do well on rows that they have not seen, and cope with tables full of gaps."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from tablewright.plans.bills.tip_model import tip_boosted_regression
 from tablewright.plans.credit import features, models, risk, scores
 from tablewright.plans.credit.records import load_records
 from tablewright.plans.passengers.encoding import passenger_class_boosting
+from tablewright.session import run_together
 from tests.support import assert_rows, rows_of
 
 # Each classifier with the score above which it predicts a default, and its least area under the
@@ -55,6 +57,30 @@ def test_classifier_ranks_held_out_borrowers(spark, data_dir, job, threshold, le
         assert not rows.score.isin([0, 1]).all()
 
 
+def test_every_model_scores_every_row_of_the_awkward_tables(spark, awkward_dir):
+    classifiers = [job for job, *_ in CLASSIFIERS]
+    others = [
+        models.credit_svm_grid_search,
+        risk.credit_risk_modelling,
+        tip_boosted_regression,
+        passenger_class_boosting,
+    ]
+    runs = {job: partial(job, spark, awkward_dir) for job in classifiers + others}
+    results = {job: df.toPandas() for job, df in run_together(spark, runs).items()}
+    grid, summary, tips, cabins = (results[job] for job in others)
+
+    known = credit_frame(awkward_dir).query("status in (0, 1)")
+    for job in classifiers:
+        assert sorted(results[job].custid) == list(known.index)
+        assert np.isfinite(results[job].score).all()
+    assert grid.is_best.sum() == 1
+    assert "bureau_score" in summary.features[0]
+    bills = pd.read_parquet(f"{awkward_dir}/bills.parquet")
+    assert sorted(tips.bill_id) == sorted(bills.bill_id[np.isfinite(bills.tip + bills.total_bill)])
+    assert np.isfinite(tips.predicted_tip).all()
+    assert set(cabins.predicted) <= set(cabins.cabin_class) == {1, 2, 3}
+
+
 def test_held_out_rows_and_layout_do_not_shape_a_model(spark, awkward_dir):
     def training_scores(records):
         train = models.prepare_examples(records).where("NOT is_test")
