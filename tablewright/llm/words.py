@@ -60,7 +60,7 @@ class Words:
         inside = (data != 32) & (data - np.uint8(9) > 4)
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2], edges[1::2]
-        return cls(_hash_spans(data, starts, ends - starts), np.diff(starts.searchsorted(borders)))
+        return cls(hash_spans(data, starts, ends - starts), np.diff(starts.searchsorted(borders)))
 
     @property
     def offsets(self) -> np.ndarray:
@@ -72,7 +72,8 @@ class Words:
         return ranges(self.offsets[:-1], counts), counts
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes. At least seven more bytes must follow the last one."""
     octets = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
 
     def octet_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
