@@ -7,17 +7,23 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``ben
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import once
 from tablewright.llm.bpe import Tokenizer
+from tablewright.llm.decontamination import find_quotations
 from tablewright.llm.html_text import main_text
+from tablewright.llm.pii import Tagger
+from tablewright.llm.pii_patterns import PATTERN_KINDS
 from tablewright.llm.quality import learn_quality_rules, quality_verdict
 from tablewright.llm.sharding import assign_shards, even_tree, shard_of
+from tablewright.llm.web_archives import fetch_records, locate_records, write_packages
 from tablewright.sources.tables import load_table
+from tablewright.workspace import new_folder
 
 SHARDS = 16
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -36,6 +42,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all pages into web archives, and describe each record as it is read back."""
+    pages = load_table(spark, data_dir, "pages")
+    packages = write_packages(pages, new_folder(spark, "web-archives"), datetime.now(UTC))
+    digest = F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest")
+    records = fetch_records(locate_records(packages))
+    return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def benchmark_quotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that quote the benchmark, with each item and where it stands."""
+    docs = load_table(spark, data_dir, "documents")
+    return find_quotations(docs, load_table(spark, data_dir, "benchmark"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page as plain text."""
     pages = load_table(spark, data_dir, "pages")
@@ -56,6 +77,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", shard_of("doc_id", even_tree(SHARDS + 1)))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of fixed form."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", entries)
+
+    docs = load_table(spark, data_dir, "documents")
+    return docs.select("doc_id", Tagger.for_corpus(docs).spans("text").alias("spans")).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(spans_of(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
     tokenizer = load_tokenizer()
