@@ -12,6 +12,7 @@ from tablewright.functions.draws import uniform
 from tablewright.workspace import new_folder
 
 BROADCAST_IDS = 500_000
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -23,10 +24,19 @@ def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, so that it outlives any executor."""
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table to the shared folder and read it back, so that it outlives any executor.
+
+    Spark is told to release the shuffles behind it at once, and not at some later garbage
+    collection. A job then needs disk for its largest step and not for the sum of its steps.
+    """
+    spark = df.sparkSession
+    path, before = new_folder(spark, purpose), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def select_ids(
