@@ -17,6 +17,7 @@ from tablewright.functions.columns import once
 from tablewright.llm.bpe import Tokenizer
 from tablewright.llm.decontamination import find_quotations
 from tablewright.llm.html_text import main_text
+from tablewright.llm.jaccard_join import JaccardJoin
 from tablewright.llm.pii import Tagger
 from tablewright.llm.pii_patterns import PATTERN_KINDS
 from tablewright.llm.quality import learn_quality_rules, quality_verdict
@@ -77,6 +78,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", shard_of("doc_id", even_tree(SHARDS + 1)))
 
 
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the first document that links connect it to."""
+    return JaccardJoin().classes(load_table(spark, data_dir, "documents"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those of fixed form."""
 
