@@ -18,9 +18,11 @@ from tablewright.llm.bpe import Tokenizer
 from tablewright.llm.decontamination import find_quotations
 from tablewright.llm.html_text import main_text
 from tablewright.llm.jaccard_join import JaccardJoin
+from tablewright.llm.language_model import InterpolatedModel
 from tablewright.llm.pii import Tagger
 from tablewright.llm.pii_patterns import PATTERN_KINDS
 from tablewright.llm.quality import learn_quality_rules, quality_verdict
+from tablewright.llm.repeated_passages import RepeatedPassages
 from tablewright.llm.sharding import assign_shards, even_tree, shard_of
 from tablewright.llm.web_archives import fetch_records, locate_records, write_packages
 from tablewright.sources.tables import load_table
@@ -78,6 +80,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", shard_of("doc_id", even_tree(SHARDS + 1)))
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of at least 50 words that a document shares with others."""
+    return RepeatedPassages().spans(load_table(spark, data_dir, "documents"))
+
+
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of shingles, and the first document that links connect it to."""
     return JaccardJoin().classes(load_table(spark, data_dir, "documents"))
@@ -102,6 +109,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return InterpolatedModel().score(load_table(spark, data_dir, "documents"), held_out)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
     tokenizer = load_tokenizer()
