@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from random import Random
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ _CUED_NUMBERS = ["999-9999", "99999999", "999999999", "0999 9999999", "AA9999999
 _CUED_NUMBERS += ["9999 9999 9999 9999", "AA99 9999 9999 9999 9999 99", *_PLAIN_NUMBERS]
 _HARMLESS_NUMBERS = ["9", "99", "999", "2099", "99999", "9.9", "99.99", "9.99.9", "2099-09-19"]
 _HARMLESS_NUMBERS += ["9999999", "99999999", "99 999", "A9", "AA-999", "AAA", "AA AA-AA 9.9"]
+_HARMLESS_NUMBERS += ["999.9999", "9.999.999", "999-9999", "1999-2099"]
 _JOINS = [": ", " = ", "=", ' = "', ': "', " ", " is "]
 
 
@@ -49,12 +51,14 @@ def planted_examples(backgrounds: Sequence[str], count: int, seed: int = 0) -> l
 
 
 def _planted(words: Sequence[str], random: Random) -> Example:
-    mentions = [_Mention("", word, None) for word in words]
+    phrases = [[_Mention("", word, None)] for word in words]
     for source in random.choices([_person, _number, _secret, _decoy], [3, 2, 2, 14], k=10):
         for mention in source(random):
-            mentions.insert(random.randint(0, len(mentions)), mention)
+            # Nothing could tell where a name ends if a capital followed it at once.
+            ending = [_Mention("", "and", None)] if mention.value[-1].isalpha() else []
+            phrases.insert(random.randint(0, len(phrases)), [mention, *ending])
     text, spans = "", []
-    for before, value, kind in mentions:
+    for before, value, kind in chain.from_iterable(phrases):
         text += before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
@@ -111,7 +115,7 @@ def _decoy(random: Random) -> Iterator[_Mention]:
             ("", _coined(random).title()),
             ("", random.choice([proper, proper.upper()])),
             (random.choice(["the ", "in ", "of ", "la ", "der "]), proper),
-            ("", _filled(random.choice(_HARMLESS_NUMBERS), random)),
+            *[("", _filled(random.choice(_HARMLESS_NUMBERS), random))] * 2,
             (neutral, _filled(random.choice(_HARMLESS_NUMBERS + _CUED_NUMBERS[:3]), random)),
             (neutral, random.randbytes(random.choice([4, 16, 20, 32])).hex()),
         ]

@@ -53,6 +53,7 @@ _TEMPLATE_SIZES = {
     "class": _CLASSES,
     "pattern": len(PATTERN_KINDS) + 1,
     "cue and gap": _CLASSES * len(_GAPS),
+    "cue of the adjoining node": _CLASSES,
     "previous mixture and gap": 32 * len(_GAPS),
     "next mixture and gap": 32 * len(_GAPS),
 }
@@ -100,19 +101,20 @@ class Featurizer:
         length = np.searchsorted(_LENGTH_STEPS, end[node] - start[node], "right")
         cue = beside(classes, -1)
         cue = np.where(cue == _VERB, beside(classes, -2), cue)
+        adjoins = (np.diff(node, prepend=-2) == 1) & (gap[node] == _ONE_SPACE)
         values = {
             "shape": mixture[node] + 32 * (capitalised + 2 * length),
             "mixture": mixture[node],
             "class": classes[node],
             "pattern": _enclosing(*place, patterns, PATTERN_KINDS),
             "cue and gap": cue + _CLASSES * gap[node],
+            "cue of the adjoining node": np.roll(cue, 1) * adjoins,
             "previous mixture and gap": beside(mixture, -1) + 32 * gap[node],
             "next mixture and gap": beside(mixture, 1) + 32 * beside(gap, 1, _LINE_START),
         }
         bases = np.cumsum([0, *_TEMPLATE_SIZES.values()])
         features = np.array([values[name] + base for name, base in zip(_TEMPLATE_SIZES, bases)])
 
-        adjoins = (np.diff(node, prepend=-2) == 1) & (gap[node] == _ONE_SPACE)
         later = np.flatnonzero(adjoins)
         # Stop words and cues recur everywhere, and very short tokens by chance.
         is_telling = np.isin(classes[node], (0, _GIVEN_NAME)) & (length > 0)
