@@ -101,7 +101,7 @@ class JaccardJoin:
                 sent = self._is_screened(block.shingles) & is_first_copy[block.rows]
                 yield _column_packets(block.shingles[sent], owners[block.rows[sent]], shards)
 
-        columns = texts.mapInArrow(transpose, "shard long, keys array<long>, owners array<long>")
+        columns = texts.mapInArrow(transpose, "shard long, keys binary, owners binary")
         counts = packets.per_shard(columns, _count_shared, "fingerprint long, shared long")
         shared = counts.groupBy("fingerprint").agg(F.sum("shared").alias("shared"))
         private = F.col("screened") - F.coalesce("shared", F.lit(0))
@@ -115,7 +115,8 @@ class JaccardJoin:
     def _link(self, texts: DataFrame) -> DataFrame:
         """``id`` and ``class`` of the rows that are connected to one with a smaller id."""
         tasks = shuffle_partitions(texts.sparkSession)
-        rows = stored(texts.mapInArrow(self._list_shingles, "id long, shingles array<long>"), "rows")
+        listed = texts.mapInArrow(self._list_shingles, "id long, shingles array<long>")
+        rows = stored(listed, "rows")
         # Two sets have the same least hash with a probability equal to their similarity.
         order = [F.array_min("shingles"), "id"]
         schema = "ids array<long>, classes array<long>, sets array<array<long>>, entries long"
@@ -209,7 +210,7 @@ class JaccardJoin:
         for row in groups(batches, "block"):
             block, classes = Incidence.of_lists(row["sets"].flatten()), flat(row["classes"])[0]
             _, column = np.unique(block.shingles, return_inverse=True)
-            heights = flat(row["heights"])[0]
+            heights = packets.unpack_totals(row["heights"])
             rarity = heights.argsort(kind="stable").argsort()
             order = (block.rows * len(heights) + rarity[column]).argsort()
             size = block.sizes[block.rows]
@@ -233,7 +234,8 @@ class JaccardJoin:
 
     def _multiply_across(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for tile in groups(batches, "tile"):
-            home, guests = (Incidence.of_lists(part["sets"].flatten()) for part in (tile[:1], tile[1:]))
+            home = Incidence.of_lists(tile["sets"][:1].flatten())
+            guests = Incidence.of_lists(tile["sets"][1:].flatten())
             classes = flat(tile["classes"])[0]
             host, guest = home.links(guests, self.percent)
             linked = smallest_linked(classes, host, guest + len(home.sizes))
@@ -254,12 +256,12 @@ def _column_packets(shingles: np.ndarray, owners: np.ndarray, shards: int) -> pa
     owners = np.append(owners, np.zeros(len(keys) - len(owners), np.int64))
     shard = packets.shard_of(keys * np.uint64(2**32 + 1), shards)
     order = shard.argsort(kind="stable")
-    return packets.pack(shard[order], keys=keys[order].view(np.int64), owners=owners[order])
+    return packets.pack(shard[order], keys=keys[order], owners=owners[order])
 
 
 def _count_shared(columns: pa.RecordBatch) -> pa.RecordBatch:
     """For each owner, at least as many entries as it has in columns with another owner."""
-    keys, owners = flat(columns["keys"])[0], flat(columns["owners"])[0]
+    keys, owners = (packets.unpack(columns[name], np.int64) for name in ("keys", "owners"))
     order = keys.argsort()
     owners, starts = owners[order], np.flatnonzero(run_heads(keys[order]))
     is_shared = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)

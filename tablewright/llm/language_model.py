@@ -141,7 +141,7 @@ class InterpolatedModel:
 
     def _with_counts(self, row: pa.RecordBatch) -> tuple[TokenBlock, list[np.ndarray]]:
         block, orders = _unpacked(row), range(1, self.order + 1)
-        return block, [block.look_up(n, flat(row[f"totals_{n}"])[0]) for n in orders]
+        return block, [block.look_up(n, packets.unpack_totals(row[f"totals_{n}"])) for n in orders]
 
 
 def _unpacked(row: pa.RecordBatch) -> TokenBlock:
@@ -153,7 +153,8 @@ def _count_grams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         for row in groups(batches, "block"):
             grams, counts = np.unique(_unpacked(row).grams(order), return_counts=True)
             is_training = row["role"][0].as_py() != _SCORED
-            yield packets.count_packets(row["block"][0].as_py(), grams, counts * is_training, shards)
+            number = row["block"][0].as_py()
+            yield packets.count_packets(number, grams, counts * is_training, shards)
 
     requests = blocks.drop("ids").mapInArrow(list_grams, packets.COUNT_PACKETS)
     return stored(packets.total_counts(requests), "gram-counts")

@@ -1,6 +1,7 @@
 """Shuffling billions of hashes as packets: one row for all that a sender has for one shard.
 
-A row for each hash would cost more in row headers and serialisation than the hashes themselves.
+A row for each hash would cost more in row headers and serialisation than the hashes themselves. So
+a packet holds its numbers as raw bytes, which Spark only has to copy.
 """
 
 from __future__ import annotations
@@ -9,16 +10,19 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import as_lists, flat, groups, run_heads
+from tablewright.llm.batches import groups, offsets_of, run_heads
 from tablewright.session import shuffle_partitions
 
 # What a task holds in memory of one shard.
 SHARD_ENTRIES = 2**19
-COUNT_PACKETS = "shard long, keys array<long>, counts array<int>, block long"
-_TOTAL_PACKETS = "block long, shard long, totals array<long>, distinct_keys long"
+# Most counts fit in a byte of ``small``. The largest byte says that a count is in ``large``.
+_COUNTS, _LARGE = "struct<small: binary, large: binary>", 255
+COUNT_PACKETS = f"shard long, keys binary, counts {_COUNTS}, block long"
+_TOTAL_PACKETS = f"block long, shard long, totals {_COUNTS}, distinct_keys long"
 
 
 def shard_count(entries: float) -> int:
@@ -31,10 +35,18 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def pack(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row of lists for each shard, from entries that are sorted by shard."""
+    """One row for each shard, from entries that are sorted by shard."""
     heads = np.flatnonzero(run_heads(shard))
-    lists = {name: as_lists(values, [*heads, len(shard)]) for name, values in columns.items()}
-    return pa.record_batch({"shard": shard[heads], **lists})
+    offsets = np.append(heads, len(shard))
+    blobs = {name: _as_blobs(values, offsets) for name, values in columns.items()}
+    return pa.record_batch({"shard": shard[heads], **blobs})
+
+
+def unpack(blobs: pa.BinaryArray, dtype: type) -> np.ndarray:
+    """The numbers of all packets in a column, one after the other."""
+    _, offsets, data = blobs.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[blobs.offset, blobs.offset + len(blobs)]]
+    return np.frombuffer(data or b"", np.uint8)[start:end].view(dtype)
 
 
 def per_shard(
@@ -52,7 +64,8 @@ def per_shard(
 
 def count_packets(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """A block's sorted distinct keys and its own counts of them, for ``total_counts``."""
-    packets = pack(shard_of(keys, shards), keys=keys.view(np.int64), counts=counts.astype(np.int32))
+    packets = pack(shard_of(keys, shards), keys=keys)
+    packets = packets.append_column("counts", _pack_counts(counts, packets["keys"]))
     return packets.append_column("block", pa.array(np.full(len(packets), block, np.int64)))
 
 
@@ -66,23 +79,48 @@ def total_counts(packets: DataFrame) -> DataFrame:
 
 
 def with_totals(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-    """Add to each row of ``block`` its ``total_counts``, as one list in the order of its keys."""
+    """Add to each row of ``block`` its ``total_counts``, for ``unpack_totals``."""
     in_order = F.sort_array(F.collect_list(F.struct("shard", "totals")))["totals"]
-    tasks = shuffle_partitions(blocks.sparkSession)
-    totals = answers.repartition(tasks, "block").groupBy("block").agg(F.flatten(in_order).alias(name))
-    return blocks.join(totals.hint("merge"), "block")
+    dealt = answers.repartition(shuffle_partitions(blocks.sparkSession), "block")
+    return blocks.join(dealt.groupBy("block").agg(in_order.alias(name)).hint("merge"), "block")
+
+
+def unpack_totals(totals: pa.ListArray) -> np.ndarray:
+    """The sum for each of a block's keys, in their order."""
+    return _unpack_counts(totals.flatten())
+
+
+def _as_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1], pa.py_buffer(values)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def _pack_counts(counts: np.ndarray, keys: pa.BinaryArray) -> pa.StructArray:
+    offsets = offsets_of(pc.binary_length(keys).to_numpy() // 8)
+    large = np.flatnonzero(counts >= _LARGE)
+    parts = {
+        "small": _as_blobs(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        "large": _as_blobs(counts[large], large.searchsorted(offsets)),
+    }
+    return pa.record_batch(parts).to_struct_array()
+
+
+def _unpack_counts(packed: pa.StructArray) -> np.ndarray:
+    counts = unpack(packed.field("small"), np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = unpack(packed.field("large"), np.int64)
+    return counts
 
 
 def _add_counts(packets: pa.RecordBatch) -> pa.RecordBatch:
-    _, key = np.unique(flat(packets["keys"])[0], return_inverse=True)
-    sums = np.bincount(key, flat(packets["counts"])[0]).astype(np.int64)
+    _, key = np.unique(unpack(packets["keys"], np.uint64), return_inverse=True)
+    sums = np.bincount(key, _unpack_counts(packets["counts"])).astype(np.int64)
     distinct = np.zeros(len(packets), np.int64)
     distinct[0] = np.count_nonzero(sums)
     return pa.record_batch(
         {
             "block": packets["block"],
             "shard": packets["shard"],
-            "totals": as_lists(sums[key], packets["keys"].offsets),
+            "totals": _pack_counts(sums[key], packets["keys"]),
             "distinct_keys": distinct,
         }
     )
