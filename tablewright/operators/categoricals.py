@@ -1,7 +1,7 @@
 """Dictionaries, codes and indicator columns for categorical values.
 
 A dictionary is a table of ``code``, from 0, and ``category``. Codes follow the order of the
-dictionary, so ordered categories compare by their codes.
+dictionary, so ordered categories compare by their codes. Columns ``by`` tell several apart.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import literal_array
 from tablewright.functions.lookups import NOT_FOUND, indicator
 from tablewright.operators.expand import small_table
+from tablewright.operators.grouping import with_group_values
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.reshape import Levels, level_names
 from tablewright.operators.skew import look_up
@@ -22,10 +23,10 @@ from tablewright.operators.skew import look_up
 INLINE_VOCABULARY = 2_000
 
 
-def build_dictionary(df: DataFrame, column: str) -> DataFrame:
+def build_dictionary(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The dictionary of a column's distinct non-null values, in sorted order."""
-    values = df.select(F.col(column).alias("category")).where(F.isnotnull("category")).distinct()
-    return _coded(values, ["category"])
+    values = df.select(*by, F.col(column).alias("category")).where(F.isnotnull("category"))
+    return _coded(values.distinct(), ["category"], by)
 
 
 def declare_dictionary(spark: SparkSession, categories: Sequence[str]) -> DataFrame:
@@ -34,10 +35,12 @@ def declare_dictionary(spark: SparkSession, categories: Sequence[str]) -> DataFr
     return small_table(spark, records, "code: int, category: string")
 
 
-def encode(df: DataFrame, column: str, dictionary: DataFrame, name: str = "code") -> DataFrame:
+def encode(
+    df: DataFrame, column: str, dictionary: DataFrame, name: str = "code", by: Sequence[str] = ()
+) -> DataFrame:
     """Add the code of each value; -1 for null and for values outside the dictionary."""
-    codes = dictionary.select(F.col("category").alias(column), F.col("code").alias(name))
-    return look_up(df, codes, [column]).withColumn(name, F.coalesce(name, F.lit(NOT_FOUND)))
+    codes = dictionary.select(*by, F.col("category").alias(column), F.col("code").alias(name))
+    return look_up(df, codes, [*by, column]).withColumn(name, F.coalesce(name, F.lit(NOT_FOUND)))
 
 
 def decode(df: DataFrame, code: str, dictionary: DataFrame, name: str = "category") -> DataFrame:
@@ -46,18 +49,22 @@ def decode(df: DataFrame, code: str, dictionary: DataFrame, name: str = "categor
     return look_up(df, labels, [code])
 
 
-def category_counts(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
+def category_counts(
+    df: DataFrame, column: str, dictionary: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """The dictionary with ``n_rows`` for each category; 0 for those that are not used."""
-    counts = df.groupBy(F.col(column).alias("category")).agg(F.count("*").alias("n_rows"))
-    return dictionary.join(counts, "category", "left").select(
-        "code", "category", F.zeroifnull("n_rows").alias("n_rows")
+    counts = df.groupBy(*by, F.col(column).alias("category")).agg(F.count("*").alias("n_rows"))
+    return dictionary.join(counts, [*by, "category"], "left").select(
+        *by, "code", "category", F.zeroifnull("n_rows").alias("n_rows")
     )
 
 
-def drop_unused(dictionary: DataFrame, df: DataFrame, column: str) -> DataFrame:
+def drop_unused(
+    dictionary: DataFrame, df: DataFrame, column: str, by: Sequence[str] = ()
+) -> DataFrame:
     """The dictionary without the categories that a column doesn't hold, coded anew in order."""
-    used = category_counts(df, column, dictionary).where(F.col("n_rows") > 0)
-    return _coded(used, ["code"])
+    used = category_counts(df, column, dictionary, by).where(F.col("n_rows") > 0)
+    return _coded(used, ["code"], by)
 
 
 def one_hot(
@@ -89,12 +96,9 @@ def multi_hot(
         categories = literal_array([entry.category for entry in entries], "string")
         return df.withColumn(name, _indicators(categories, tags))
 
-    codes = (
-        df.select(*keys, F.explode(tags).alias("category"))
-        .join(vocabulary, "category")
-        .groupBy(*keys)
-        .agg(F.collect_set("code").alias("_codes"))
-    )
+    uses = df.select(*keys, F.explode(tags).alias("category"))
+    coded = look_up(uses, vocabulary, ["category"])
+    codes = coded.groupBy(*keys).agg(F.collect_set("code").alias("_codes"))
     all_codes = F.sequence(F.lit(0), F.lit(vocabulary.count() - 1))
     with_codes = df.join(codes, list(keys), "left")
     return with_codes.withColumn(name, _indicators(all_codes, "_codes")).drop("_codes")
@@ -104,6 +108,9 @@ def _indicators(entries: Column, held: str) -> Column:
     return F.transform(entries, lambda entry: indicator(F.array_contains(held, entry), True))
 
 
-def _coded(categories: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    numbered = number_rows(categories, order_by, "_code").rows
-    return numbered.select(F.col("_code").cast("int").alias("code"), "category")
+def _coded(categories: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    numbered, code = number_rows(categories, [*by, *order_by], "_code").rows, F.col("_code")
+    if by:
+        numbered = with_group_values(numbered, by, {"_start": F.min(code)})
+        code -= F.col("_start")
+    return numbered.select(*by, code.alias("code"), "category")

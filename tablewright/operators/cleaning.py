@@ -53,15 +53,15 @@ def fill_with_mean(
     df: DataFrame, column: str, by: Sequence[str] = (), name: str | None = None
 ) -> DataFrame:
     """Fill nulls with the mean of the group, or of the table, in place or as column ``name``."""
-    with_mean = with_group_values(df, by, {"_mean": F.avg(column)})
-    return with_mean.withColumn(name or column, F.coalesce(column, "_mean")).drop("_mean")
+    with_mean = with_group_values(df, by, {"_mean": F.avg(quoted(column))})
+    return with_mean.withColumn(name or column, F.coalesce(quoted(column), "_mean")).drop("_mean")
 
 
 def fill_per_group(
     df: DataFrame, column: str, by: str, values: Mapping, name: str | None = None
 ) -> DataFrame:
     """Fill nulls with the constant given for the group, in place or as column ``name``."""
-    return df.withColumn(name or column, F.coalesce(column, map_values(by, values)))
+    return df.withColumn(name or column, F.coalesce(quoted(column), map_values(quoted(by), values)))
 
 
 def flag_duplicates(
@@ -78,12 +78,13 @@ def flag_duplicates(
     order = _order_value(order_by)
     kept = {"first": F.min, "last": F.max}[keep](order)
     repeated = (
-        df.groupBy(*keys)
+        df.groupBy(*map(quoted, keys))
         .agg(kept.alias("_kept"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
     is_duplicate = F.isnotnull("_copies") & ~order.eqNullSafe(F.col("_kept"))
-    matched = look_up(df, materialize(repeated), keys)
+    counted = materialize(repeated).withColumn("_rows", F.col("_copies"))
+    matched = look_up(df, counted, keys, row_count="_rows")
     return matched.withColumn(name, is_duplicate).drop("_kept", "_copies")
 
 
@@ -96,12 +97,12 @@ def drop_duplicates(
     """
     pick, order = {"first": F.min_by, "last": F.max_by}[keep], _order_value(order_by)
     others = [pick(quoted(name), order).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*others).select(*map(quoted, df.columns))
+    return df.groupBy(*map(quoted, keys)).agg(*others).select(*map(quoted, df.columns))
 
 
 def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that tells whether the columns form a unique key, and how many keys repeat."""
-    copies = df.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    copies = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
     repeated = F.count_if(F.col("_copies") > 1)
     return copies.agg(
         F.count("*").alias("n_keys"),
@@ -112,7 +113,7 @@ def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def cap_outliers(df: DataFrame, columns: Sequence[str], limit: float) -> DataFrame:
     """Cap the columns to ``[-limit, limit]``; null stays null."""
-    return df.withColumns({name: clip(name, -limit, limit) for name in columns})
+    return df.withColumns({name: clip(quoted(name), -limit, limit) for name in columns})
 
 
 def _rewrite_floats(df: DataFrame, columns: Collection[str], template: str) -> DataFrame:
@@ -122,4 +123,4 @@ def _rewrite_floats(df: DataFrame, columns: Collection[str], template: str) -> D
 
 def _order_value(order_by: Sequence[str]) -> Column:
     # A bare column keeps the aggregate hash-based; a struct makes Spark sort.
-    return F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+    return F.col(quoted(order_by[0])) if len(order_by) == 1 else F.struct(*map(quoted, order_by))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import Aggregate, aggregate, deviation
-from tablewright.functions.columns import ColumnOrName
+from tablewright.functions.columns import ColumnOrName, quoted
 from tablewright.operators.skew import join_back, look_up
 from tablewright.workspace import materialize
 
@@ -43,8 +43,11 @@ def with_group_values(df: DataFrame, by: Sequence[str], values: Mapping[str, Col
 
     This stands in for aggregates over ``Window.partitionBy``, which needs a group in one task.
     """
-    per_group = df.groupBy(*by).agg(*(value.alias(name) for name, value in values.items()))
-    return look_up(df, materialize(per_group), by) if by else join_back(df, per_group, by)
+    columns = [value.alias(name) for name, value in values.items()]
+    if not by:
+        return join_back(df, df.agg(*columns), by)
+    per_group = df.groupBy(*map(quoted, by)).agg(*columns, F.count("*").alias("_rows"))
+    return look_up(df, materialize(per_group), by, row_count="_rows")
 
 
 def demean(
@@ -60,8 +63,9 @@ def demean(
 
     The z-score divides by the sample deviation, and is null where all values are equal.
     """
-    statistics = {"_mean": F.avg(value), "_deviation": deviation(value)}
-    difference = F.col(value) - F.col("_mean")
+    number = F.col(quoted(value))
+    statistics = {"_mean": F.avg(number), "_deviation": deviation(number)}
+    difference = number - F.col("_mean")
     columns = [
         (mean, F.col("_mean")),
         (demeaned, difference),
@@ -75,9 +79,9 @@ def minmax_scale(
     df: DataFrame, value: str, by: Sequence[str] = (), name: str = "scaled"
 ) -> DataFrame:
     """Add the value scaled to ``[0, 1]`` within its group; null where all values are equal."""
-    low, high = F.col("_low"), F.col("_high")
+    number, low, high = F.col(quoted(value)), F.col("_low"), F.col("_high")
     return (
-        with_group_values(df, by, {"_low": F.min(value), "_high": F.max(value)})
-        .withColumn(name, F.try_divide(F.col(value) - low, high - low))
+        with_group_values(df, by, {"_low": F.min(number), "_high": F.max(number)})
+        .withColumn(name, F.try_divide(number - low, high - low))
         .drop("_low", "_high")
     )

@@ -44,8 +44,8 @@ def with_ranks(
         return {name: rank_column(rank, through, total) for name, rank in ranks.items()}
 
     counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_tied"))
-    ranked = over_series(counts, by, [value], rank_columns).drop("_tied")
-    return look_up(df, materialize(ranked), [*by, value])
+    ranked = over_series(counts, by, [value], rank_columns)
+    return look_up(df, materialize(ranked), [*by, value], row_count="_tied")
 
 
 def top_k_per_group(

@@ -11,12 +11,17 @@ from pyspark.sql.types import AtomicType
 from tablewright.functions.aggregates import total
 from tablewright.functions.columns import quoted
 from tablewright.session import shuffle_partitions
+from tablewright.workspace import materialize
 
 BROADCAST_BYTES = 16 * 2**20
+# About what a row costs in a hash table, beyond its values.
+_ENTRY_BYTES = 64
 TILE_ROWS = 1_000
 # So many of the heaviest keys get special treatment. Every other key, joined as usual, then
 # accounts for less than one part in this many of the result.
 HEAVY_KEYS = 10_000
+# Salts are hashed to tasks, so it takes several for each task to load them evenly.
+_SALTS_PER_TASK = 4
 
 
 def row_salt(df: DataFrame) -> Column:
@@ -32,33 +37,50 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataF
     has at most one row and becomes a scalar subquery. Use ``look_up`` if a key may be hot.
     """
     if not keys:
-        return _unpacked(rows, _packed(per_key, [], "_values").scalar())
+        values = per_key.select(F.struct(*map(quoted, per_key.columns))).scalar()
+        return rows.withColumn("_values", values).select("*", "_values.*").drop("_values")
     aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}
     same_key = [F.col(quoted(key)).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_count: str | None = None
+) -> DataFrame:
     """``join_back`` for hot keys. ``per_key`` is read more than once, so it should be stored.
 
-    It is measured, and broadcast if it is small. Otherwise only the entries of the most frequent
-    keys are, and the rows that they serve are scattered over all tasks of the join for the rest.
-    Adaptive execution alone would not do: it tells skew by compressed size, and so misses copies.
+    It is measured, and broadcast if it is small. Otherwise the rows of the most frequent keys are
+    scattered over many tasks, each of which gets a copy of their entry. Adaptive execution alone
+    would not do: it tells skew by compressed size, and so misses copies.
+
+    Finding those keys takes a pass over ``rows``, unless ``per_key`` has their numbers of rows in
+    a column ``row_count``, which is then left out of the result.
     """
-    as_text = F.struct(*map(quoted, per_key.columns)).cast("string")
-    (size,) = per_key.agg(total(F.octet_length(as_text))).first()
+    entries = per_key.drop(row_count) if row_count else per_key
+    as_text = F.struct(*map(quoted, entries.columns)).cast("string")
+    (size,) = entries.agg(total(F.octet_length(as_text) + _ENTRY_BYTES)).first()
     if size <= BROADCAST_BYTES:
-        return join_back(rows, F.broadcast(per_key), keys)
+        return join_back(rows, F.broadcast(entries), keys)
+
+    key = F.xxhash64(*(F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in keys))
+    counts = per_key.select(key, row_count) if row_count else rows.select(key, F.lit(1))
+    counts = counts.toDF("_hash", "_rows").groupBy("_hash").agg(F.sum("_rows").alias("_rows"))
+    frequent = counts.where(F.col("_rows") > TILE_ROWS).orderBy(F.desc("_rows"), "_hash")
+    all_tasks = F.lit(shuffle_partitions(rows.sparkSession))
+    tasks = F.least(F.ceil(F.col("_rows") / TILE_ROWS), all_tasks)
+    # Two numbers for each of at most ``HEAVY_KEYS`` keys, however wide the keys and entries are.
+    hot = frequent.limit(HEAVY_KEYS).select("_hash", (_SALTS_PER_TASK * tasks).alias("_salts"))
+    # Left in the plan, it would double the work of every look-up that follows in a chain.
+    hot = materialize(hot)
+    salts = F.coalesce("_salts", F.lit(1)).cast("int")
 
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > TILE_ROWS)
-    frequent = F.broadcast(counts.orderBy(F.desc("_rows")).limit(HEAVY_KEYS))
-    hot = join_back(_packed(per_key, keys, "_hot"), frequent, keys).where(F.isnotnull("_rows"))
-    served = join_back(rows, F.broadcast(hot.drop("_rows")), keys)
-    home = F.hash(*keys)
-    scattered = served.withColumn("_task", F.when(F.isnull("_hot"), home).otherwise(row_salt(rows)))
-    others = _packed(per_key, keys, "_other").withColumn("_task", home)
-    joined = join_back(scattered, others, [*keys, "_task"])
-    return _unpacked(joined, F.coalesce("_hot", "_other")).drop("_hot", "_other", "_task")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col("_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    scattered = salted(rows, F.pmod(row_salt(rows), salts))
+    copied = salted(entries, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_back(scattered, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def tiled_join(
@@ -99,20 +121,34 @@ def pairs_within(
     """One row for every two members of a group, for reports that are asked for per pair.
 
     The other columns appear twice: with ``_a`` for the smaller ``member`` and ``_b`` for the
-    larger. The result grows with the square of a group, so large groups are spread over tiles.
+    larger. The result grows with the square of a group, so a large group is cut into bands, and
+    every two bands meet in one tile.
     """
+    tasks = shuffle_partitions(df.sparkSession)
     others = [name for name in df.columns if name not in by]
-    a, b = (df.withColumnsRenamed({name: f"{name}_{side}" for name in others}) for side in "ab")
-    return tiled_join(a, b, by, tile_rows).where(F.col(f"{member}_a") < F.col(f"{member}_b"))
-
-
-def _packed(per_key: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    values = [quoted(column) for column in per_key.columns if column not in keys]
-    return per_key.select(*keys, F.struct(*values).alias(name))
-
-
-def _unpacked(rows: DataFrame, values: Column) -> DataFrame:
-    return rows.withColumn("_values", values).select("*", "_values.*").drop("_values")
+    bands = F.coalesce("_tile_rows", F.lit(1))
+    banded = df.join(F.broadcast(_tile_grids(df, df, by, tile_rows, tasks)), list(by), "left")
+    band = F.pmod(F.hash(member), bands)
+    tile = [*by, "_tile_row", "_tile_column"]
+
+    def place(side: str, row: Column, column: Column) -> DataFrame:
+        values = F.struct(*others).alias(side)
+        placed = banded.select(*by, values, row.alias("_tile_row"), column.alias("_tile_column"))
+        return placed.repartition(tasks, *tile)
+
+    lefts = place("_left", band, F.explode(F.sequence(band, bands - 1)))
+    rights = place("_right", F.explode(F.sequence(F.lit(0), band)), band)
+    left, right = F.col("_left"), F.col("_right")
+    rising, falling = left[member] < right[member], left[member] > right[member]
+    pairs = lefts.join(rights.hint("merge"), tile).where(
+        rising | (falling & (F.col("_tile_row") < F.col("_tile_column")))
+    )
+    ordered = [
+        F.when(rising, first[name]).otherwise(second[name]).alias(f"{name}_{side}")
+        for side, first, second in (("a", left, right), ("b", right, left))
+        for name in others
+    ]
+    return pairs.select(*by, *ordered)
 
 
 def _tile_grids(

@@ -29,6 +29,8 @@ def describe(
     There is one row per group and ``column_name``. By default all numeric columns are described.
     ``few_groups`` is as for ``quantiles``.
     """
+    if others := sorted(set(columns or ()) & set(df.columns) - set(numeric_columns(df))):
+        raise ValueError(f"{others} hold no numbers; use profile_columns for them")
     keys = [*by, "column_name"]
     values = melt(df, by, columns or numeric_columns(df, exclude=by), "column_name")
     value = F.col("value").cast("double")
@@ -97,6 +99,16 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return profiles.fillna(0, ["n_present", "n_distinct", "top_count"])
 
 
+def uninformative_columns(df: DataFrame, max_null_rate: float) -> dict[str, str]:
+    """The columns that are ``sparse``, with at least that share of nulls, or else ``constant``."""
+    verdict = (
+        "CASE WHEN count(*) - count({0}) >= {1} * count(*) THEN 'sparse'"
+        " WHEN min({0}) <=> max({0}) THEN 'constant' END"
+    )
+    verdicts = df.selectExpr(*(verdict.format(quoted(name), max_null_rate) for name in df.columns))
+    return {name: reason for name, reason in zip(df.columns, verdicts.first()) if reason}
+
+
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each non-null value with its frequency ``n_rows``."""
     return df.where(F.isnotnull(column)).groupBy(*by, column).agg(F.count("*").alias("n_rows"))

@@ -41,7 +41,7 @@ def run_category_coding(passengers: DataFrame, output: OutputFolder) -> DataFram
     ports = output.write("port_codes", build_dictionary(passengers, "embarked"))
     return encode(passengers, "embarked", ports, "port_code").select(
         KEY,
-        "port_code",
+        F.col("port_code").cast("int"),
         position_in("embarked", MAIN_PORTS).alias("main_port_no"),
         (~is_in("embarked", MAIN_PORTS)).alias("is_other_port"),
         map_values("cabin_class", CLASS_LABELS).alias("class_label"),

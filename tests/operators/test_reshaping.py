@@ -118,3 +118,11 @@ def test_profile_tells_apart_longs_that_are_the_same_double(spark):
 def test_unused_slots_count_zero(long):
     totals = summaries.slot_totals(long, "id", "y", min_slots=4)
     assert_rows(totals, [(0, 0, 0.0), (1, 2, 10.0), (2, 1, 30.0), (3, 0, 0.0)])
+
+
+def test_dotted_names_are_filled_and_text_is_not_described(spark):
+    df = table(spark, "`k.1` string, `a.b` double", [("x", 1.0), ("x", None), ("y", 5.0)])
+    filled = cleaning.fill_with_mean(df, "a.b", ["k.1"])
+    assert_rows(cleaning.cap_outliers(filled, ["a.b"], 3), [("x", 1.0), ("x", 1.0), ("y", 3.0)])
+    with pytest.raises(ValueError, match="hold no numbers"):
+        summaries.describe(df, ["k.1"])

@@ -1,16 +1,18 @@
 """A key that holds much of a table is spread over tasks, and the results stay whole."""
 
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from tablewright.operators.categoricals import build_vocabulary, multi_hot
 from tablewright.operators.expand import RANGE_PIECE, repeat_rows
 from tablewright.operators.grouping import with_group_values
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.ranking import top_k_per_group
 from tablewright.operators.series import over_series
-from tablewright.operators.skew import pairs_within, tiled_join
-from tests.support import assert_rows, executed_plan, settings, table
+from tablewright.operators.skew import look_up, pairs_within, tiled_join
+from tests.support import assert_rows, executed_plan, recorded_plans, settings, table
 
 
 def skewed(spark, count=20_000):
@@ -53,6 +55,29 @@ def test_a_small_table_is_looked_up_without_shuffling_the_rows(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_wide_entries_of_hot_keys_are_never_broadcast(spark, many_partitions):
+    rows = skewed(spark, 3_000)
+    wide = spark.range(2).selectExpr("int(id) AS key", "repeat(id, 99) AS w")
+    joined = look_up(rows, wide, ["key"])
+    assert joined.where("length(w) = 99").count() == 2_001
+    broadcast_on = re.findall(r"BroadcastHashJoin .*\[(\w+)#\d+L\], Left", executed_plan(joined))
+    assert set(broadcast_on) == {"_hash"}
+
+
+def test_group_values_find_their_hot_keys_without_another_pass(spark, many_partitions):
+    with recorded_plans(spark) as steps:
+        with_group_values(skewed(spark, 3_000), ["key"], {"size": F.count("*")})
+    assert sum("Range" in step for step in steps) == 1
+
+
+def test_a_common_tag_is_salted_when_the_vocabulary_is_joined(spark, many_partitions):
+    tagged = spark.range(1_500).withColumn("tags", F.split(F.expr("'all ' || id % 2"), " "))
+    vocabulary = build_vocabulary(tagged, "tags", ["id"])
+    coded = multi_hot(tagged, ["id"], "tags", vocabulary, inline_limit=1)
+    assert_rows(coded.groupBy("indicators").count(), [([1, 1, 0], 750), ([1, 0, 1], 750)])
+    assert re.search("hashpartitioning.*category.*_salt", executed_plan(coded))
+
+
 def test_groups_are_trimmed_before_the_shuffle(spark):
     leading = top_k_per_group(skewed(spark, 100), ["key"], ["id"], 2)
     assert "2, Partial" in executed_plan(leading)
@@ -73,6 +98,15 @@ def test_the_pairs_of_one_group_span_many_tasks(spark):
     assert largest_task_share(pairs) < 1 / 3
 
 
+def test_pairs_are_joined_in_one_triangle_of_tiles(spark):
+    members = table(spark, "key int, id int, name string", [(0, n, str(n)) for n in range(400)])
+    pairs = pairs_within(members, ["key"], "id", tile_rows=50)
+    with recorded_plans(spark) as steps:
+        assert pairs.where("name_a = id_a AND name_b = id_b").count() == 400 * 399 // 2
+    copies = max(map(float, re.findall(r"rowCount=([\d.E+]+)", "".join(steps))))
+    assert 400 * 4 <= copies <= 400 * 5
+
+
 def test_one_long_range_spans_many_tasks(spark):
     counts = [None, -1, 0, 1, RANGE_PIECE, RANGE_PIECE + 1, 16 * RANGE_PIECE - 1]
     copies = repeat_rows(table(spark, "n int", [(n,) for n in counts]), "n")

@@ -73,6 +73,23 @@ def executed_plan(df: DataFrame) -> str:
     return planned(df).split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plans of all that runs in the block, writes and checkpoints included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    before = last_execution()
+    yield plans
+    for number in range(before + 1, last_execution() + 1):
+        if (execution := store.execution(number)).isDefined():
+            plans.append(execution.get().physicalPlanDescription())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
