@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from tablewright.operators.cleaning import drop_duplicates
 from tablewright.operators.reshape import distinct_levels
-from tablewright.operators.selection import conform_columns, keys_first, numeric_columns
-from tablewright.sources.csv_files import infer_types
+from tablewright.operators.selection import keys_first, numeric_columns
+from tablewright.sources.csv_files import MISFITS, with_types
 from tablewright.sources.delimited import NULL_MARKERS, header_lines, lines_by_header, mask_markers
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.parsed import Parsed
@@ -22,8 +23,27 @@ SAVED_INDEX = "saved_index"
 NOT_FEATURES = (KEY, SAVED_INDEX, LABEL)
 EXPORT_ENCODING = "gbk"
 
-# A column of the exports is numeric even if this share of its values are words.
-_STRAY_WORDS = 0.1
+# Each behaviour is recorded once per look-back period, as in ``spend_3m``.
+BEHAVIOURS = (
+    "spend repay cash_out balance overdue_amt transfer_in transfer_out fee night_share online_share"
+    " fail_rate min_pay_rate"
+).split()
+LOOK_BACKS = ["1m", "3m", "6m", "12m", "24m"]
+_COUNTS = (
+    "age cards_held loans_open loans_closed overdue_count inquiry_count address_changes"
+    " active_months dependents has_mortgage form_version"
+).split()
+_AMOUNTS = (
+    "bureau_score behavior_score monthly_income debt_ratio credit_limit utilization savings"
+    " tenure_years rent_share legacy_score"
+).split()
+_HISTORY = [f"{behaviour}_{period}" for behaviour in BEHAVIOURS for period in LOOK_BACKS]
+# All other columns hold text.
+NUMERIC_TYPES = {
+    LABEL: IntegerType(),
+    **dict.fromkeys([KEY, SAVED_INDEX, *_COUNTS], LongType()),
+    **dict.fromkeys([*_AMOUNTS, *_HISTORY], DoubleType()),
+}
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,23 +64,27 @@ def numeric_features(records: DataFrame) -> list[str]:
 def read_exports(lines: DataFrame) -> Parsed:
     """One typed row per borrower from the lines of CSV exports, with headers in any order.
 
-    Columns and their types are found from all files; the unnamed one is the saved index. A word in
-    a numeric column is null. Lines with the wrong number of fields or without an id are rejected,
-    and of a borrower's repeated records the last one counts.
+    The columns are those of all files, typed by ``NUMERIC_TYPES``; the unnamed one is the saved
+    index. Of a borrower's repeated records the last one counts. Lines with the wrong number of
+    fields or without an id are rejected, with their ``fault``. So is a line with a value that
+    doesn't fit its type, though its borrower stays, with a null in that place.
     """
     place = ["file_id", "line_no"]
     names = distinct_levels(header_lines(lines).select(F.explode("header").alias("name")), "name")
-    columns = {name: name or SAVED_INDEX for name in (KEY, *names)}
+    index = SAVED_INDEX if SAVED_INDEX in names else ""
+    columns = {name: name or SAVED_INDEX for name in (KEY, index, LABEL, *names)}
     records, misshapen = lines_by_header(lines, columns)
-    texts = materialize(mask_markers(records, NULL_MARKERS))
-
-    types = infer_types(texts.drop(*place, "line_text"), ["bigint", "double"], _STRAY_WORDS)
-    types |= {KEY: "bigint", SAVED_INDEX: "bigint", LABEL: "int"}
-    has_key = F.col(KEY).try_cast("bigint").isNotNull()
-    typed = conform_columns(texts.where(has_key), dict(texts.select(*place).dtypes) | types)
-    borrowers = drop_duplicates(typed, [KEY], place, keep="last").drop(*place)
-    rejected = misshapen.union(texts.where(~has_key).select(*misshapen.columns))
-    return Parsed(keys_first(borrowers, NOT_FEATURES), rejected)
+    present = [StructField(*each) for each in NUMERIC_TYPES.items() if each[0] in columns.values()]
+    typed = materialize(with_types(mask_markers(records, NULL_MARKERS), StructType(present)))
+
+    fault = F.coalesce(MISFITS, F.when(F.isnull(KEY), KEY)).alias("fault")
+    rejected = typed.select(*misshapen.columns, fault).where(F.isnotnull("fault"))
+    identified = typed.where(F.isnotnull(KEY)).drop("line_text", MISFITS)
+    borrowers = drop_duplicates(identified, [KEY], place, keep="last").drop(*place)
+    return Parsed(
+        keys_first(borrowers, NOT_FEATURES),
+        rejected.union(misshapen.withColumn("fault", F.lit("field count"))),
+    )
 
 
 def credit_export_load(spark: SparkSession, data_dir: str) -> DataFrame:

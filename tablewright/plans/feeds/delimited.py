@@ -60,7 +60,7 @@ def run_answer_export(
     # A stray carriage return in a field must not be taken for the end of a line.
     return read_csv(
         lines.sparkSession, path, schema, null_markers=[EXPORT_NULL], lineSep="\n", **layout
-    )
+    ).accepted
 
 
 def parse_ledgers(files: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> Parsed:

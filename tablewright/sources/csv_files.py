@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, IntegralType, NumericType, StructType
 
 from tablewright.functions.columns import quoted
-from tablewright.functions.strings import cast_if_matches
+from tablewright.functions.strings import cast_if_matches, matches_fully
 from tablewright.operators.reshape import melt
-from tablewright.operators.selection import conform_columns
 from tablewright.sources.delimited import NULL_MARKERS, Dialect, mask_markers
+from tablewright.sources.parsed import Parsed
 
+MISFITS = "_misfits"
+_MISSHAPEN = "_misshapen"
+# How JSON, NumPy, Python and pandas write a missing element.
+_GAPS_IN_LISTS = ("null", "nan", "None", "<NA>")
 # What values of each type look like. Of the types that fit a value, the first counts.
 _SHAPES = {
     "bigint": r"[-+]?\d{1,19}",
@@ -36,42 +40,70 @@ def read_csv(
     dialect: Dialect = Dialect(),
     null_markers: Collection[str] = NULL_MARKERS,
     column_markers: Mapping[str, Collection[str]] | None = None,
+    multi_line: bool = False,
     **options: str | bool,
-) -> DataFrame:
+) -> Parsed:
     """Read delimited files with the given types, or else with inferred ones.
 
     With a header, those columns of ``schema`` that it names are taken, and files whose headers
-    disagree are an error. Without one, columns are taken by position. A value that doesn't fit its
-    type is null, and nested types are read from JSON. ``options`` go to Spark's reader: pass
-    ``multiLine=True`` if fields hold line ends, at the price of one task per file.
+    disagree are an error. Without one, columns are taken by position. ``multi_line`` lets fields
+    hold line ends, at the price of one task per file. ``options`` go to Spark's reader.
+
+    A record with too many or too few fields, or with a value that doesn't fit its type, is rejected
+    as ``file``, ``fault`` and ``record_text``.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.options(**_options(dialect), header=header, enforceSchema=False)
-    if fields and not header:
-        reader = reader.schema(", ".join(f"{quoted(name)} string" for name in fields.names))
-    texts = mask_markers(reader.options(**options).csv(path), null_markers, column_markers)
+    reader = spark.read.options(**_options(dialect), header=header, multiLine=multi_line, **options)
+    names = fields.names if fields and not header else reader.csv(path).columns
+    # Spark counts the fields of a record only if it reads them all.
+    records = reader.option("columnPruning", False).csv(
+        path,
+        ", ".join(f"{quoted(name)} string" for name in [*names, _MISSHAPEN]),
+        columnNameOfCorruptRecord=_MISSHAPEN,
+        # It cannot compare headers that leave a column unnamed.
+        enforceSchema="_c0" in names,
+    )
+    layout = {**_options(dialect), "ignoreLeadingWhiteSpace": "false"}
+    as_read = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(F.isnotnull(_MISSHAPEN), "field count").alias("fault"),
+        F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*map(quoted, names)), layout)).alias("text"),
+    )
+    texts = mask_markers(records.withColumn("_record", as_read), null_markers, column_markers)
     if fields is None:
-        return conform_columns(texts, infer_types(texts))
-    present = [field for field in fields if field.name in texts.columns]
-    nested = {
-        field.name: F.from_json(quoted(field.name), field.dataType)
-        for field in present
-        if not isinstance(field.dataType, AtomicType)
-    }
-    types = {field.name: field.dataType for field in present}
-    return conform_columns(texts.withColumns(nested), types)
-
-
-def infer_types(
-    texts: DataFrame, candidates: Sequence[str] = tuple(_SHAPES), max_misfits: float = 0.0
-) -> dict[str, str]:
-    """For each text column, the narrowest candidate type that all but a share of its values fit.
+        types = infer_types(texts.where(F.isnull("_record.fault")).select(*map(quoted, names)))
+        fields = StructType.fromDDL(", ".join(f"{quoted(name)} {types[name]}" for name in names))
+    wanted = StructType([field for field in fields if field.name in names])
+    typed, fault = with_types(texts, wanted), F.coalesce("_record.fault", MISFITS)
+    rejected = ["_record.file", fault.alias("fault"), F.col("_record.text").alias("record_text")]
+    return Parsed.split(typed, fault.isNull(), list(map(quoted, wanted.names)), rejected)
+
+
+def with_types(texts: DataFrame, fields: StructType) -> DataFrame:
+    """Convert text columns. Values that don't fit become null, and ``MISFITS`` names their columns.
+
+    Whole numbers may be written like ``2.0``, and lists of numbers like ``[1, 2]`` or ``[1 2]``, as
+    pandas writes them. Other nested types are read from JSON.
+    """
+    columns = {name: F.col(quoted(name)) for name in fields.names}
+    values = {field.name: _converted(columns[field.name], field.dataType) for field in fields}
+    given = F.array(*(column.isNotNull() for column in columns.values()))
+    lost = (
+        F.when(F.col(MISFITS)[number] & column.isNull(), name)
+        for number, (name, column) in enumerate(columns.items())
+    )
+    typed = texts.withColumns({**values, MISFITS: given})
+    return typed.withColumn(MISFITS, F.nullif(F.concat_ws(", ", *lost), F.lit("")))
+
+
+def infer_types(texts: DataFrame) -> dict[str, str]:
+    """For each text column, the narrowest type that all of its values fit.
 
     All rows are read, once. Spark's own inference knows only one null marker, so that any other
     would turn a column into text.
     """
     shape = F.when(F.lit(False), None)
-    for data_type in candidates:
+    for data_type in _SHAPES:
         typed = cast_if_matches("value", rf"(?i)\s*(?:{_SHAPES[data_type]})\s*", data_type)
         shape = shape.when(typed.isNotNull(), data_type)
     census = melt(texts, [], drop_nulls=True).groupBy("variable", shape.otherwise("string")).count()
@@ -83,8 +115,8 @@ def infer_types(
         for wide, narrow in _WIDENS.items():
             if counts[wide]:
                 counts[wide] += counts.pop(narrow, 0)
-        needed = max((1 - max_misfits) * counts.total(), 1)
-        return next((each for each in candidates if counts[each] >= needed), "string")
+        needed = max(counts.total(), 1)
+        return next((each for each in _SHAPES if counts[each] >= needed), "string")
 
     return {name: narrowest(counts) for name, counts in seen.items()}
 
@@ -109,6 +141,27 @@ def write_csv(
     )
 
 
+def _converted(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        exact = text.try_cast("decimal(38, 18)")
+        whole = F.when(exact % 1 == 0, exact.try_cast(data_type))
+        return F.coalesce(text.try_cast(data_type), whole)
+    if isinstance(data_type, AtomicType):
+        return text.try_cast(data_type)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return _list_of_numbers(text, data_type.elementType)
+    return F.when(F.isnotnull(F.try_parse_json(text)), F.from_json(text, data_type))
+
+
+def _list_of_numbers(text: Column, data_type: DataType) -> Column:
+    def number(item: Column) -> Column:
+        return F.when(~item.isin(*_GAPS_IN_LISTS), _converted(item, data_type))
+
+    items = F.regexp_extract_all(text, F.lit(r"[^\[\]\s,]+"), 0)
+    all_fit = F.forall(items, lambda item: item.isin(*_GAPS_IN_LISTS) | number(item).isNotNull())
+    return F.when(matches_fully(text, r"\s*\[[^\[\]]*\]\s*") & all_fit, F.transform(items, number))
+
+
 def _options(dialect: Dialect) -> dict[str, str]:
     options = {"sep": dialect.separator, "quote": dialect.quote, "escape": dialect.quote}
     # Left to itself, Spark writes LF and reads both LF and CRLF.

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.sources.csv_files import read_csv
-
-FileFormat = Literal["parquet", "csv"]
+from tablewright.sources.parsed import Parsed
 
 SCHEMAS = {
     "purchases": "customer_id bigint, ymd int, qty bigint, amt double, loaded_on date",
@@ -39,27 +36,34 @@ SCHEMAS = {
     ),
     "matrix_cells": "matrix_id bigint, side string, i bigint, j bigint, v double",
     "track_points": "point_id bigint, track_id bigint, step_no int, pos_x double, pos_y double",
+    "booking_notes": "note_id bigint, note_text string, period_text string",
 }
 # Tables with free text, whose CSV files cannot be split at line ends.
 _HOLD_LINE_BREAKS = {"passengers"}
 
 
-def read_input(
+def read_csv_table(
     spark: SparkSession,
     path: str,
     table: str,
-    file_format: FileFormat = "parquet",
     *,
     infer_types: bool = False,
-) -> DataFrame:
-    """Read Parquet files, or CSV files with a header, as one of the known tables.
+    multi_line: bool | None = None,
+) -> Parsed:
+    """Read CSV files with a header as one of the known tables, or with the types that they suggest.
+
+    Unless ``multi_line`` says otherwise, only tables with free text may have line ends in a field.
+    """
+    breaks = table in _HOLD_LINE_BREAKS if multi_line is None else multi_line
+    return read_csv(spark, path, None if infer_types else SCHEMAS[table], multi_line=breaks)
+
+
+def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet files with the declared types of a table, if it has any.
 
-    With ``infer_types``, or for a table without a declared schema, the files decide the types. A
-    declared column that the files lack is not made up, so that a job which needs it fails.
+    A declared column that the files lack is not made up, so that a job which needs it fails.
     """
-    schema = None if infer_types else SCHEMAS.get(table)
-    if file_format == "csv":
-        return read_csv(spark, path, schema, multiLine=table in _HOLD_LINE_BREAKS)
+    schema = SCHEMAS.get(table)
     stored = spark.read.parquet(path)
     if schema is None:
         return stored

@@ -5,11 +5,13 @@ Files read from a folder have their path as ``file_id``.
 
 from __future__ import annotations
 
+import codecs
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName
+from tablewright.functions.columns import ColumnOrName, as_column
 from tablewright.operators.skew import join_back
 from tablewright.workspace import materialize
 
@@ -20,8 +22,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataF
     A large file is read in splits by many tasks. Each counts its own lines, and the line counts of
     the splits before it are added. The encoding must end lines with ASCII bytes, as GBK does.
     """
-    raw = F.col("value")
-    text = raw if encoding == "utf-8" else decode(raw.cast("binary"), encoding)
+    text = decode(F.col("value").cast("binary"), encoding)
     lines = materialize(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_id"),
@@ -51,7 +52,10 @@ def decode(content: ColumnOrName, encoding: str) -> Column:
     """Bytes as text, with U+FFFD for broken ones.
 
     ``F.decode`` fails the job on those, and knows encodings such as GBK only in a legacy mode.
+    So all but UTF-8 are decoded in Python.
     """
+    if codecs.lookup(encoding).name == "utf-8":
+        return F.make_valid_utf8(as_column(content).cast("string"))
 
     @F.arrow_udf("string")
     def to_text(contents: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tablewright.plans.credit.features import BEHAVIOURS, LOOK_BACKS
+from tablewright.plans.credit.records import BEHAVIOURS, LOOK_BACKS
 from tablewright.sources.tables import SCHEMAS
 from tests.awkward_files import FILES, PAGES
 from tests.support import INF, NAN, arrow_table
@@ -78,6 +78,8 @@ BOOKINGS = [
     "Dec 31, 2023 12:00 AM",
     "Mar 5, 2023 13:05 PM",
 ]
+PERIODS = [None, "", " 2023 ", "1000", "0999", "3000", "2999-12", "2023-7", "2023-07", "2023-13"]
+PERIODS += ["2023-00", "2021q4", "2023-Q3", "2023Q5", "2023Q0", "\t2023", "2023\n", "２０２３", "2023-"]
 NAMES = [None, "", "o'neil-SMITH, élan", "Straße", "aßßb", "\U0001f600ab3cd", "李 LI"]
 ZONES = [
     None,
@@ -221,6 +223,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     write("readings", 400, reading, copies=60)
     write("macro_quarters", len(quarters), quarter)
     write("passengers", 200, passenger)
+    write("booking_notes", len(PERIODS), lambda n: (n, BOOKINGS[n], PERIODS[n]))
     write("matrix_cells", 400, cell, copies=30)
     write("track_points", 150, point)
     write("embeddings", 40, embedding, schema="vec_id bigint, embedding array<float>, label int")

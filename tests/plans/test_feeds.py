@@ -11,6 +11,8 @@ from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pytest
+
 from tablewright.plans.credit.records import credit_export_load, load_records, read_exports
 from tablewright.plans.feeds import delimited, documents, movies, pages
 from tablewright.sources.delimited import Dialect
@@ -222,6 +224,21 @@ def test_credit_exports_with_faults(spark, awkward_dir):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("words", [0, 11, 100])
+def test_credit_types_hold_at_any_share_of_misfits(spark, words):
+    records = [f"{n},{'high' if n < words else 600},{n if n else 'none'}" for n in range(100)]
+    texts = ["custid,bureau_score,remark", *records, ",1,x", "1,2"]
+    lines = [(0, *line) for line in enumerate(texts)]
+    schema = "file_id long, line_no int, line_text string"
+    borrowers, rejected = read_exports(table(spark, schema, lines))
+    assert borrowers.dtypes[3:] == [("bureau_score", "double"), ("remark", "string")]
+    expected = [(n, None if n < words else 600.0, str(n or "none")) for n in range(100)]
+    assert_rows(borrowers.drop("saved_index", "status"), expected)
+    faults = [(",1,x", "custid"), ("1,2", "field count")]
+    faults += [(record, "bureau_score") for record in records[:words]]
+    assert_rows(rejected.select("line_text", "fault"), faults)
+
+
 def test_credit_exports_match_the_credit_table(spark, data_dir):
     expected = {}
     for _, raw in bodies(data_dir, "credit", "raw_bytes"):
