@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tablewright.sources.csv_files import read_csv, write_csv
 from tablewright.sources.delimited import Dialect
 from tablewright.sources.json_documents import parse_objects
-from tablewright.sources.markup import table_cells, xml_records
+from tablewright.sources.markup import links, table_cells, xml_records
 from tablewright.sources.text import read_files, read_lines
-from tests.support import assert_rows, evaluate, settings, table
+from tests.support import assert_rows, evaluate, planned, settings, table
 
 FILES = "file_id long, body string"
 
@@ -42,7 +42,7 @@ def test_types_are_inferred_past_all_null_markers(spark, tmp_path):
         "NA,1e-3,NULL,2023-03-12 02:30:00,false,7,N/A\n"
         "-9,,,,,bar,\n"
     )
-    df = read_csv(spark, str(tmp_path), column_markers={"n": ["-9"], "word": ["foo"]})
+    df, _ = read_csv(spark, str(tmp_path), column_markers={"n": ["-9"], "word": ["foo"]})
     types = ["bigint", "double", "date", "timestamp_ntz", "boolean", "string", "string"]
     assert [data_type for _, data_type in df.dtypes] == types
     expected = [
@@ -53,11 +53,29 @@ def test_types_are_inferred_past_all_null_markers(spark, tmp_path):
     assert_rows(df, expected)
 
 
-def test_declared_columns_are_taken_by_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('extra,ports,id\nx,"[1, null]",7\ny,,seven\n')
-    df = read_csv(spark, str(tmp_path), "id int, ports array<int>, absent date")
-    assert df.columns == ["id", "ports"]
-    assert_rows(df, [(7, [1, None]), (None, None)])
+def test_declared_columns_are_taken_by_name_and_misfits_are_rejected(spark, tmp_path):
+    good = ['x,"[1, null]",2.0', "x,[ 1. nan],9007199254740993.0", "x,[],1e+16", ",,"]
+    bad = {
+        "x,,seven": "id",
+        "x,,2.5": "id",
+        "x,,9223372036854775808": "id",
+        "x,[1 two],?": "id, ports",
+        "x,,1,surplus": "field count",
+        "x": "field count",
+    }
+    (tmp_path / "a.csv").write_text("\n".join(["extra,ports,id", *good, *bad]))
+    df, rejected = read_csv(spark, str(tmp_path), "id long, ports array<int>, absent date")
+    assert df.dtypes == [("id", "bigint"), ("ports", "array<int>")]
+    assert_rows(df, [(2, [1, None]), (2**53 + 1, [1, None]), (10**16, []), (None, None)])
+    assert_rows(rejected.select("record_text", "fault"), bad.items())
+    assert rejected.first().file.endswith("a.csv")
+
+
+def test_broken_utf8_is_replaced_without_python(spark, tmp_path):
+    (tmp_path / "page").write_bytes("é".encode() + b"\xff!")
+    files = read_files(spark, str(tmp_path), "UTF8")
+    assert_rows(files.select("body"), [("é\ufffd!",)])
+    assert "Python" not in planned(files)
 
 
 @pytest.mark.parametrize("header", [True, False])
@@ -66,7 +84,7 @@ def test_csv_round_trip(spark, tmp_path, header):
     rows = [(2**62 + 1, ' a::b "c" \\'), (2, "two\nlines"), (3, None), (None, "é")]
     layout = {"header": header, "dialect": Dialect(separator="::")}
     write_csv(table(spark, schema, rows), path, null_text="NULL", **layout)
-    assert_rows(read_csv(spark, path, schema, multiLine=True, **layout), rows)
+    assert_rows(read_csv(spark, path, schema, multi_line=True, **layout).accepted, rows)
     with pytest.raises(AnalysisException, match="already exists"):
         write_csv(table(spark, schema, rows), path)
 
@@ -91,11 +109,32 @@ def test_absurdly_long_character_numbers_do_not_fail_the_job(spark):
     assert_rows(cells.select("cell_text"), [("A\ufffd\U0001f600",)])
 
 
+def test_link_targets_are_decoded_as_attributes(spark):
+    targets = {
+        "/s?q=1&region=eu&section=2&timestamp=3": "/s?q=1&region=eu&section=2&timestamp=3",
+        "/s?a&amp;b&copy=1&copy;&copy/&#38;&#x41;&nothing;": "/s?a&b&copy=1©©/&A&nothing;",
+        "/odd<![x]": "/odd<![x]",
+    }
+    page = "".join(f'<a data-href=no title="href=no" HREF = "{raw}">' for raw in targets)
+    page += '<![if IE]><script src="a"/><a href=scripted></script>'
+    found = links(table(spark, FILES, [(1, page)]), [], "body")
+    assert_rows(found.select("link_no", "href"), enumerate(targets.values()))
+
+
 def test_xml_records_by_tag_without_the_skipped_fields(spark):
-    files = table(spark, FILES, [(1, "<r><row><a> 1 </a><b>2</b><c/></row><x/></r>"), (2, "<r>")])
-    records, rejected = xml_records(files, "row", skip=["b"])
-    assert [tuple(row) for row in records.collect()] == [(1, 0, {"a": "1", "c": None})]
-    assert_rows(rejected, [(2, "<r>")])
+    sound = [
+        "<r><row n='1'><a unit='m'> 1 </a><b>2</b><c/></row><x/></r>",
+        "<?xml version='1.0'?>\n<!-- c --><!DOCTYPE r><r a='>'><row/>x<row>y</row></r ><!---->",
+        "<r xmlns:n='u'><row><n:a>no</n:a><a>1<!-- c -->2 &lt;<![CDATA[ & ]]> 3</a></row></r>",
+        "<r/>\n",
+    ]
+    broken = [None, "", "<r>", "<r/><r/>", "<r></r><r></r>", "x<r/>", "<r><a></b></r>", "<r></s>"]
+    broken += ["<r><x>&nbsp;</x></r>", "<r><x a=1/></r>", "<root></root><root></root>"]
+    files = table(spark, FILES, enumerate(sound + broken))
+    records, rejected = xml_records(files, "row", ["a", "b", "c"], skip=["b"])
+    expected = [(0, 0, "1"), (1, 0, None), (1, 1, None), (2, 0, "12 < &  3")]
+    assert_rows(records, [(*row, None, None) for row in expected])
+    assert_rows(rejected.select("body"), zip(broken))
 
 
 def test_a_field_of_another_type_does_not_reject_a_document(spark):
