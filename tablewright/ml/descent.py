@@ -14,11 +14,12 @@ _REMEMBERED_STEPS = 20
 
 
 def minimize_together(
-    objective: Objective, start: np.ndarray, tolerance: float = 1e-4, max_passes: int = 100
+    objective: Objective, start: np.ndarray, tolerance: float = 1e-4, max_passes: int = 1_000
 ) -> np.ndarray:
     """L-BFGS with one evaluation per step; a step that doesn't descend is cut short next time.
 
-    It ends when no function is expected to fall by more than the share ``tolerance`` any more.
+    It ends when no function is expected to fall by more than the share ``tolerance`` any more,
+    and raises if ``max_passes`` steps don't get there.
     """
     point = start
     value, gradient = objective(point)
@@ -27,7 +28,7 @@ def minimize_together(
     for _ in range(max_passes):
         direction = _newton_direction(gradient, history)
         if np.all(_dot(gradient, direction).ravel() <= tolerance * value):
-            break
+            return point
         trial = point - length * direction
         trial_value, trial_gradient = objective(trial)
         # Even a step that went too far has measured the curvature along its way.
@@ -35,7 +36,7 @@ def minimize_together(
         better = (trial_value <= value)[:, None]
         point, gradient = np.where(better, trial, point), np.where(better, trial_gradient, gradient)
         value, length = np.minimum(trial_value, value), np.where(better, 1.0, length / 2)
-    return point
+    raise RuntimeError(f"the solver did not converge in {max_passes} passes")
 
 
 def _newton_direction(

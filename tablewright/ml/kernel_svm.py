@@ -10,10 +10,11 @@ and fold. These models are all fitted together, so that the whole grid takes a f
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from tablewright.operators.expand import small_table
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.partials import as_matrix, reduce_to_array
 from tablewright.operators.sampling import random_subset
-from tablewright.workspace import materialize
+from tablewright.workspace import cached
 
 LANDMARKS = 256
 # The corner of the hinge is rounded over this distance on either side.
@@ -90,9 +91,9 @@ class KernelSvm:
         """Fit with the kernel ``exp(-gamma * d)``; by default gamma is 1 over the inputs."""
         landmarks = Landmarks.fit(train, key, LANDMARKS, seed)
         gamma = gamma or 1 / len(landmarks.mean)
-        examples = materialize(_examples(train.withColumn("fold", F.lit(0)), label))
         grid = _Grid(landmarks, [gamma], np.array([cost]), np.array([_NO_FOLD]))
-        return cls(landmarks, gamma, grid.fit(examples)[0, 0, 0])
+        with cached(_examples(train.withColumn("fold", F.lit(0)), label)) as examples:
+            return cls(landmarks, gamma, grid.fit(examples)[0, 0, 0])
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the signed margin as ``score``, and ``predicted``, which is 1 where it is above 0."""
@@ -105,6 +106,14 @@ class KernelSvm:
         return scored.withColumn("predicted", (F.col("score") > 0).cast("int"))
 
 
+class Tuning(NamedTuple):
+    """The best model, a row for each setting tried, and every model by its gamma and cost."""
+
+    best: KernelSvm
+    settings: DataFrame
+    models: Mapping[tuple[float, float], KernelSvm]
+
+
 def tune_kernel_svm(
     train: DataFrame,
     key: str,
@@ -113,10 +122,12 @@ def tune_kernel_svm(
     costs: Sequence[float],
     folds: int = 5,
     seed: int = SEED,
-) -> tuple[KernelSvm, DataFrame]:
-    """The best setting by cross-validated accuracy, refitted on all rows, and a row per setting.
+    also_gammas: Sequence[float] = (),
+) -> Tuning:
+    """Find the best setting by cross-validated accuracy, and refit each setting on all rows.
 
     Each class is spread evenly over the folds. Ties go to the smaller cost, then the smaller gamma.
+    Models with ``also_gammas`` don't compete, but share the landmarks and the passes.
     """
     landmarks = Landmarks.fit(train, key, LANDMARKS, seed)
     order = [label, random_bits([key], seed, "folds")]
@@ -125,9 +136,11 @@ def tune_kernel_svm(
     examples = training_layout(_examples(dealt, label, key), key).drop(key)
 
     # One more model per setting leaves no fold out, which makes the refit part of the same passes.
-    grid = _Grid(landmarks, gammas, np.array(costs, float), np.array([*range(folds), _NO_FOLD]))
-    weights = grid.fit(examples)
-    correct, seen = reduce_to_array(examples, partial(grid.count_correct, weights))[..., :folds]
+    all_gammas, left_out = [*gammas, *also_gammas], np.array([*range(folds), _NO_FOLD])
+    grid = _Grid(landmarks, all_gammas, np.array(costs, float), left_out)
+    with cached(examples):
+        weights = grid.fit(examples)
+        correct, seen = reduce_to_array(examples, partial(grid.count_correct, weights))[..., :folds]
     accuracy = correct / np.maximum(seen, 1)
     mean_accuracy = accuracy.mean(axis=-1)
 
@@ -148,8 +161,12 @@ def tune_kernel_svm(
         "gamma: double, svm_cost: double, n_train: bigint, fold_accuracy: array<double>,"
         " cv_accuracy: double, is_best: boolean"
     )
-    refitted = KernelSvm(landmarks, gammas[best[0]], weights[best][folds])
-    return refitted, small_table(train.sparkSession, records, schema)
+    models = {
+        (gamma, cost): KernelSvm(landmarks, gamma, weights[i, j, folds])
+        for (i, gamma), (j, cost) in product(enumerate(all_gammas), enumerate(costs))
+    }
+    table = small_table(train.sparkSession, records, schema)
+    return Tuning(models[gammas[best[0]], costs[best[1]]], table, models)
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,7 @@ from tablewright.functions.columns import ColumnOrName, as_column, literal_array
 from tablewright.functions.vectors import inner
 from tablewright.ml.preparation import FEATURES
 from tablewright.operators.partials import as_matrix, reduce_to_array
+from tablewright.workspace import cached
 
 _MAX_PASSES = 200
 # Newton's method squares its error, so one more step from here reaches the limit of doubles.
@@ -58,11 +59,12 @@ def fit_logistic(
         (2 * as_column(label).cast("double") - 1).alias("sign"),
         (F.lit(1) if weight is None else as_column(weight)).alias("times"),
     )
-    extremes = examples.agg(F.max(F.size("inputs")), F.min("sign"), F.max("sign"))
-    width, lowest, highest = extremes.first()
-    if lowest == highest:
-        return Logistic([0.0] * width, lowest * math.inf)
-    *weights, intercept = _newton(examples, np.diag([1 / cost] * width + [0.0])).tolist()
+    with cached(examples):
+        extremes = examples.agg(F.max(F.size("inputs")), F.min("sign"), F.max("sign"))
+        width, lowest, highest = extremes.first()
+        if lowest == highest:
+            return Logistic([0.0] * width, lowest * math.inf)
+        *weights, intercept = _newton(examples, np.diag([1 / cost] * width + [0.0])).tolist()
     return Logistic(weights, intercept)
 
 

@@ -11,15 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
-from tablewright.functions.lookups import position_in
-from tablewright.functions.numeric import clip, finite
 from tablewright.operators.cleaning import mask_non_finite
 from tablewright.operators.expand import small_table
-from tablewright.operators.ranking import top_k_per_group
-from tablewright.operators.reshape import melt
 from tablewright.operators.sampling import train_test_split
 from tablewright.operators.selection import FLOAT, INTEGER, TEXT, columns_of_kind
-from tablewright.operators.summaries import value_counts
+from tablewright.operators.skew import look_up
 from tablewright.workspace import materialize
 
 FEATURES = "features"
@@ -29,8 +25,6 @@ SEED = 2018
 TEST_SHARE = 0.3
 
 MISSING_TEXT = "null"
-# Trees take at most 32 values per category column by default, and one stands for all others.
-_NAMED_CATEGORIES = 31
 
 _ROWS_PER_PARTITION = 250_000
 _SMALL_PARTITION_ROWS, _SMALL_PARTITIONS = 5_000, 8
@@ -93,9 +87,15 @@ class FillValues:
             | dict.fromkeys(columns_of_kind(chosen, TEXT), MISSING_TEXT)
         )
 
+    @classmethod
+    def from_table(cls, saved: DataFrame) -> FillValues:
+        """The inverse of ``table``."""
+        rows = saved.collect()
+        return cls({name: number if text is None else text for name, number, text in rows})
+
     def transform(self, df: DataFrame) -> DataFrame:
         """The table with these columns filled."""
-        return mask_non_finite(df, self.values).fillna(dict(self.values))
+        return mask_non_finite(df, self.values).fillna(dict(self.values)) if self.values else df
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per ``feature`` with its ``fill_number`` or ``fill_text``."""
@@ -108,32 +108,32 @@ class FillValues:
 
 
 @dataclass(frozen=True)
-class CategoryCodes:
-    """The commonest values of text columns, which trees split on as unordered categories."""
+class TargetMeans:
+    """For each value of some text columns, however many there are, the mean of the target.
+
+    The best split of categories for a squared loss is a threshold on these means, so trees lose
+    nothing by getting them as numbers.
+    """
 
-    levels: Mapping[str, Sequence[str]]
+    per_value: Mapping[str, DataFrame]
+    overall: float
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> CategoryCodes:
-        """Find the values that get a code of their own."""
-        counts = value_counts(melt(df, [], columns), "value", ["variable"])
-        order = [F.desc("n_rows"), "value"]
-        common = top_k_per_group(counts, ["variable"], order, _NAMED_CATEGORIES).collect()
-        return cls(
-            {name: sorted(row.value for row in common if row.variable == name) for name in columns}
-        )
+    def fit(cls, df: DataFrame, columns: Sequence[str], target: str) -> TargetMeans:
+        """Null is a value like any other."""
+        mean = F.avg(target).alias("_mean")
+        per_value = {name: materialize(df.groupBy(name).agg(mean)) for name in columns}
+        return cls(per_value, df.agg(mean).first()[0])
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the values by codes; null, rare and unseen values share the code 0."""
-        for name, levels in self.levels.items():
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-            code = (position_in(name, levels) + 1).cast("double")
-            df = df.withColumn(name, code).withMetadata(name, nominal)
+        """Replace the values by their means, and unseen ones by the overall mean."""
+        mean = F.coalesce("_mean", F.lit(self.overall))
+        for name, means in self.per_value.items():
+            df = look_up(df, means, [name]).withColumn(name, mean).drop("_mean")
         return df
 
 
 def _finite_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    value = finite("value")
     # Rounding could put the mean of a constant column beside its value, and make it vary.
-    mean = clip(F.avg(value), F.min(value), F.max(value))
-    return dict(melt(df, [], columns).groupBy("variable").agg(mean).collect())
+    means = ["least(greatest(avg({0}), min({0})), max({0}))".format(quoted(c)) for c in columns]
+    return dict(zip(columns, mask_non_finite(df).selectExpr(*means).first()))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import clip
 from tablewright.ml.preparation import FEATURES, SEED, FillValues, assemble, training_layout
 
+# Thresholds that a boosted tree may choose from, per input.
+_SPLIT_CANDIDATES = 256
+
 
 def fit_boosted_regressor(
     train: DataFrame,
@@ -24,7 +27,10 @@ def fit_boosted_regressor(
     learning_rate: float = 0.1,
     seed: int = SEED,
 ) -> GBTRegressionModel:
-    """Trees fitted in turn, each on a ``subsample`` of the rows. Adds ``predicted_<target>``."""
+    """Trees fitted in turn, each on a ``subsample`` of the rows. Adds ``predicted_<target>``.
+
+    The first tree counts in full, and each later one by ``learning_rate``.
+    """
     estimator = GBTRegressor(
         labelCol=target,
         predictionCol=f"predicted_{target}",
@@ -32,7 +38,9 @@ def fit_boosted_regressor(
         subsamplingRate=subsample,
         maxIter=trees,
         maxDepth=depth,
-        stepSize=learning_rate,
+        maxBins=_SPLIT_CANDIDATES,
+        # MLlib fits its trees to twice the residual of a squared loss.
+        stepSize=learning_rate / 2 if loss == "squared" else learning_rate,
         seed=seed,
     )
     return estimator.fit(train.select(FEATURES, target))

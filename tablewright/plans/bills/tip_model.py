@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.ml.preparation import (
     IS_TEST,
-    CategoryCodes,
     FillValues,
+    TargetMeans,
     assemble,
     hold_out,
     training_layout,
@@ -31,8 +31,8 @@ def predict_tips(
     complete = with_known_keys(bills, ["tip", "total_bill"]).select("bill_id", "tip", *inputs)
     rows = hold_out(complete, "bill_id")
     fills = FillValues.fit(training_rows(rows), NUMBERS)
-    codes = CategoryCodes.fit(training_rows(rows), CATEGORIES)
-    coded = training_layout(codes.transform(fills.transform(rows)), "bill_id")
+    means = TargetMeans.fit(training_rows(rows), CATEGORIES, "tip")
+    coded = training_layout(means.transform(fills.transform(rows)), "bill_id")
     examples = assemble(coded, inputs)
     model = fit_boosted_regressor(training_rows(examples), "tip", loss=loss, subsample=subsample)
     return model.transform(examples).select("bill_id", "tip", IS_TEST, "predicted_tip")

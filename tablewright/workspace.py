@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,3 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
         context.setCheckpointDir(folder)
     # With its old column identities, the copy could not always be joined to its own source.
     return df.checkpoint().toDF(*df.columns)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors while it is read again and again. Lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.ml.classifiers import fit_tree
+from tablewright.ml.classifiers import fit_forest, fit_tree
 from tablewright.ml.descent import minimize_together
 from tablewright.ml.kernel_svm import KernelSvm
 from tablewright.ml.logistic import fit_logistic
 from tablewright.ml.metrics import classification_metrics, roc_curve
-from tablewright.ml.preparation import CategoryCodes, assemble, hold_out
+from tablewright.ml.preparation import TargetMeans, assemble, hold_out
 from tablewright.ml.regressors import fit_boosted_regressor, impute_with_forest
 from tablewright.ml.scorecard import Scorecard
 from tablewright.ml.screening import select_by_importance, woe_table
@@ -98,11 +98,48 @@ def test_weight_of_evidence_with_class_weights_and_a_pure_bin(spark):
     assert_rows(only_good.select("woe", "iv_part"), [(None, None)] * 2)
 
 
-def test_rare_null_and_unseen_categories_share_a_code(spark):
-    train = table(spark, "kind string", [(f"{n:02}",) for n in [*range(40), *range(9, 40)]])
-    new = table(spark, "kind string", [("09",), ("39",), ("08",), ("new",), (None,)])
-    coded = CategoryCodes.fit(train, ["kind"]).transform(new)
-    assert rows_of(coded) == [(1,), (31,), (0,), (0,), (0,)]
+def test_a_solver_that_runs_out_of_passes_says_so():
+    curvature = np.logspace(-4, 4, 200)[None]
+
+    def objective(points):
+        return 1 + np.sum(curvature * (points - 1) ** 2, axis=1) / 2, curvature * (points - 1)
+
+    with pytest.raises(RuntimeError, match="did not converge in 100 passes"):
+        minimize_together(objective, np.zeros((1, 200)), tolerance=1e-12, max_passes=100)
+
+
+def test_sixty_categories_with_different_targets_stay_apart(spark):
+    kinds = [*map(str, range(59)), None]
+    rows = [(kind, target + step) for target, kind in enumerate(kinds) for step in (-0.5, 0.5)]
+    train = table(spark, "kind string, y double", rows).coalesce(1)
+    means = TargetMeans.fit(train, ["kind"], "y")
+    new = table(spark, "kind string, y double", [*zip(kinds, map(float, range(60))), ("new", 29.5)])
+    assert means.transform(new).where("kind != y").isEmpty()
+    examples = assemble(means.transform(train), ["kind"])
+    model = fit_boosted_regressor(examples, "y", trees=1, depth=8)
+    assert model.transform(examples).select("predicted_y").distinct().count() == 60
+
+
+def test_a_boosting_step_removes_the_learning_rate_of_the_residual(spark):
+    rows = assemble(table(spark, "x int, y double", [(0, 0.0), (1, 2.0), (2, 100.0)]), ["x"])
+    model = fit_boosted_regressor(rows, "y", trees=2, depth=1, learning_rate=0.1)
+    assert model.transform(rows).where("x = 0").first().predicted_y == pytest.approx(0.9)
+
+
+@pytest.mark.parametrize("fit", [fit_tree, fit_forest])
+def test_trees_are_unpruned_but_learn_from_a_bounded_draw(spark, fit):
+    generator = np.random.default_rng(8)
+    rows = examples(spark, generator.normal(size=(400, 2)), generator.random(400) < 0.5).coalesce(1)
+
+    def trees(classifier):
+        return getattr(classifier.model, "trees", [classifier.model])
+
+    assert min(tree.depth for tree in trees(fit(rows, "label"))) > 8
+    bounded, again = (fit(rows, "label", max_rows=20) for _ in range(2))
+    assert max(tree.numNodes for tree in trees(bounded)) < 2 * 20
+    scores = rows_of(bounded.predict(rows).select("id", "score"))
+    assert len(scores) == 400
+    assert_rows(again.predict(rows).select("id", "score"), scores)
 
 
 def test_boosted_regression_takes_its_loss_and_subsample(spark):

@@ -133,6 +133,13 @@ def test_whole_credit_risk_job(spark, data_dir, output):
     assert written("boosted_roc")[["tpr", "fpr"]].max().tolist() == [1, 1]
 
 
+def test_without_a_telling_feature_all_models_predict_the_majority(spark, output):
+    records = spark.range(20).selectExpr("id AS custid", "1 AS status", "id / 2 AS savings")
+    summary = risk.run_credit_risk(spark, records, output)
+    counts = summary.select("model", "features", "n_train", "tp", "fp", "fn", "tn")
+    assert_rows(counts, [(name, [], 14, 6, 0, 0, 0) for name in risk.MODELS])
+
+
 def test_importance_finds_the_signal_and_not_the_noise(spark, data_root):
     result = features.credit_select_by_importance(spark, str(data_root / "sf0.1"))
     rows = result.toPandas().set_index("feature")
