@@ -1,8 +1,8 @@
 """Run a caller's own Python functions on cells, rows and groups, in Arrow batches.
 
 Prefer column expressions wherever they can say the same. Extra arguments are passed on to the
-function. A group may be too large for one task, so group functions see it in pieces: a
-``GroupSummary`` condenses the pieces, and the other functions work from that summary.
+function. A group may be too large for one task, so no function ever sees a whole one. Its pieces
+are condensed and merged: to one record by a ``GroupSummary``, to a table by a ``TableFunction``.
 """
 
 from __future__ import annotations
@@ -20,15 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablewright.functions.columns import ColumnOrName
 from tablewright.operators.skew import look_up, row_salt
+from tablewright.session import shuffle_partitions
 from tablewright.workspace import materialize
 
 Record = Mapping[str, Any]
+Keyed = tuple[Record, pd.DataFrame]
 
 _GROUPS_PER_BATCH = 10_000
+_TABLES_PER_BATCH = 100
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,26 @@ class GroupSummary:
     schema: str
 
 
+@dataclass(frozen=True)
+class TableFunction:
+    """How to turn a group into a table of any length with the columns ``schema``.
+
+    ``of_piece`` reduces some of its rows to a few rows of ``partial_schema``. ``merge`` reduces
+    several such results, stacked in any order, to one. ``finish`` makes the table of the last.
+    """
+
+    of_piece: Callable[..., pd.DataFrame]
+    merge: Callable[..., pd.DataFrame]
+    partial_schema: str
+    finish: Callable[..., pd.DataFrame]
+    schema: str
+
+    @classmethod
+    def selecting(cls, choose: Callable[..., pd.DataFrame], schema: str) -> TableFunction:
+        """For a choice of rows, such as the top few, that may be made again among the chosen."""
+        return cls(choose, choose, schema, lambda rows, *args, **kwargs: rows, schema)
+
+
 def map_cells(
     column: ColumnOrName, function: Callable[..., Any], data_type: str, *args: Any, **kwargs: Any
 ) -> Column:
@@ -93,19 +116,61 @@ def summarize_groups(
     return per_task.repartition(*by).sortWithinPartitions(*by).mapInArrow(combine, schema)
 
 
-def transform_groups(
+def apply_to_groups(
+    df: DataFrame,
+    by: Sequence[str],
+    function: TableFunction,
+    *args: Any,
+    group_keys: bool = True,
+    **kwargs: Any,
+) -> DataFrame:
+    """Each group's table, with ``row_no`` from 0 and, if ``group_keys``, the keys in front.
+
+    Extra arguments go to all three steps of the function.
+    """
+    keys = df.select(*by).schema
+    partial, final = map(StructType.fromDDL, (function.partial_schema, function.schema))
+    partials = StructType([*keys, *partial])
+    numbered = [StructField("row_no", IntegerType()), *final]
+    results = StructType([*keys, *numbered] if group_keys else numbered)
+    partial_fields, result_fields = to_arrow_schema(partials), to_arrow_schema(results)
+
+    def merge_two(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return function.merge(pd.concat([a, b], ignore_index=True), *args, **kwargs)
+
+    def reduced(batches: Iterable[pa.RecordBatch], step: Callable) -> Iterator[Keyed]:
+        pieces = (piece for batch in batches for piece in _pieces(batch, by, by))
+        for key, run in groupby(pieces, key=itemgetter(0)):
+            yield key, reduce(merge_two, (step(piece, *args, **kwargs) for _, piece in run))
+
+    def condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _stacked(reduced(batches, function.of_piece), partial_fields)
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = reduced(batches, function.merge)
+        tables = ((key, function.finish(rows, *args, **kwargs)) for key, rows in merged)
+        return _stacked(tables, result_fields)
+
+    per_task = _in_runs(df, by).mapInArrow(condense, partials)
+    dealt = per_task.repartition(shuffle_partitions(df.sparkSession), *by)
+    return dealt.sortWithinPartitions(*by).mapInArrow(combine, results)
+
+
+def map_rows_with_summary(
     df: DataFrame,
     by: Sequence[str],
     summaries: DataFrame,
-    function: Callable[..., Record | pd.DataFrame],
+    per_row: Callable[..., Record | pd.DataFrame],
     schema: str,
     *args: Any,
     **kwargs: Any,
 ) -> DataFrame:
-    """Add the columns ``schema`` by calling ``function(piece, summary, ...)`` on all pieces.
+    """Add the columns ``schema``, each row's from that row and the summary of its group.
 
-    ``summaries`` has one row per group, as from ``summarize_groups``; the function gets that row
-    as a dictionary. For each new column it returns one value, or one for each row of the piece.
+    ``summaries`` has one row per group, as from ``summarize_groups``. ``per_row(rows, summary,
+    ...)`` gets any few rows of a group at a time, and returns for each new column one value, or one
+    for each row. It must not relate these rows to each other: for ranks use ``with_ranks``, and for
+    shifts and running totals ``over_series``.
     """
     facts, added = summaries.columns, StructType.fromDDL(schema)
     kept, new_fields = df.columns, to_arrow_schema(added)
@@ -113,7 +178,7 @@ def transform_groups(
     def transform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = [
-                (function(piece, summary, *args, **kwargs), len(piece))
+                (per_row(piece, summary, *args, **kwargs), len(piece))
                 for summary, piece in _pieces(batch, by, facts)
             ]
             extended = batch.select(kept)
@@ -127,22 +192,17 @@ def transform_groups(
     return runs.mapInArrow(transform, StructType([*df.schema, *added]))
 
 
-def apply_to_small_groups(
-    df: DataFrame,
-    by: Sequence[str],
-    function: Callable[..., pd.DataFrame],
-    schema: str,
-    *args: Any,
-    max_rows: int = 1_000_000,
-    **kwargs: Any,
-) -> DataFrame:
-    """The rows of ``function(group, ...)``, for functions that need a group all at once.
-
-    The sizes are checked first, and a group of more than ``max_rows`` is an error.
-    """
-    if not df.groupBy(*by).count().where(F.col("count") > max_rows).isEmpty():
-        raise ValueError(f"a group has more than {max_rows} rows; use transform_groups")
-    return df.groupBy(*by).applyInPandas(lambda group: function(group, *args, **kwargs), schema)
+def _stacked(tables: Iterator[Keyed], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The tables of many groups, with such of their keys and row numbers as the schema names."""
+    while chunk := list(islice(tables, _TABLES_PER_BATCH)):
+        columns = {name: [] for name in schema.names}
+        for key, rows in chunk:
+            added = {name: [value] * len(rows) for name, value in key.items()}
+            added["row_no"] = range(len(rows))
+            for name, values in columns.items():
+                values += added[name] if name in added else rows[name].tolist()
+        arrays = [pa.array(columns[field.name], field.type, from_pandas=True) for field in schema]
+        yield pa.record_batch(arrays, schema)
 
 
 def _per_value(function: Callable[[Any], Any], data_type: str) -> Callable[..., Column]:
@@ -167,6 +227,8 @@ def _pieces(
     """Each run of rows with equal keys: its ``shared`` values, and its rows without the extras."""
     codes = [batch.column(key).dictionary_encode(null_encoding="encode").indices for key in by]
     starts = np.flatnonzero(np.diff(np.array(codes), prepend=-1).any(axis=0))
-    rows = batch.drop_columns([name for name in shared if name not in by]).to_pandas()
+    extras = [name for name in shared if name not in by]
+    # As floats, the integers of a column with gaps would lose their last digits.
+    rows = batch.drop_columns(extras).to_pandas(integer_object_nulls=True)
     pieces = (rows.iloc[start:end] for start, end in pairwise([*starts, len(rows)]))
     return zip(batch.select(list(shared)).take(starts).to_pylist(), pieces)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +13,24 @@ from tablewright.functions.aggregates import weighted_mean
 from tablewright.functions.lookups import position_in
 from tablewright.operators.expand import expand_grid
 from tablewright.operators.grouping import demean, minmax_scale, summarize
-from tablewright.operators.joins import reindex
+from tablewright.operators.joins import reindex, union_rows
 from tablewright.operators.quantiles import QUARTILES, quantiles
 from tablewright.operators.ranking import Rank, with_ranks
 from tablewright.operators.summaries import most_frequent
 from tablewright.operators.user_functions import (
     GroupSummary,
     Record,
+    TableFunction,
+    apply_to_groups,
     map_cells,
     map_rows,
+    map_rows_with_summary,
     summarize_groups,
-    transform_groups,
 )
 from tablewright.plans.bills.rates import MEALS, WEEKDAYS, load_bills, with_tip_pct
 
 VENUE = ["venue_id"]
+_TALLY = ["low", "high", "n", "total"]
 
 
 def paid_bills(bills: DataFrame, above: float = 0.0) -> DataFrame:
@@ -95,7 +99,7 @@ def venue_user_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         "n long, tip_mean double, tip_squares double, smallest_bill double, largest_bill double",
     )
     venues, scores = summarize_groups(bills, VENUE, summary), "venue_range double, tip_norm double"
-    scored = transform_groups(bills, VENUE, venues, _score_bills, scores, lost_degrees=1)
+    scored = map_rows_with_summary(bills, VENUE, venues, _score_bills, scores, lost_degrees=1)
     return scored.select(
         "bill_id",
         "venue_id",
@@ -106,6 +110,53 @@ def venue_user_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def venue_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two pandas functions that turn each venue's bills into a table of another length.
+
+    ``top`` lists the five best-tipped bills in rising order, and ``stats`` four statistics of the
+    tip rate.
+    """
+    rates = with_tip_pct(load_bills(spark, data_dir)).select(*VENUE, "bill_id", "tip_pct").dropna()
+    top = TableFunction.selecting(_top, "bill_id long, tip_pct double")
+    statistics = TableFunction(
+        _tally,
+        _merge_tallies,
+        "low double, high double, n double, total double",
+        _list_statistics,
+        "stat_name string, result double",
+    )
+    best = apply_to_groups(rates, VENUE, top, n=5, column="tip_pct")
+    tables = {
+        "top": best.withColumnRenamed("tip_pct", "result"),
+        "stats": apply_to_groups(rates, VENUE, statistics, column="tip_pct"),
+    }
+    stacked = union_rows(tables, "function_name")
+    return stacked.select("function_name", "venue_id", "row_no", "bill_id", "stat_name", "result")
+
+
+def _top(bills: pd.DataFrame, n: int, column: str) -> pd.DataFrame:
+    return bills.iloc[np.lexsort([bills["bill_id"], bills[column]])[-n:]]
+
+
+def _tally(bills: pd.DataFrame, column: str) -> pd.DataFrame:
+    values = bills[column].to_numpy()
+    return _one_tally(values, values, np.ones(len(values)), values)
+
+
+def _merge_tallies(tallies: pd.DataFrame, column: str) -> pd.DataFrame:
+    return _one_tally(*(tallies[name].to_numpy() for name in _TALLY))
+
+
+def _one_tally(low: np.ndarray, high: np.ndarray, n: np.ndarray, total: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame(np.array([[low.min(), high.max(), n.sum(), total.sum()]]), columns=_TALLY)
+
+
+def _list_statistics(tally: pd.DataFrame, column: str) -> pd.DataFrame:
+    ((low, high, n, total),) = tally.to_numpy()
+    statistics = {"min": low, "max": high, "count": n, "mean": total / n}
+    return pd.DataFrame({"stat_name": statistics.keys(), "result": statistics.values()})
+
+
 def _spread(row: Record) -> float:
     return max(row.values()) - min(row.values())
 

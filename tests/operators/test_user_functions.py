@@ -1,6 +1,6 @@
 """A caller's own functions get their extra arguments, and never more than a piece of a group."""
 
-import pytest
+import pandas as pd
 
 from tablewright.operators import user_functions
 from tests.support import assert_rows, evaluate, settings, table
@@ -34,13 +34,40 @@ def test_groups_are_summarised_and_transformed_in_pieces(spark, any_layout):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
         totals = user_functions.summarize_groups(df, ["key"], summary, column="v")
         assert_rows(totals.where("largest_piece <= 9").select("key", "total"), TOTALS.items())
-        shares = user_functions.transform_groups(df, ["key"], totals, share, "share double", 100)
+        shares = user_functions.map_rows_with_summary(
+            df, ["key"], totals, share, "share double", 100
+        )
         assert_rows(shares, [(key, v, 100 * v / TOTALS[key]) for key, v in ROWS])
 
 
-def test_whole_groups_are_handed_over_only_if_they_are_small(spark):
-    arguments = table(spark, SCHEMA, ROWS), ["key"], lambda rows, n: rows.nlargest(n, "v"), SCHEMA
-    largest = user_functions.apply_to_small_groups(*arguments, n=1)
-    assert_rows(largest, [("hot", 199), ("a", 5), (None, 3)])
-    with pytest.raises(ValueError, match="more than 100 rows"):
-        user_functions.apply_to_small_groups(*arguments, n=1, max_rows=100)
+def test_a_callers_top_rows_of_a_large_group_match_pandas(spark, any_layout):
+    def top(rows, n, column):
+        assert len(rows) <= 10_000
+        return rows.sort_values(column, na_position="first")[-n:]
+
+    rows = [("hot", 2**60 + n * 7_919 % 25_000) for n in range(25_000)]
+    rows += [("hot", None), *ROWS[200:]]
+    frame = pd.DataFrame(rows, columns=["key", "v"], dtype=object)
+    expected = [
+        (key, row_no, value)
+        for _, group in frame.groupby("key", dropna=False)
+        for row_no, (key, value) in enumerate(group.dropna(subset="v").sort_values("v")[-3:].values)
+    ]
+    function = user_functions.TableFunction.selecting(top, "v long")
+    arguments = table(spark, SCHEMA, rows), ["key"], function, 3
+    assert_rows(user_functions.apply_to_groups(*arguments, column="v"), expected)
+    bare = user_functions.apply_to_groups(*arguments, column="v", group_keys=False)
+    assert_rows(bare, [row[1:] for row in expected])
+
+
+def test_a_group_may_become_a_longer_or_an_empty_table(spark):
+    def largest(rows):
+        return rows.nlargest(1, "v")
+
+    def count_down(rows):
+        return pd.DataFrame({"n": range(rows.v.item(), 3, -1)})
+
+    function = user_functions.TableFunction(largest, largest, "v long", count_down, "n int")
+    df = table(spark, SCHEMA, [("a", 6), ("b", 2)])
+    result = user_functions.apply_to_groups(df, ["key"], function)
+    assert_rows(result, [("a", 0, 6), ("a", 1, 5), ("a", 2, 4)])
