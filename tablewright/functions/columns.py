@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +38,8 @@ def once(column: Column) -> Column:
     not do so with the output of a generator.
     """
     return F.explode(F.array(column))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often and in whatever loop ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName
+from tablewright.functions.columns import ColumnOrName, let
 from tablewright.functions.dates import from_epoch_micros, real_date
 from tablewright.functions.strings import escape, matches_fully
 
@@ -27,6 +27,13 @@ _COMPACT = r"(\d{4})(\d{2})(\d{2})"
 _YEAR_LAST = rf"(\d{{1,2}})[-/.](\d{{1,2}})[-/.]{_YEAR}"
 _MONTH_NAME_FIRST = rf"\b{_MONTH}[\s-]*{_DAY}[,\s-]+{_YEAR}"
 _MONTH_NAME_SECOND = rf"{_DAY}[\s-]*(?:of\s+)?{_MONTH}[,\s-]*{_YEAR}"
+_YEAR_THEN_MONTH_NAME = rf"(\d{{4}})[-/.\s]+{_MONTH}[-/\s]*{_DAY}"
+# Forms in which the time sticks to the date or splits it, and how they are rewritten.
+_REWRITES = {
+    r"(?<!\d)(\d{8})t(\d\d)(\d\d)(\d\d)(?!\d)": "$1 $2:$3:$4",
+    r"(?<!\d)(\d{8})t(\d\d)(\d\d)(?!\d)": "$1 $2:$3",
+    rf"\b{_MONTH} +{_DAY} +(\d\d?:[\d:.]+) +(?:(?![ap]m)\S{{3,5}} +)?(\d{{4}})\b": "$1 $2 $4 $3",
+}
 _TIME_OF_DAY = (
     r"(?<![\d:])(\d{1,2})(?=:\d|\s*[ap]\.?m\b)"
     r"(?::(\d{2})(?::(\d{2}(?:\.\d{1,6})?))?)?(?:\s*([ap])\.?m\b)?"
@@ -48,24 +55,39 @@ def parse_time(column: ColumnOrName, formats: Sequence[str]) -> Column:
 
 
 def guess_time(column: ColumnOrName, *, day_first: bool = False) -> Column:
-    """The date, and the time of day if there is one, found anywhere in free text.
+    """The first real date in free text, with the time of day after it, or else before it.
 
-    It knows dates like ``2023-03-05``, ``20230305``, ``3/5/23``, ``March 5th, 2023`` and
-    ``5 Mar 2023``, and times like ``21:05``, ``21:05:30.5`` and ``9:05 pm``. ``day_first`` decides
-    whether ``3/5/2023`` is in May; if the preferred reading is no date, the other is taken. Text
-    without a real date, or with an impossible time, gives null. Zone names are ignored.
+    It knows dates like ``2023-03-05``, ``20230305``, ``3/5/23``, ``March 5th, 2023``,
+    ``5 Mar 2023`` and ``2023-Mar-05``, times like ``21:05``, ``21:05:30.5`` and ``9:05 pm``, and
+    the stamps ``20230305T210500`` and ``Sun Mar 5 21:05:00 2023``. ``day_first`` decides whether
+    ``3/5/2023`` is in May; if the preferred reading is no date, the other is taken. Text without a
+    real date, or with an impossible time, gives null. Zone names are ignored.
     """
-    text = F.lower(column)
-    ambiguous = ("dmy", "mdy") if day_first else ("mdy", "dmy")
+    text = F.regexp_replace(F.lower(column), r"\h", " ")
+    for pattern, plain in _REWRITES.items():
+        text = F.regexp_replace(text, pattern, plain)
     layouts = [
-        (_YEAR_FIRST, "ymd"),
-        *((_YEAR_LAST, order) for order in ambiguous),
-        (_MONTH_NAME_FIRST, "mdy"),
-        (_MONTH_NAME_SECOND, "dmy"),
-        (_COMPACT, "ymd"),
+        (_YEAR_FIRST, ["ymd"]),
+        (_YEAR_LAST, ["dmy", "mdy"] if day_first else ["mdy", "dmy"]),
+        (_MONTH_NAME_FIRST, ["mdy"]),
+        (_MONTH_NAME_SECOND, ["dmy"]),
+        (rf"{_YEAR_THEN_MONTH_NAME}(?!\w*,?\s+\d{{4}})", ["ymd"]),
+        (_COMPACT, ["ymd"]),
     ]
-    date = F.coalesce(*(_date_in(text, pattern, order) for pattern, order in layouts))
-    return date.cast("timestamp_ntz") + _time_of_day_in(text)
+
+    def first_time(text: Column) -> Column:
+        def with_time(dates: Column) -> Column:
+            first = F.get(dates, 0)
+            second = F.get(F.filter(dates, lambda date: date["start"] >= first["end"]), 0)
+            own = F.left(text, F.coalesce(second["start"] - 1, F.length(text)))
+            after = F.substr(own, first["end"])
+            clock = F.when(after.rlike(_TIME_OF_DAY), after).otherwise(own)
+            return first["date"].cast("timestamp_ntz") + let(clock, _time_of_day_in)
+
+        found = F.concat(*(_dates_in(text, pattern, orders) for pattern, orders in layouts))
+        return let(F.sort_array(found), with_time)
+
+    return let(text, first_time)
 
 
 def _shape_of(pattern: str) -> str:
@@ -84,15 +106,29 @@ def _shape_of(pattern: str) -> str:
     return re.sub(r"'([^']*)'|([A-Za-z])\2*|.", shape, pattern)
 
 
-def _date_in(text: Column, pattern: str, order: str) -> Column:
-    bounded = rf"(?<!\d){pattern}(?![\d:])"
-    part = {name: F.regexp_extract(text, bounded, group) for group, name in enumerate(order, 1)}
+def _dates_in(text: Column, pattern: str, orders: Sequence[str]) -> Column:
+    """``start``, ``end`` and ``date`` of the matches that are a real date in one of the orders."""
+    bounded = rf"(?<!\d)(?<!\d:){pattern}(?!:?\d)"
+
+    def read(match: Column) -> Column:
+        date = F.coalesce(*(_date_of(match, pattern, order) for order in orders))
+        start = F.instr(text, match).alias("start")
+        return F.struct(start, (start + F.length(match)).alias("end"), date.alias("date"))
+
+    matches = F.transform(F.regexp_extract_all(text, F.lit(bounded), 0), read)
+    return F.filter(matches, lambda match: match["date"].isNotNull())
+
+
+def _date_of(match: Column, pattern: str, order: str) -> Column:
+    whole = rf"\A{pattern}\z"
+    part = {name: F.regexp_extract(match, whole, group) for group, name in enumerate(order, 1)}
     year = part["y"].cast("int")
     century = F.when(F.length(part["y"]) > 2, 0).when(year >= _CENTURY_PIVOT, 1900).otherwise(2000)
     short_names = F.lit(",".join(name[:3] for name in _MONTHS))
     named_month = F.find_in_set(F.left(part["m"], F.lit(3)), short_names)
     month = named_month if _MONTH in pattern else part["m"].cast("int")
-    return F.when(text.rlike(bounded), real_date(century + year, month, part["d"].cast("int")))
+    fields = F.array(century + year, month, part["d"].cast("int"))
+    return let(fields, lambda field: real_date(field[0], field[1], field[2]))
 
 
 def _time_of_day_in(text: Column) -> Column:

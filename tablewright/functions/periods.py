@@ -38,7 +38,7 @@ class Frequency:
         return F.year(date) * self.per_year + ((F.month(date) - 1) / self.months).cast("int")
 
     def parse(self, name: ColumnOrName) -> Column:
-        """The period of a name as ``name`` writes it, or null."""
+        """The period of a name like ``2022-05``, ``2022-5``, ``2022Q2`` or ``2022-q2``, or null."""
         year, number = (F.regexp_extract(name, rf"\A{self.name_pattern}\z", n) for n in (1, 2))
         return self.of_fields(year.try_cast("int"), F.coalesce(number.try_cast("int"), F.lit(1)))
 
@@ -66,6 +66,6 @@ class Frequency:
         return (as_column(period) % self.per_year).cast("int")
 
 
-MONTH = Frequency(1, "%04d-%02d", r"(\d{4})-(\d{2})")
-QUARTER = Frequency(3, "%04dQ%d", r"(\d{4})Q(\d)")
+MONTH = Frequency(1, "%04d-%02d", r"(\d{4})-(\d{1,2})")
+QUARTER = Frequency(3, "%04dQ%d", r"(\d{4})-?[Qq](\d)")
 YEAR = Frequency(12, "%04d", r"(\d{4})()")

@@ -81,6 +81,26 @@ def test_dates_are_recognised_in_free_text(spark):
     assert day_first == [datetime(2011, 12, 6), datetime(2011, 12, 25)]
 
 
+def test_the_first_real_date_is_guessed_past_lookalikes(spark):
+    day, evening = datetime(2023, 3, 5), datetime(2023, 3, 5, 21, 5)
+    expected = {
+        "ref 12-34-56, booked 3/5/2023": day,
+        "order 99999999 on 20230305": day,
+        "2023-02-30, sorry: 2023-03-05": day,
+        "20230305T210500": evening,
+        "2023-Mar-05": day,
+        "2023-Mar-05 21:05": evening,
+        "Sun Mar  5 21:05:00 2023": evening,
+        "Sun Mar 5 21:05:00 CET 2023": evening,
+        "room 1204 March 5, 2023": day,
+        "5\xa0March\xa02023: moved to 2023-04-01 10:30": day,
+        "called 8:15 for 5 Mar 2023 at 9:05 pm": evening,
+        "21:05 March 5 2023": evening,
+        "we may march in 2023": None,
+    }
+    assert dict(zip(expected, of_texts(spark, expected, guess_time("s")))) == expected
+
+
 def test_elapsed_time_crosses_a_clock_change(spark):
     later = zones.add_elapsed("t", zones.known_zone(F.lit("US/Eastern")), timedelta(hours=2))
     times = [(datetime(2012, 11, 4, 0, 30),), (datetime(2012, 3, 11, 1, 30),)]
