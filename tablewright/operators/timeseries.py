@@ -125,13 +125,25 @@ def resample_periods(
 
 
 def time_range(
-    df: DataFrame, start: ColumnOrName, end: ColumnOrName, step: timedelta, name: str
+    df: DataFrame,
+    start: ColumnOrName | None,
+    end: ColumnOrName | None,
+    step: timedelta,
+    name: str,
+    *,
+    periods: int | None = None,
 ) -> DataFrame:
-    """Repeat each row for the wall times from ``start`` on, ``step`` apart, up to ``end``."""
-    first = to_epoch_micros(start)
-    steps = floor_divide(to_epoch_micros(end) - first, micros(step))
+    """Repeat each row for wall times ``step`` apart, given two of both ends and their number."""
+    if sum(given is None for given in (start, end, periods)) != 1:
+        raise ValueError("give exactly two of start, end and periods")
+    width = F.lit(micros(step)).cast("long")
+    if periods is None:
+        steps = floor_divide(to_epoch_micros(end) - to_epoch_micros(start), width)
+    else:
+        steps = F.lit(periods - 1)
+    first = to_epoch_micros(end) - steps * width if start is None else to_epoch_micros(start)
     counted = expand_range(df, F.lit(0), steps, name)
-    return counted.withColumn(name, from_epoch_micros(first + F.col(name) * micros(step)))
+    return counted.withColumn(name, from_epoch_micros(first + F.col(name) * width))
 
 
 def upsample_daily(df: DataFrame, day: str, by: Sequence[str], name: str) -> DataFrame:

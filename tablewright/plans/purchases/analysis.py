@@ -1,20 +1,24 @@
 """Steps of the purchase analysis.
 
 They take purchases as ``customer_id``, ``purchase_date``, ``qty`` and ``amt``. Where a step says
-``purchases``, single purchases and customer-days give the same result.
+``purchases``, single purchases and customer-days give the same result. ``days`` and ``months`` are
+the results of ``customer_days`` and ``customer_months``; a step may read them twice.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import total
 from tablewright.functions.numeric import shift_bits
+from tablewright.operators.joins import union_rows
 from tablewright.operators.ordering import top_k
 from tablewright.operators.skew import join_back
+from tablewright.operators.timeseries import time_range
+from tablewright.workspace import materialize
 
 CUSTOMER_DAY = ["customer_id", "purchase_date"]
 # The day after the recorded period, from which the ready-made reports measure recency.
@@ -41,6 +45,19 @@ def customer_days(purchases: DataFrame, *more_aggregates: Column) -> DataFrame:
     return days.select(*CUSTOMER_DAY, yearmonth(), *days.drop(*CUSTOMER_DAY).columns)
 
 
+def customer_months(purchases: DataFrame) -> DataFrame:
+    """Each customer's purchase days, totals and first and last date in each month."""
+    # One bit per day of the month counts distinct dates without a second shuffle.
+    day_bit = shift_bits(F.lit(1).cast("long"), F.dayofmonth("purchase_date"))
+    return purchases.groupBy("customer_id", yearmonth()).agg(
+        F.bit_count(F.bit_or(day_bit)).cast("long").alias("order_count"),
+        total("qty").alias("qty_sum"),
+        total("amt").alias("amt_sum"),
+        F.min("purchase_date").alias("first_date"),
+        F.max("purchase_date").alias("last_date"),
+    )
+
+
 def daily_trend(days: DataFrame) -> DataFrame:
     """Buyers, units, revenue and the mean price per date, in which every buyer weighs the same."""
     return days.groupBy("purchase_date").agg(
@@ -58,10 +75,9 @@ def largest_days(days: DataFrame, count: int = 5) -> DataFrame:
     return largest.select("place", *columns)
 
 
-def customer_totals(purchases: DataFrame, as_of: date) -> DataFrame:
+def customer_totals(months: DataFrame, as_of: date) -> DataFrame:
     """Each customer's purchase days, totals, share of all units, lifetime and recency."""
-    months = _customer_months(purchases)
-    all_units = purchases.agg(F.sum("qty").alias("all_qty"))
+    all_units = months.agg(F.sum("qty_sum").alias("all_qty"))
     totals = months.groupBy("customer_id").agg(
         *(F.sum(name).alias(name) for name in _TOTALS),
         F.min("first_date").alias("first_date"),
@@ -78,10 +94,10 @@ def customer_totals(purchases: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def monthly_shares(purchases: DataFrame) -> DataFrame:
+def monthly_shares(months: DataFrame) -> DataFrame:
     """Each customer's purchase days and totals per month, and their share of the month's units."""
-    month_totals = purchases.groupBy(yearmonth()).agg(F.sum("qty").alias("month_qty"))
-    return _with_month(_customer_months(purchases), month_totals).select(
+    month_totals = months.groupBy("yearmonth").agg(F.sum("qty_sum").alias("month_qty"))
+    return _with_month(months, month_totals).select(
         "customer_id",
         "yearmonth",
         *_TOTALS,
@@ -89,12 +105,11 @@ def monthly_shares(purchases: DataFrame) -> DataFrame:
     )
 
 
-def monthly_leaders(purchases: DataFrame) -> DataFrame:
+def monthly_leaders(months: DataFrame) -> DataFrame:
     """The customers with the most units in each month, ties included, and how many months each led.
 
     A month whose units add up to 0 or less has no leader.
     """
-    months = _customer_months(purchases)
     extremes = months.groupBy("yearmonth").agg(
         F.sum("qty_sum").alias("month_qty"), F.max("qty_sum").alias("most_qty")
     )
@@ -134,18 +149,40 @@ def lifetime_counts(repeaters: DataFrame) -> DataFrame:
     return repeaters.groupBy(life_days).agg(F.count("*").alias("n_customers"))
 
 
+def cohort_activity(days: DataFrame, length: int = 20) -> DataFrame:
+    """What each cohort bought on each of ``length`` calendar days, with zeros for idle days.
+
+    A ``first`` cohort shares its first purchase date, on which its calendar starts. A ``last``
+    cohort shares its last one, on which its calendar ends.
+    """
+    # A customer has at most one row per calendar day here.
+    own_days, day = Window.partitionBy("customer_id"), F.col("purchase_date")
+    ends = {"first": F.min(day).over(own_days), "last": F.max(day).over(own_days)}
+    cohort = ["cohort_kind", "cohort_date"]
+    active = materialize(
+        days.withColumns(ends)
+        .unpivot([day.alias("cal_date"), "qty", "amt"], list(ends), *cohort)
+        .where(F.abs(F.datediff("cal_date", "cohort_date")) < length)
+        .groupBy(*cohort, "cal_date")
+        .agg(F.count("*").alias("n_active"), F.sum("qty").alias("qty"), F.sum("amt").alias("amt"))
+    )
+    # On its own date, the whole cohort is active.
+    sizes = active.where(F.col("cal_date") == F.col("cohort_date"))
+    anchor = F.col("cohort_date").cast("timestamp_ntz")
+
+    def calendar(kind: str, start: Column | None, end: Column | None) -> DataFrame:
+        cohorts = sizes.where(F.col("cohort_kind") == kind)
+        cohorts = cohorts.select("cohort_date", F.col("n_active").alias("n_customers"))
+        return time_range(cohorts, start, end, timedelta(days=1), "cal_date", periods=length)
+
+    calendars = {"first": calendar("first", anchor, None), "last": calendar("last", None, anchor)}
+    dates = union_rows(calendars, "cohort_kind").withColumn("cal_date", F.to_date("cal_date"))
+    days_before = F.when(F.col("cohort_kind") == "last", length - 1).otherwise(0)
+    day_no = (F.datediff("cal_date", "cohort_date") + days_before).alias("day_no")
+    filled = dates.join(active, [*cohort, "cal_date"], "left").fillna(0)
+    return filled.select(*cohort, day_no, "cal_date", "n_customers", "n_active", "qty", "amt")
+
+
 def _with_month(rows: DataFrame, per_month: DataFrame) -> DataFrame:
     # Four-digit years have fewer than 120,000 months, which bounds the broadcast.
     return join_back(rows, F.broadcast(per_month), ["yearmonth"])
-
-
-def _customer_months(purchases: DataFrame) -> DataFrame:
-    # One bit per day of the month counts distinct dates without a second shuffle.
-    day_bit = shift_bits(F.lit(1).cast("long"), F.dayofmonth("purchase_date"))
-    return purchases.groupBy("customer_id", yearmonth()).agg(
-        F.bit_count(F.bit_or(day_bit)).cast("long").alias("order_count"),
-        total("qty").alias("qty_sum"),
-        total("amt").alias("amt_sum"),
-        F.min("purchase_date").alias("first_date"),
-        F.max("purchase_date").alias("last_date"),
-    )

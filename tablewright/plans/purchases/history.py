@@ -13,6 +13,7 @@ from tablewright.plans.purchases import analysis
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.parsed import Parsed
 from tablewright.sources.tables import load_table
+from tablewright.workspace import materialize
 
 
 def date_purchases(purchases: DataFrame) -> Parsed:
@@ -33,6 +34,12 @@ def run_purchase_days(purchases: DataFrame, output: OutputFolder) -> DataFrame:
     return output.write_parsed("customer_days", Parsed(analysis.customer_days(dated), undated))
 
 
+def run_cohort_activity(purchases: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write the daily buying of the cohorts of customers who began, or stopped, on one date."""
+    days = analysis.customer_days(date_purchases(purchases).accepted)
+    return output.write("cohort_activity", analysis.cohort_activity(days))
+
+
 def purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer and day, the grain that the other purchase reports build on."""
     purchases = load_table(spark, data_dir, "purchases")
@@ -46,12 +53,12 @@ def purchase_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer bought in each month, and their share of that month's units."""
-    return analysis.monthly_shares(load_purchases(spark, data_dir))
+    return analysis.monthly_shares(_customer_months(spark, data_dir))
 
 
 def monthly_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The biggest buyers of each month, to show how much sales depend on single customers."""
-    return analysis.monthly_leaders(load_purchases(spark, data_dir))
+    return analysis.monthly_leaders(analysis.customer_months(load_purchases(spark, data_dir)))
 
 
 def largest_purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +68,7 @@ def largest_purchase_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchase days, totals, share of all units, lifetime and recency."""
-    return analysis.customer_totals(load_purchases(spark, data_dir), analysis.AS_OF)
+    return analysis.customer_totals(_customer_months(spark, data_dir), analysis.AS_OF)
 
 
 def repeat_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +89,18 @@ def customer_lifetime_distribution(spark: SparkSession, data_dir: str) -> DataFr
     return analysis.lifetime_counts(analysis.repeat_customers(load_purchases(spark, data_dir)))
 
 
+def customer_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers buy in the 20 days from their first purchase and the 20 up to their last."""
+    purchases = load_table(spark, data_dir, "purchases")
+    return run_cohort_activity(purchases, OutputFolder.fresh(spark, "cohort_activity"))
+
+
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers and customer-days per month and for ``All`` months, to about 1%."""
     counted = {"n_customers": ["customer_id"], "n_customer_days": analysis.CUSTOMER_DAY}
     purchases = load_purchases(spark, data_dir).select(*analysis.CUSTOMER_DAY, analysis.yearmonth())
     return approximate_distinct_counts(purchases, "yearmonth", counted)
+
+
+def _customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(analysis.customer_months(load_purchases(spark, data_dir)))

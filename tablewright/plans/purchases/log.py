@@ -24,6 +24,7 @@ from tablewright.sources.outputs import QUARANTINE, OutputFolder
 from tablewright.sources.parsed import Parsed
 from tablewright.sources.tables import load_table
 from tablewright.sources.text import read_lines
+from tablewright.workspace import materialize
 
 LINE = ["file_id", "line_no"]
 FIELD_NAMES = ["id", "date", "qty", "amt"]
@@ -34,8 +35,8 @@ def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "purchase_log").distinct()
 
 
-def parse_lines(lines: DataFrame) -> Parsed:
-    """Type the good lines, and give each other line the ``verdict`` of its first fault."""
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Each line's raw ``fields``, and its values or else its text and the ``verdict`` on it."""
     fields = F.col("fields")
     raw_id, raw_date, raw_qty, raw_amt = (F.get(fields, n) for n in range(len(FIELD_NAMES)))
     ymd = cast_if_matches(raw_date, r"\d{8}", "int")
@@ -54,12 +55,19 @@ def parse_lines(lines: DataFrame) -> Parsed:
         .when(F.isnull("values.amt"), "bad_amt")
     )
     checked = lines.withColumn("fields", words("line_text")).withColumn("values", values)
-    rejected = [*LINE, verdict.alias("verdict"), "line_text"]
-    return Parsed.split(checked, verdict.isNull(), [*LINE, "values.*"], rejected)
+    judged = checked.withColumn("verdict", verdict)
+    text = F.when(F.isnotnull("verdict"), F.col("line_text")).alias("line_text")
+    return judged.select(*LINE, "fields", "verdict", text, "values.*")
 
 
-def profile_fields(lines: DataFrame) -> DataFrame:
-    """Per field, how many values are absent, integer, decimal or text, and the numbers' range."""
+def split_checked(checked: DataFrame) -> Parsed:
+    """The purchases of the good lines, and the other lines with the first fault of each."""
+    good = checked.where(F.isnull("verdict")).drop("fields", "verdict", "line_text")
+    return Parsed(good, checked.where(F.isnotnull("verdict")).select(*LINE, "verdict", "line_text"))
+
+
+def profile_fields(split: DataFrame) -> DataFrame:
+    """How often each of the ``fields`` is absent, integer, decimal or text, and its range."""
 
     def census(place: int, name: str) -> Column:
         value = F.get("fields", place)
@@ -76,7 +84,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
             F.avg(number).alias("mean"),
         )
 
-    filled = lines.withColumn("fields", once(words("line_text"))).where(F.array_size("fields") > 0)
+    filled = split.where(F.array_size("fields") > 0)
     censuses = F.array(*(census(place, name) for place, name in enumerate(FIELD_NAMES)))
     return filled.agg(censuses.alias("censuses")).select(F.inline("censuses"))
 
@@ -96,7 +104,8 @@ def run_log_ingest(lines: DataFrame, output: OutputFolder) -> DataFrame:
         rows.write.mode("append").parquet(path)
         return reader.parquet(path)
 
-    tables = dict(zip(["purchases", QUARANTINE], parse_lines(lines)))
+    checked = materialize(check_lines(lines).drop("fields"))
+    tables = dict(zip(["purchases", QUARANTINE], split_checked(checked)))
     appends = {name: partial(append_new, name, rows) for name, rows in tables.items()}
     loaded, quarantined = run_together(spark, appends).values()
     loaded = keys_first(loaded.withColumn("verdict", F.lit("ok")), [*LINE, "verdict"])
@@ -106,22 +115,24 @@ def run_log_ingest(lines: DataFrame, output: OutputFolder) -> DataFrame:
 def run_purchase_analysis(lines: DataFrame, as_of: date, output: OutputFolder) -> DataFrame:
     """Write every table of the analysis, and return the one with a row per customer.
 
-    All of them but the reports on the input are built from ``customer_days``, side by side.
+    The log is read once, into ``checked_lines``. All tables but the reports on the input are then
+    built from ``customer_days``, side by side.
     """
-    purchases = output.write_parsed("purchases", parse_lines(lines))
+    checked = output.write("checked_lines", check_lines(lines))
+    purchases, rejected = split_checked(checked)
     days = output.write("customer_days", analysis.customer_days(purchases))
     repeaters = analysis.repeat_customers(days)
     tables = {
+        QUARANTINE: rejected,
         "daily_trend": analysis.daily_trend(days),
         "largest_days": analysis.largest_days(days),
-        "monthly_shares": analysis.monthly_shares(days),
         "first_and_last_counts": analysis.first_and_last_counts(repeaters),
         "lifetime_counts": analysis.lifetime_counts(repeaters),
     }
     steps = {
-        "reports": partial(_report_on_input, lines, purchases, days, output),
+        "reports": partial(_report_on_input, checked, purchases, days, output),
         "tables": partial(output.write_all, tables),
-        "customers": partial(_write_leaders_and_customers, days, as_of, output),
+        "customers": partial(_write_months_and_customers, days, as_of, output),
     }
     return run_together(lines.sparkSession, steps)["customers"]
 
@@ -140,7 +151,8 @@ def purchase_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A census of each field of the raw log, to see what loading it would reject."""
-    return profile_fields(load_lines(spark, data_dir))
+    lines = load_lines(spark, data_dir)
+    return profile_fields(lines.withColumn("fields", once(words("line_text"))))
 
 
 def customer_purchase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,16 +162,21 @@ def customer_purchase_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_on_input(
-    lines: DataFrame, purchases: DataFrame, days: DataFrame, output: OutputFolder
+    checked: DataFrame, purchases: DataFrame, days: DataFrame, output: OutputFolder
 ) -> None:
-    output.report("field_types", profile_fields(lines))
+    output.report("field_types", profile_fields(checked))
     output.report("statistics", describe(purchases, ["qty", "amt"]))
     day_sizes = days.groupBy("n_rows").agg(F.count("*").alias("n_customer_days"))
     output.report("rows_per_customer_day", day_sizes)
 
 
-def _write_leaders_and_customers(days: DataFrame, as_of: date, output: OutputFolder) -> DataFrame:
-    leaders = output.write("monthly_leaders", analysis.monthly_leaders(days))
+def _write_months_and_customers(days: DataFrame, as_of: date, output: OutputFolder) -> DataFrame:
+    months = materialize(analysis.customer_months(days))
+    monthly = {
+        "monthly_shares": analysis.monthly_shares(months),
+        "monthly_leaders": analysis.monthly_leaders(months),
+    }
+    leaders = output.write_all(monthly)["monthly_leaders"]
     led = leaders.select("customer_id", "months_led").distinct()
-    totals = analysis.customer_totals(days, as_of).join(led, "customer_id", "left")
+    totals = analysis.customer_totals(months, as_of).join(led, "customer_id", "left")
     return output.write("customer_totals", totals.fillna({"months_led": 0}))

@@ -38,3 +38,14 @@ def test_a_range_includes_its_end_and_never_runs_backward(spark):
     df = table(spark, "a timestamp_ntz, b timestamp_ntz", spans)
     result = time_range(df, "a", "b", step, "t")
     assert_rows(result.select("t"), [(start + n * step,) for n in range(3)])
+
+
+@pytest.mark.parametrize("given", ["start", "end"])
+def test_a_calendar_is_given_by_one_end_and_a_count(spark, given):
+    moment, step = datetime(2023, 3, 12, 1, 30), timedelta(minutes=20)
+    df = table(spark, "at timestamp_ntz", [(moment,)])
+    ends = {"start": None, "end": None, given: "at"}
+    expected = pd.date_range(**{given: moment}, periods=9, freq=step).to_pydatetime()
+    assert_rows(time_range(df, *ends.values(), step, "t", periods=9).select("t"), zip(expected))
+    with pytest.raises(ValueError, match="exactly two"):
+        time_range(df, *ends.values(), step, "t")
