@@ -57,9 +57,11 @@ def fit_quantile_bins(df: DataFrame, columns: Sequence[str], bins: int | Sequenc
     """Bins between exact quantiles, given as a count or as probabilities; repeats count once."""
     probabilities = [k / bins for k in range(bins + 1)] if isinstance(bins, int) else bins
     names = {f"edge_{number}": p for number, p in enumerate(probabilities)}
-    rows = quantiles(melt(df, [], columns), "value", names, ["variable"], few_groups=True).collect()
-    found = {row.variable: sorted({row[name] for name in names}) for row in rows}
-    return Bins({name: found.get(name, []) for name in columns})
+    numbers = ", ".join(f"double({quoted(name)})" for name in columns)
+    values = df.selectExpr(f"posexplode(array({numbers})) AS (column_no, value)")
+    rows = quantiles(values, "value", names, ["column_no"], few_groups=True).collect()
+    found = {row.column_no: sorted({row[name] for name in names}) for row in rows}
+    return Bins({name: found.get(number, []) for number, name in enumerate(columns)})
 
 
 def fit_equal_width_bins(df: DataFrame, columns: Sequence[str], bins: int) -> Bins:

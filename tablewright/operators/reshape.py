@@ -17,7 +17,14 @@ from tablewright.functions.aggregates import Aggregate, aggregate
 from tablewright.functions.columns import ColumnOrName, as_column, quoted
 from tablewright.functions.rowwise import row_sum
 from tablewright.operators.grouping import with_known_keys
-from tablewright.operators.selection import FLOAT, INTEGER, TEXT, columns_of_kind, kind_of
+from tablewright.operators.selection import (
+    FLOAT,
+    INTEGER,
+    TEXT,
+    columns_of_kind,
+    keys_first,
+    kind_of,
+)
 
 Levels = Sequence | Mapping[object, str]
 MARGIN_LABEL = "All"
@@ -121,19 +128,26 @@ def pivot_table(
     rows = with_known_keys(df, index).where(F.col(column).isin(list(names)))
     selections = {name: F.col(column) == level for level, name in names.items()}
     if margins:
-        selections["all"] = F.lit(True)
+        selections["all"] = F.isnotnull(column)
     cells = [
         F.coalesce(_aggregate_where(how, value, selected), F.lit(fill)).alias(f"{measure}_{name}")
         for measure, (value, how) in measures.items()
         for name, selected in selections.items()
     ]
-    groups = rows.groupBy(*index).agg(*cells)
     if not margins:
-        return groups
-    labels = dict.fromkeys(columns_of_kind(df.select(*index), TEXT), F.lit(MARGIN_LABEL))
-    overall = rows.agg(*cells).withColumns({**labels, "is_total": F.lit(True)})
-    groups = groups.select(F.lit(False).alias("is_total"), "*")
-    return groups.unionByName(overall, allowMissingColumns=True)
+        return rows.groupBy(*index).agg(*cells)
+    # A grouping set without rows gives no row, so one that no cell selects stands in for the total.
+    stand_in = df.sparkSession.range(1, numPartitions=1).select()
+    padded = rows.unionByName(stand_in, allowMissingColumns=True)
+    grouped = padded.groupingSets([index, []], *index).agg(
+        (F.grouping_id() > 0).alias("is_total"), F.count(column).alias("_rows"), *cells
+    )
+    labels = {
+        name: F.when(F.col("is_total"), MARGIN_LABEL).otherwise(F.col(name))
+        for name in columns_of_kind(df.select(*index), TEXT)
+    }
+    kept = grouped.where(F.col("is_total") | (F.col("_rows") > 0)).drop("_rows")
+    return keys_first(kept.withColumns(labels), ["is_total"])
 
 
 def crosstab(

@@ -9,7 +9,7 @@ from tablewright.functions.aggregates import correlation, label_of_max
 from tablewright.operators.cleaning import mask_non_finite
 from tablewright.operators.correlation import correlation_matrix
 from tablewright.operators.grouping import with_known_keys
-from tablewright.operators.ordering import NumberedRows, number_rows, sort_rows
+from tablewright.operators.ordering import NumberedRows, number_rows
 from tablewright.operators.ranking import Rank, with_ranks
 from tablewright.operators.reshape import melt
 from tablewright.operators.summaries import (
@@ -33,15 +33,15 @@ def load_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_by_age(passengers: DataFrame) -> DataFrame:
-    """Add ``sort_pos`` by rising age, with missing ages last, and three ranks of the known ages.
+    """Sort by rising age, missing ages last, and add ``sort_pos`` and three ranks of known ages.
 
     Ties go by id in ``rank_first`` and share their mean in ``rank_average``. ``rank_desc_max``
     counts the passengers who are at least as old.
     """
-    in_order = number_rows(passengers, ["age", KEY], "sort_pos").rows
-    first = F.when(F.isnotnull("age"), F.col("sort_pos") + 1)
     shared = {"rank_average": Rank("average"), "rank_desc_max": Rank("max", descending=True)}
-    return with_ranks(in_order.withColumn("rank_first", first), "age", shared)
+    in_order = number_rows(with_ranks(passengers, "age", shared), ["age", KEY], "sort_pos").rows
+    first = F.when(F.isnotnull("age"), F.col("sort_pos") + 1).alias("rank_first")
+    return in_order.select(*passengers.columns, "sort_pos", first, *shared)
 
 
 def run_exploration(passengers: DataFrame, output: OutputFolder) -> DataFrame:
@@ -67,7 +67,7 @@ def run_exploration(passengers: DataFrame, output: OutputFolder) -> DataFrame:
     }
     steps = {
         "summary": write_summary,
-        "by_age": lambda: output.write("by_age", sort_rows(rank_by_age(passengers), ["sort_pos"])),
+        "by_age": lambda: output.write("by_age", rank_by_age(passengers)),
         "tables": lambda: output.write_all(tables),
     }
     return run_together(passengers.sparkSession, steps)["summary"]

@@ -6,7 +6,7 @@ import pytest
 
 from tablewright import plans
 from tablewright.plans.catalog import find_queries
-from tests.support import assert_matches_sql, planned, settings
+from tests.support import assert_matches_sql, planned, recorded_plans, settings
 
 SQL = {
     file.stem: file.read_text(encoding="utf-8")
@@ -18,9 +18,26 @@ SLOW_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 @pytest.mark.parametrize("name", SQL)
 def test_job_matches_its_sql(spark, any_data, name):
-    result = find_queries()[name](spark, any_data)
-    assert_matches_sql(result, any_data, SQL[name])
-    assert not [step for step in SLOW_STEPS if step in planned(result)]
+    with recorded_plans(spark) as steps:
+        assert_matches_sql(find_queries()[name](spark, any_data), any_data, SQL[name])
+    assert steps and not [slow for slow in SLOW_STEPS if slow in "".join(steps)]
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("customer_purchase_analysis", "purchase_log"),
+        ("monthly_contribution", "purchases"),
+        ("customer_totals", "purchases"),
+        ("customer_cohort_activity", "purchases"),
+        ("tip_pivot_margins", "bills"),
+    ],
+)
+def test_the_source_is_scanned_once(spark, data_dir, name, source):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        with recorded_plans(spark) as steps:
+            find_queries()[name](spark, data_dir).collect()
+    assert "".join(steps).count(f"/{source}.parquet") == 1
 
 
 @pytest.mark.parametrize("name", ["venue_tip_quantiles", "readings_running_windows"])
