@@ -11,24 +11,30 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.ml.classifiers import MAX_TREE_ROWS
 from tablewright.plans.bills.reports import run_tip_summary
 from tablewright.plans.catalog import find_queries
+from tablewright.plans.credit.encoding import run_model_matrix
 from tablewright.plans.credit.risk import run_credit_risk
 from tablewright.plans.feeds.movies import run_genre_indicators
 from tablewright.plans.feeds.pages import run_bank_closings
 from tablewright.plans.macro.figures import run_long_format
 from tablewright.plans.passengers.exploration import run_exploration
+from tablewright.plans.purchases.history import run_cohort_activity
 from tablewright.plans.purchases.log import analyze_log_folder, run_log_ingest
+from tablewright.plans.readings.timeline import run_utc_timeline
 from tablewright.plans.stocks.calendars import run_moving_averages
 from tablewright.plans.stocks.returns import run_index_fit
 from tablewright.session import build_session
-from tablewright.sources.outputs import OutputFolder
-from tablewright.sources.tables import read_input
+from tablewright.sources.outputs import QUARANTINE, OutputFolder
+from tablewright.sources.tables import read_csv_table, read_input
 from tablewright.sources.text import read_files, read_lines
 from tablewright.streaming.jobs import Arrivals
 from tablewright.streaming.purchases import count_rows_per_customer, keep_customer_days
 from tablewright.streaming.sensors import keep_sensor_sums
 
+logger = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 # Jobs on typed tables, with the tables that each one takes.
@@ -38,6 +44,8 @@ TABLE_JOBS = {
     "moving-averages": (run_moving_averages, ["stock_closes"]),
     "macro-long-format": (run_long_format, ["macro_quarters"]),
     "explore-passengers": (run_exploration, ["passengers"]),
+    "cohort-activity": (run_cohort_activity, ["purchases"]),
+    "utc-timeline": (run_utc_timeline, ["readings"]),
 }
 # Jobs on raw files, with the reader that each one needs.
 FILE_JOBS = {
@@ -89,11 +97,21 @@ def _parser() -> argparse.ArgumentParser:
     command("report", "Run a report on a folder of tables.", _run_report, "name", "data_dir")
     analysis = command("purchase-analysis", _summary(analyze_log_folder), _run_analysis, "logs")
     analysis.add_argument("--as-of", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
-    accept_csv(command("credit-risk", _summary(run_credit_risk), _run_credit_risk, "records"))
+    risk = command("credit-risk", _summary(run_credit_risk), _run_credit_risk, "records")
+    accept_csv(risk)
+    risk.add_argument(
+        "--max-tree-rows", type=int, default=MAX_TREE_ROWS, help="most rows for an unpruned tree"
+    )
+    command("model-matrix", _summary(run_model_matrix), _run_model_matrix, "records")
     for name, (job, tables) in TABLE_JOBS.items():
         added = command(name, _summary(job), _run_table_job, *tables)
         accept_csv(added)
         added.add_argument("--infer-types", action="store_true", help="ignore the declared types")
+        added.add_argument(
+            "--multi-line",
+            action=argparse.BooleanOptionalAction,
+            help="whether CSV fields may hold line ends, which takes one task per file",
+        )
     for name, (job, _) in FILE_JOBS.items():
         command(name, _summary(job), _run_file_job, "files")
     for name, job in STREAMING_JOBS.items():
@@ -119,16 +137,30 @@ def _run_analysis(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _run_credit_risk(spark: SparkSession, args: Arguments) -> DataFrame:
     source = args.records if args.format == "csv" else spark.read.parquet(args.records)
-    return run_credit_risk(spark, source, OutputFolder(args.output))
+    return run_credit_risk(spark, source, OutputFolder(args.output), args.max_tree_rows)
+
+
+def _run_model_matrix(spark: SparkSession, args: Arguments) -> DataFrame:
+    return run_model_matrix(spark.read.parquet(args.records), OutputFolder(args.output))
 
 
 def _run_table_job(spark: SparkSession, args: Arguments) -> DataFrame:
     job, tables = TABLE_JOBS[args.command]
-    inputs = [
-        read_input(spark, getattr(args, table), table, args.format, infer_types=args.infer_types)
-        for table in tables
-    ]
-    return job(*inputs, OutputFolder(args.output))
+    output = OutputFolder(args.output)
+
+    def read(table: str) -> DataFrame:
+        path = getattr(args, table)
+        if args.format == "parquet":
+            return read_input(spark, path, table)
+        accepted, rejected = read_csv_table(
+            spark, path, table, infer_types=args.infer_types, multi_line=args.multi_line
+        )
+        quarantine = f"{QUARANTINE}/{table}"
+        if count := output.write(quarantine, rejected).count():
+            logger.warning("%d records were rejected; see %s", count, output.path(quarantine))
+        return accepted
+
+    return job(*map(read, tables), output)
 
 
 def _run_file_job(spark: SparkSession, args: Arguments) -> DataFrame:

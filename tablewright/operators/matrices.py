@@ -35,10 +35,15 @@ def cells_from_vectors(
 
 
 def vectors_from_cells(cells: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
-    """One dense ``vector`` of ``width`` elements for each row ``i`` that has a cell within it."""
-    inside = cells.where(F.col("j").between(0, width - 1))
-    rows = inside.groupBy(*by, "i").agg(_by_place(F.col("j")).alias("_cells"))
-    return rows.select(*by, "i", _dense("_cells", width).alias("vector"))
+    """Rows as dense vectors, cut into pieces of ``width`` columns so that any row fits in a task.
+
+    There is one row for each ``i`` and ``piece_no`` that has cells, with their number ``n_cells``
+    and the ``elements``, which are 0 where there is no cell.
+    """
+    pieces = cells.groupBy(*by, "i", floor_divide("j", width).alias("piece_no"))
+    held = pieces.agg(_by_place(F.pmod("j", width)).alias("_cells"))
+    columns = {"n_cells": F.size("_cells"), "elements": _dense("_cells", width)}
+    return held.withColumns(columns).drop("_cells")
 
 
 def reshape(cells: DataFrame, width: int, new_width: int) -> DataFrame:

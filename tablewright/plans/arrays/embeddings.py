@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import operator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import vectors
+from tablewright.functions.columns import once
 from tablewright.operators.matrices import cells_from_vectors, reshape
 from tablewright.operators.vector_tables import (
     complete_vectors,
@@ -49,6 +51,22 @@ def embedding_outer_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("label", "i", "j", flat_pos, "v")
 
 
+def embedding_cauchy_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Cauchy matrix and the outer product of each vector x and x + 0.5, row by row."""
+    shifted = vectors.with_scalar(VECTOR, F.lit(0.5), operator.add)
+    both = load_embeddings(spark, data_dir, width=None).withColumn("shifted", once(shifted))
+    matrices = F.arrays_zip(
+        vectors.outer(VECTOR, "shifted", operator.sub).alias("differences"),
+        vectors.outer(VECTOR, "shifted", operator.mul).alias("products"),
+    )
+    return both.select("vec_id", F.posexplode(matrices).alias("i", "row")).select(
+        "vec_id",
+        "i",
+        F.transform("row.differences", lambda gap: F.try_divide(F.lit(1), gap)).alias("cauchy"),
+        F.col("row.products").alias("outer_product"),
+    )
+
+
 def embedding_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dimensions the vectors really use, as they are and with each one centred."""
     views = {"raw": np.eye(WIDTH), "centered": row_centering(WIDTH)}

@@ -56,5 +56,10 @@ def matrix_peak_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return patches.withColumnRenamed("j", "peak_j")
 
 
+def matrix_dense_rows(spark: SparkSession, data_dir: str, width: int = 64) -> DataFrame:
+    """Each matrix row as dense vectors of ``width`` columns, without the empty ones."""
+    return matrices.vectors_from_cells(load_cells(spark, data_dir), width, MATRIX)
+
+
 def _sides(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cells.where(F.col("side") == "a"), cells.where(F.col("side") == "b")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.functions.aggregates import deviation
+from tablewright.functions.draws import normal
+from tablewright.functions.numeric import is_finite
 from tablewright.operators import sampling
-from tablewright.operators.grouping import summarize
+from tablewright.operators.grouping import summarize, with_group_values
 from tablewright.operators.joins import union_rows
 from tablewright.plans import SEED
 from tablewright.sources.tables import load_table
@@ -37,5 +41,16 @@ def bill_sample_per_venue(spark: SparkSession, data_dir: str, seed: int = SEED)
     return drawn.join(sizes, "venue_id").select("venue_id", "draw_no", "n_bills", "bill_id")
 
 
+def bill_normal_draws(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """For each bill a random amount, normal with the mean and deviation of its venue's bills."""
+    bills = load_table(spark, data_dir, "bills").where(is_finite("total_bill"))
+    venue = {"venue_mean": F.avg("total_bill"), "venue_std": F.zeroifnull(deviation("total_bill"))}
+    return (
+        with_group_values(bills, ["venue_id"], venue)
+        .select("bill_id", "venue_id", *venue, normal(BILL, seed, "amount").alias("z"))
+        .withColumn("drawn_amount", F.col("venue_mean") + F.col("venue_std") * F.col("z"))
+    )
+
+
 def _bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "bills").select("bill_id", "venue_id")

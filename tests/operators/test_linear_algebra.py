@@ -86,9 +86,9 @@ def test_vectors_become_cells_and_come_back_reshaped(spark):
     cells = matrices.cells_from_vectors(df, "row", "vector", zeros=False)
     assert cells.count() == 4
     reshaped = matrices.vectors_from_cells(matrices.reshape(cells, 3, 2), 2)
-    assert_rows(reshaped, enumerate(matrix.reshape(3, 2).tolist()))
+    assert_rows(reshaped.select("i", "elements"), enumerate(matrix.reshape(3, 2).tolist()))
     transposed = matrices.vectors_from_cells(matrices.transpose(cells), 2)
-    assert_rows(transposed, enumerate(matrix.T.tolist()))
+    assert_rows(transposed.select("i", "elements"), enumerate(matrix.T.tolist()))
 
 
 def test_charts_of_one_value_and_of_none(spark):

@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
+from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablewright.plans.bills import samples
@@ -49,3 +51,17 @@ def test_split_holds_out_three_tenths(spark, any_data):
     rows = rows_of(credit_train_test_split(spark, any_data))
     assert sorted(row[:2] for row in rows) == sorted(known)
     assert sum(row[2] for row in rows) == math.ceil(3 * len(known) / 10)
+
+
+def test_normal_draws_follow_each_venue(spark, any_data):
+    bills = pd.read_parquet(f"{any_data}/bills.parquet").set_index("bill_id").sort_index()
+    bills = bills[np.isfinite(bills.total_bill)]
+    drawn = samples.bill_normal_draws(spark, any_data).toPandas().set_index("bill_id").sort_index()
+    venues, slack = bills.groupby("venue_id").total_bill, 1 / math.sqrt(len(bills))
+    amounts = venues.transform("mean") + venues.transform("std").fillna(0) * drawn.z
+    np.testing.assert_allclose(drawn.drawn_amount, amounts, atol=1e-9)
+    shares = np.sort(drawn.z.map(NormalDist().cdf))
+    assert np.abs(shares - np.linspace(0, 1, len(bills))).max() < 2.5 * slack
+    reseeded = samples.bill_normal_draws(spark, any_data, seed=1).toPandas().set_index("bill_id")
+    for other in (bills.total_bill, drawn.z.shift(), reseeded.z):
+        assert abs(drawn.z.corr(other)) < 5 * slack

@@ -32,6 +32,12 @@ def as_csv(data_dir, name, folder):
     return folder / f"{name}.csv"
 
 
+def as_pandas_csv(data_dir, name, folder):
+    """With an unnamed index, ``2.0`` in integer columns with gaps, and lists like ``[1 2]``."""
+    pd.read_parquet(f"{data_dir}/{name}.parquet").to_csv(folder / f"{name}.csv")
+    return folder / f"{name}.csv"
+
+
 def as_files(data_dir, feed, folder):
     (folder / feed).mkdir()
     for file in stored_rows(data_dir, "landed_files"):
@@ -42,28 +48,37 @@ def as_files(data_dir, feed, folder):
 
 
 @pytest.mark.parametrize(
-    ("command", "options", "report", "tables"),
+    ("command", "report", "tables"),
     [
-        ("tip-summary", [], "tip_summary_report", ["tip_summary"]),
-        ("tip-summary", ["--infer-types"], "tip_summary_report", ["tip_summary"]),
-        ("index-fit", [], "stock_index_yearly_fit", ["yearly_fits", "daily_returns"]),
-        ("moving-averages", [], "stock_moving_averages", ["moving_averages"]),
-        ("macro-long-format", [], "macro_long_format", ["long", "wide"]),
+        ("tip-summary", "tip_summary_report", ["tip_summary"]),
+        ("index-fit", "stock_index_yearly_fit", ["yearly_fits", "daily_returns"]),
+        ("moving-averages", "stock_moving_averages", ["moving_averages"]),
+        ("macro-long-format", "macro_long_format", ["long", "wide"]),
         (
             "explore-passengers",
-            [],
             "passenger_exploration",
             ["summary", "by_age", "correlations", "counts_per_sex", "ports"],
         ),
     ],
 )
+@pytest.mark.parametrize("write", [as_csv, as_pandas_csv])
 def test_csv_files_give_what_the_tables_give(
-    spark, data_dir, tmp_path, run, command, options, report, tables
+    spark, data_dir, tmp_path, run, command, report, tables, write
 ):
-    files = [as_csv(data_dir, name, tmp_path) for name in TABLE_JOBS[command][1]]
-    written = run(command, "--format", "csv", *options, *files)
+    files = [write(data_dir, name, tmp_path) for name in TABLE_JOBS[command][1]]
+    written = run(command, "--format", "csv", *files)
     assert_rows(written(tables[0]), rows_of(find_queries()[report](spark, data_dir)))
     assert not any(written(name).isEmpty() for name in tables)
+    assert all(written(f"quarantine/{name}").isEmpty() for name in TABLE_JOBS[command][1])
+
+
+def test_inferred_types_and_a_line_with_a_surplus_field(spark, data_dir, tmp_path, run, caplog):
+    file = as_csv(data_dir, "bills", tmp_path)
+    file.write_text(file.read_text() + "1,1,,5.0,1.0,No,Sun,Lunch,2,surplus\n")
+    written = run("tip-summary", "--format", "csv", "--infer-types", "--multi-line", file)
+    expected = find_queries()["tip_summary_report"](spark, data_dir)
+    assert_rows(written("tip_summary"), rows_of(expected))
+    assert written("quarantine/bills").count() == 1 and "1 records were rejected" in caplog.text
 
 
 @pytest.mark.parametrize(
