@@ -165,7 +165,7 @@ def _require_supported(spec: dict) -> None:
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     supported = {
         "model": model["type"] == "BPE" and not any(map(model.get, model_options)),
-        "added tokens": not any(t[option] for t in spec["added_tokens"] for option in token_options),
+        "added tokens": not any(t[name] for t in spec["added_tokens"] for name in token_options),
         "normalizer": all(
             step["type"] in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "Replace")
             for step in normalizers

@@ -23,7 +23,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
 def _downward(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root").distinct()
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -43,6 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
+    pointing = edges.select("node", F.lit(True).alias("points"))
+    ends = pointing.union(edges.select("root", F.lit(False)))
     degrees = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("n"))
     return degrees.where(F.col("points") & (F.col("n") > 1)).isEmpty()

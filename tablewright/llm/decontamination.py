@@ -80,7 +80,8 @@ def find_quotations(
         _scan(texts, passages.take(slice(first, first + per_scan)).toArrow(), tolerance)
         for first in range(0, passages.count, per_scan)
     ]
-    occurrences = reduce(DataFrame.union, scans, docs.sparkSession.createDataFrame([], _OCCURRENCES))
+    nothing = docs.sparkSession.createDataFrame([], _OCCURRENCES)
+    occurrences = reduce(lambda a, b: a.union(b), scans or [nothing])
     return occurrences.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
         F.count_distinct("passage").alias("n_passages"),
         F.min("edits").alias("min_edits"),
@@ -121,7 +122,8 @@ def _passages(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     def cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = folding_table()
         for piece in pieces(batches):
-            joined = _Folded(piece["text"].to_pylist(), table, 1).codes.tobytes().decode("utf-32-le")
+            folded = _Folded(piece["text"].to_pylist(), table, 1)
+            joined = folded.codes.tobytes().decode("utf-32-le")
             rows = [
                 {"item_id": item_id, "text": passage}
                 for item_id, item in zip(piece["id"].to_pylist(), joined.split("\0")[1:])

@@ -52,7 +52,8 @@ class BlockRules:
         if length < self.short_length:
             return Label.UNDECIDED
         words = block.text.lower().split()
-        share = sum(word.strip(string.punctuation) in self.stop_words for word in words) / len(words)
+        stops = sum(word.strip(string.punctuation) in self.stop_words for word in words)
+        share = stops / len(words)
         if share >= self.high_stop_share and length >= self.long_length:
             return Label.GOOD
         # A paragraph without stop words may be code, a list or another language.

@@ -106,7 +106,8 @@ class Incidence:
             rows = left.rows[ranges(left.starts[a], left.heights[a])]
             facing = np.repeat(b, left.heights[a])
             partners = right.rows[ranges(right.starts[facing], right.heights[facing])]
-            np.add.at(counts.ravel(), np.repeat(rows, right.heights[facing]) * shape[1] + partners, 1)
+            cells = np.repeat(rows, right.heights[facing]) * shape[1] + partners
+            np.add.at(counts.ravel(), cells, 1)
         return counts
 
     def links(self, other: Incidence, percent: int) -> tuple[np.ndarray, np.ndarray]:

@@ -96,9 +96,10 @@ class Tagger:
         labels = np.where(is_added, chances.argmax(axis=0), 0)
         continues = tokens.adjoins & (labels == np.roll(labels, 1))
         for label, kind in enumerate(TAGGED_KINDS, start=1):
-            first, last = (labels == label) & ~continues, (labels == label) & ~np.roll(continues, -1)
-            places = zip(tokens.text[first], tokens.start[first].tolist(), tokens.end[last].tolist())
-            for index, start, end in places:
+            first = np.flatnonzero((labels == label) & ~continues)
+            last = np.flatnonzero((labels == label) & ~np.roll(continues, -1))
+            places = np.array([tokens.text[first], tokens.start[first], tokens.end[last]])
+            for index, start, end in places.T.tolist():
                 found[index].append(Span(kind, start, end))
         return found
 

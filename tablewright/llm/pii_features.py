@@ -188,7 +188,9 @@ def _gaps(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.select(list(cases.values()), list(cases), _OTHER_GAP)
 
 
-def _repeats(nodes: np.ndarray, keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _repeats(
+    nodes: np.ndarray, keys: np.ndarray, text: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each mention with the next one in its text, which keeps the edges as few as the nodes."""
     order = nodes[keys[nodes].argsort(kind="stable")]
     earlier, later = order[:-1], order[1:]

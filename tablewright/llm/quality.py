@@ -12,11 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ColumnOrName, once, quoted
+from tablewright.functions.columns import ColumnOrName, let, once, quoted
 from tablewright.functions.draws import random_bits
 from tablewright.llm.decision_list import Rule, first_match, learn_rules
 from tablewright.llm.documents import bounded_sample
-from tablewright.llm.text_statistics import RATIOS, let, text_counts, text_ratios
+from tablewright.llm.text_statistics import RATIOS, text_counts, text_ratios
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50

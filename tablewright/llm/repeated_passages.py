@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import total
-from tablewright.functions.columns import quoted
+from tablewright.functions.columns import let, quoted
 from tablewright.llm.batches import as_lists, flat, groups, offsets_of, pieces, ranges
 from tablewright.llm.documents import id_and_text, select_ids, stored
 from tablewright.llm.sparse_suffixes import FIRST, LATER, Suffixes, aligned, classify_windows
-from tablewright.llm.text_statistics import let
 from tablewright.llm.words import BLANK, WORD, Words, chain, window_hashes
 from tablewright.operators.skew import look_up
 from tablewright.session import shuffle_partitions
@@ -80,12 +79,13 @@ class RepeatedPassages:
         joined = rows.join(cuts, F.col("row")[key] == F.col("doc_id"), "left")
         whole = F.col("row")[text]
         rest = F.when(F.isnull("spans"), whole).otherwise(_without(whole, F.col("spans")))
-        return joined.select(F.col("row").withField(quoted(text), rest).alias("row")).select("row.*")
+        changed = F.col("row").withField(quoted(text), rest)
+        return joined.select(changed.alias("row")).select("row.*")
 
     def _shared_anchors(self, texts: DataFrame) -> tuple[DataFrame, int]:
         """For each document, its anchors that others have too; and how many suffixes they start."""
         listed = stored(texts.mapInArrow(self._list_anchors, "id long, anchor long"), "anchors")
-        counts = listed.groupBy("anchor").agg(F.count("*").alias("n"), _is_shared().alias("shared"))
+        counts = listed.groupBy("anchor").agg(F.count("*").alias("n"), _is_shared())
         shared = stored(counts.where("shared").drop("shared"), "anchors")
         (count,) = shared.agg(total("n")).first()
         fair_share = max(count // shuffle_partitions(texts.sparkSession), _NEVER_CROWDED)
@@ -145,7 +145,8 @@ class RepeatedPassages:
             indents = lead - leads
             halves = aligned(before, leads, indents, lead), aligned(after, sizes, 0, self.min_words)
             anchors, ids = part["anchor"].to_numpy(), part["id"].to_numpy()
-            states = classify_windows(anchors, ids, np.hstack(halves).view(np.uint32), self.min_words)
+            words = np.hstack(halves).view(np.uint32)
+            states = classify_windows(anchors, ids, words, self.min_words)
             for state in (FIRST, LATER):
                 row, edge = np.nonzero(np.diff(states == state, prepend=False, append=False))
                 row, first, beyond = row[::2], edge[::2], edge[1::2]
@@ -160,8 +161,9 @@ class RepeatedPassages:
                 )
 
     def _window_matches(self, suffixes: DataFrame) -> DataFrame:
-        windows = suffixes.select("id", "starts", F.posexplode("windows").alias("skipped", "window"))
-        holders = windows.groupBy("window").agg(F.min("id").alias("first"), _is_shared().alias("shared"))
+        each_window = F.posexplode("windows").alias("skipped", "window")
+        windows = suffixes.select("id", "starts", each_window)
+        holders = windows.groupBy("window").agg(F.min("id").alias("first"), _is_shared())
         shared = stored(holders.where("shared").drop("shared"), "windows")
         found = look_up(windows, shared, ["window"]).where(F.isnotnull("first"))
         is_first = F.col("id") == F.col("first")
@@ -169,7 +171,7 @@ class RepeatedPassages:
 
 
 def _is_shared() -> Column:
-    return F.min("id") < F.max("id")
+    return (F.min("id") < F.max("id")).alias("shared")
 
 
 def _is_listed(suffixes: Suffixes, anchors_by_text: pa.ListArray) -> np.ndarray:

@@ -22,6 +22,7 @@ from tablewright.functions.draws import uniform
 from tablewright.operators.ordering import number_rows
 
 _LEVELS = ("region", "rack", "shard")
+_CHILDREN = "array<struct<index: int, name: string, weight: double>>"
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def shard_of(key: ColumnOrName, tree: Sequence[Shard], seed: int = 0) -> Column:
         children = {parent: [] for parent in parents}
         for index, (path, weight) in enumerate(weights.items()):
             children[path[:-1]].append({"index": index, "name": "/".join(path), "weight": weight})
-        table = literal_array(children.values(), "array<struct<index:int,name:string,weight:double>>")
+        table = literal_array(children.values(), _CHILDREN)
         node, parents = _earliest(F.get(table, node), key, seed, level), list(weights)
     return F.get(literal_array([shard.number for shard in leaves], "int"), node)
 
