@@ -23,7 +23,7 @@ _MONTH = "(" + "|".join([*_MONTHS, "sept", *(name[:3] for name in _MONTHS)]) + r
 _DAY = r"(\d{1,2})(?:st|nd|rd|th)?"
 _YEAR = r"(\d{4}|\d{2})"
 _YEAR_FIRST = r"(\d{4})[-/.](\d{1,2})[-/.](\d{1,2})"
-_COMPACT = r"(\d{4})(\d{2})(\d{2})"
+_COMPACT = r"(?<![a-z#])(\d{4})(\d{2})(\d{2})"
 _YEAR_LAST = rf"(\d{{1,2}})[-/.](\d{{1,2}})[-/.]{_YEAR}"
 _MONTH_NAME_FIRST = rf"\b{_MONTH}[\s-]*{_DAY}[,\s-]+{_YEAR}"
 _MONTH_NAME_SECOND = rf"{_DAY}[\s-]*(?:of\s+)?{_MONTH}[,\s-]*{_YEAR}"

@@ -86,6 +86,7 @@ def test_the_first_real_date_is_guessed_past_lookalikes(spark):
     expected = {
         "ref 12-34-56, booked 3/5/2023": day,
         "order 99999999 on 20230305": day,
+        "voucher V20231024, used 3/5/23": day,
         "2023-02-30, sorry: 2023-03-05": day,
         "20230305T210500": evening,
         "2023-Mar-05": day,
