@@ -51,6 +51,16 @@ def select_ids(
     return docs.alias("docs").join(wanted, F.col(f"docs.{quoted(key)}") == F.col("wanted.id"), how)
 
 
+def without_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One of the rows that agree in id and text. Only the rows of repeated ids are shuffled."""
+    counts = docs.groupBy(F.col(quoted(key)).alias("id")).count()
+    repeated = stored(counts.where(F.isnotnull("id") & (F.col("count") > 1)), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    single, several = (select_ids(docs, key, repeated, how) for how in ("anti", "semi"))
+    return single.union(several.dropDuplicates([key, text]))
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int, seed: int) -> DataFrame:
     """At most ``rows`` rows to fit a model on: those whose key has the lowest hash."""
     draw = uniform([quoted(key)], seed, "training sample")

@@ -28,7 +28,7 @@ from tablewright.functions.aggregates import total
 from tablewright.llm import packets
 from tablewright.llm.batches import as_lists, cuts, flat, groups, pieces, ranges, run_heads
 from tablewright.llm.components import smallest_connected
-from tablewright.llm.documents import id_and_text, select_ids, stored
+from tablewright.llm.documents import id_and_text, select_ids, stored, without_repeats
 from tablewright.llm.incidence import Incidence, smallest_linked
 from tablewright.llm.words import chain
 from tablewright.operators.skew import look_up
@@ -82,10 +82,10 @@ class JaccardJoin:
         )
 
     def deduplicate(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """The rows whose id is the smallest of its class, and those without an id, unchanged."""
+        """One row for the smallest id of each class, and all rows without an id, unchanged."""
         later = self.classes(docs, key, text).where(F.col("doc_id") > F.col("component_id"))
         ids = stored(later.select(F.col("doc_id").alias("id")), "near-copies")
-        return select_ids(docs, key, ids, "anti")
+        return select_ids(without_repeats(docs, key, text), key, ids, "anti")
 
     def _screen(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """The ids of the sets that may link, judged by a fixed share of the matrix's columns."""

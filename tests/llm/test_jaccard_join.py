@@ -53,10 +53,10 @@ def test_overlaps_are_the_matrix_product():
 
 @pytest.mark.parametrize(
     "join",
-    [JaccardJoin(1, 70, block_entries=1), JaccardJoin(2, 55, block_entries=600), JaccardJoin(1, 80)],
+    [JaccardJoin(1, 70, 1), JaccardJoin(2, 55, 600), JaccardJoin(1, 80)],
     ids=["a row to a block", "small blocks", "large blocks"],
 )
-def test_drifting_texts_with_many_pairs_near_the_threshold(spark, monkeypatch, many_partitions, join):
+def test_many_pairs_near_the_threshold(spark, monkeypatch, many_partitions, join):
     monkeypatch.setattr(packets, "SHARD_ENTRIES", 300)
     monkeypatch.setattr(shared_steps, "BROADCAST_IDS", 0)
     random, texts = Random(join.percent), []
@@ -99,8 +99,8 @@ def test_the_rows_of_a_large_group_do_not_visit_every_block(spark, monkeypatch):
 
 def test_one_document_of_each_class_stays(spark):
     text = prose(1, 200)
-    staying = [(1, text), (1, text), (4, prose(2, 200)), (5, None), (6, None), (None, text)]
-    docs = documents(spark, [(2, text), (3, edited(text, 2, 0)), *staying])
+    staying = [(1, text), (4, prose(2, 200)), (5, None), (6, None), (None, text)]
+    docs = documents(spark, [(1, text), (2, text), (3, edited(text, 2, 0)), *staying])
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), staying)

@@ -124,7 +124,7 @@ def test_the_query_beats_unigrams_on_held_out_documents(spark, data_dir):
     counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
     room = counts.total() + 0.5 * (len(counts) + 1)
     expected = [
-        (doc_id, doc_id in held_out, sum(math.log10((counts[token] + 0.5) / room) for token in each))
+        (doc_id, doc_id in held_out, sum(math.log10((counts[t] + 0.5) / room) for t in each))
         for doc_id, each in tokens.items()
     ]
     result = document_scores(spark, data_dir)
