@@ -170,7 +170,8 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
         parent.depth + is_block,
         link=parent.link or (tag == "a" and "href" in values),
         unread=parent.unread or hidden or tag in _UNREAD_TAGS or (furniture and not is_block),
-        furniture=parent.furniture or furniture,
+        # Whatever wraps the main element, such as a form around the whole page, is no furniture.
+        furniture=(parent.furniture or furniture) and "main" not in (tag, values.get("role")),
         content=parent.content or content,
     )
 

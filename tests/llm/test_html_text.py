@@ -52,6 +52,10 @@ def test_prose_in_the_furniture_of_a_page_is_left_out():
     assert main_blocks(page) == ["Headline", FIRST, "Between.", KEYWORDS]
 
 
+def test_a_form_around_the_whole_page_hides_nothing():
+    assert main_blocks(f"<form>{MENU}<main><p>{FIRST}</main><p>{OTHER}</form>") == [FIRST]
+
+
 def test_an_article_of_short_blocks_only_is_kept():
     assert main_blocks(f"{MENU}<div><h1>Oh</h1><p>Well.</div>{MENU}") == ["Oh", "Well."]
 
