@@ -23,7 +23,7 @@ from tablewright.functions.columns import ColumnOrName
 from tablewright.llm.batches import as_lists, offsets_of, piecewise, ranges
 from tablewright.llm.rank_array import MergeTable
 
-_ENCODED_AT_ONCE = 4 * 2**20
+_ENCODED_AT_ONCE = 2 * 2**20
 # How byte-level vocabularies split a text, unless they bring a pattern of their own.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Such vocabularies spell the bytes that are not printable with the characters from U+0100 on.
@@ -75,6 +75,16 @@ class Tokenizer:
         """
         return piecewise(self._decode_ids, ids, "string")
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text, from one Python worker."""
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = self._encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self._decode_ids(ids)], ["ids", "decoded"])
+
+        result_type = "struct<ids: array<int>, decoded: string>"
+        return piecewise(encode_and_decode, text, result_type, _ENCODED_AT_ONCE)
+
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         specials: list[int] = []
         split = [pa.array(self._words(t or "", specials), pa.string()) for t in texts.to_pylist()]
