@@ -46,9 +46,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens`` and the ``decoded`` ids; a null text has none."""
-    tokenizer = load_tokenizer()
-    return docs.select("doc_id", tokenizer.encode("text").alias("token_ids")).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded": tokenizer.decode("token_ids")}
+    return docs.select("doc_id", load_tokenizer().round_trip("text").alias("tokens")).select(
+        "doc_id",
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        "tokens.decoded",
     )
 
 
