@@ -149,7 +149,7 @@ class JaccardJoin:
                 yield packets.count_packets(row["block"][0].as_py(), *counted, shards)
 
         answers = packets.total_counts(blocks.mapInArrow(count_shingles, packets.COUNT_PACKETS))
-        counted = packets.with_totals(blocks, answers, "heights")
+        counted = packets.with_totals(blocks, {"heights": answers})
         return stored(counted.mapInArrow(self._list_prefixes, _PREFIXES), "prefixes")
 
     def _across(self, visits: DataFrame, rows: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ class InterpolatedModel:
         ).first()
 
         shards = packets.shard_count(all_tokens)
-        answers = {n: _count_grams(blocks, n, shards) for n in range(self.order, 0, -1)}
-        (distinct_tokens,) = answers[1].agg(total("distinct_keys")).first()
+        answers = {f"totals_{n}": _count_grams(blocks, n, shards) for n in range(self.order, 0, -1)}
+        (distinct_tokens,) = answers["totals_1"].agg(total("distinct_keys")).first()
         size = TrainingSize(train_texts, train_tokens, distinct_tokens)
         weights = self._tune(blocks.where(F.col("role") == _TUNING), answers, size)
 
@@ -99,7 +99,7 @@ class InterpolatedModel:
                     }
                 )
 
-        scores = _with_answers(blocks, answers).mapInArrow(score_blocks, _SCORES)
+        scores = packets.with_totals(blocks, answers).mapInArrow(score_blocks, _SCORES)
         return scores.select(
             "doc_id",
             (~is_training).alias("held_out"),
@@ -111,7 +111,7 @@ class InterpolatedModel:
         )
 
     def _tune(
-        self, blocks: DataFrame, answers: dict[int, DataFrame], size: TrainingSize
+        self, blocks: DataFrame, answers: dict[str, DataFrame], size: TrainingSize
     ) -> np.ndarray:
         def tally_events(batches: Batches) -> Iterator[pa.RecordBatch]:
             for row in groups(batches, "block"):
@@ -119,8 +119,8 @@ class InterpolatedModel:
                 yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
 
         numbers = blocks.select(F.col("block").alias("id"))
-        needed = {n: select_ids(each, "block", numbers, "semi") for n, each in answers.items()}
-        tallies = _with_answers(blocks, needed).mapInArrow(tally_events, "cell long, n long")
+        needed = {name: select_ids(df, "block", numbers, "semi") for name, df in answers.items()}
+        tallies = packets.with_totals(blocks, needed).mapInArrow(tally_events, "cell long, n long")
         tally = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
         return learn_weights(tally["cell"].to_numpy(), tally["n"].to_numpy(), self.order)
 
@@ -158,9 +158,3 @@ def _count_grams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
 
     requests = blocks.drop("ids").mapInArrow(list_grams, packets.COUNT_PACKETS)
     return stored(packets.total_counts(requests), "gram-counts")
-
-
-def _with_answers(blocks: DataFrame, answers: dict[int, DataFrame]) -> DataFrame:
-    for order, answer in answers.items():
-        blocks = packets.with_totals(blocks, answer, f"totals_{order}")
-    return blocks

@@ -6,7 +6,7 @@ a packet holds its numbers as raw bytes, which Spark only has to copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ SHARD_ENTRIES = 2**19
 _COUNTS, _LARGE = "struct<small: binary, large: binary>", 255
 COUNT_PACKETS = f"shard long, keys binary, counts {_COUNTS}, block long"
 _TOTAL_PACKETS = f"block long, shard long, totals {_COUNTS}, distinct_keys long"
+_PLACE_BITS = 33
+# Steps of this share of a circle stay far apart for any number of steps.
+_GOLDEN_SECTION = 0.618034
 
 
 def shard_count(entries: float) -> int:
@@ -78,11 +81,25 @@ def total_counts(packets: DataFrame) -> DataFrame:
     return per_shard(packets, _add_counts, _TOTAL_PACKETS)
 
 
-def with_totals(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-    """Add to each row of ``block`` its ``total_counts``, for ``unpack_totals``."""
+def with_totals(blocks: DataFrame, answers: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to each row of ``block`` its ``total_counts`` under each name, for ``unpack_totals``.
+
+    Blocks are numbered by ``monotonically_increasing_id``. They are few and large, so they are
+    dealt to tasks in turn; hashing would give some tasks several and others none.
+    """
+    tasks = shuffle_partitions(blocks.sparkSession)
+    origin, place = F.shiftright("block", _PLACE_BITS), F.col("block") % 2**_PLACE_BITS
+    task = ((origin + place * _GOLDEN_SECTION * tasks) % tasks).cast("int")
+
+    def dealt(df: DataFrame) -> DataFrame:
+        return df.withColumn("task", task).repartitionById(tasks, "task")
+
     in_order = F.sort_array(F.collect_list(F.struct("shard", "totals")))["totals"]
-    dealt = answers.repartition(shuffle_partitions(blocks.sparkSession), "block")
-    return blocks.join(dealt.groupBy("block").agg(in_order.alias(name)).hint("merge"), "block")
+    joined = dealt(blocks)
+    for name, answer in answers.items():
+        totals = dealt(answer).groupBy("task", "block").agg(in_order.alias(name))
+        joined = joined.join(totals.hint("merge"), ["task", "block"])
+    return joined.drop("task")
 
 
 def unpack_totals(totals: pa.ListArray) -> np.ndarray:
