@@ -89,10 +89,11 @@ class RepeatedPassages:
         shared = stored(counts.where("shared").drop("shared"), "anchors")
         (count,) = shared.agg(total("n")).first()
         fair_share = max(count // shuffle_partitions(texts.sparkSession), _NEVER_CROWDED)
-        is_crowded = F.col("n") > min(fair_share, self.max_suffixes)
+        marked = shared.withColumn("crowded", F.col("n") > min(fair_share, self.max_suffixes))
+        is_crowded = F.col("crowded")
         wanted = (
-            look_up(listed, shared, ["anchor"])
-            .where(F.isnotnull("n"))
+            look_up(listed, marked, ["anchor"], row_count="n")
+            .where(is_crowded.isNotNull())
             .groupBy("id")
             .agg(
                 F.collect_set(F.when(~is_crowded, F.col("anchor"))).alias("sorted"),
