@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, IntegralType, NumericType, StructType
 
-from tablewright.functions.columns import quoted
+from tablewright.functions.columns import literal_array, quoted
 from tablewright.functions.strings import cast_if_matches, matches_fully
 from tablewright.operators.reshape import melt
 from tablewright.sources.delimited import NULL_MARKERS, Dialect, mask_markers
@@ -85,15 +85,13 @@ def with_types(texts: DataFrame, fields: StructType) -> DataFrame:
     Whole numbers may be written like ``2.0``, and lists of numbers like ``[1, 2]`` or ``[1 2]``, as
     pandas writes them. Other nested types are read from JSON.
     """
-    columns = {name: F.col(quoted(name)) for name in fields.names}
-    values = {field.name: _converted(columns[field.name], field.dataType) for field in fields}
-    given = F.array(*(column.isNotNull() for column in columns.values()))
-    lost = (
-        F.when(F.col(MISFITS)[number] & column.isNull(), name)
-        for number, (name, column) in enumerate(columns.items())
-    )
-    typed = texts.withColumns({**values, MISFITS: given})
-    return typed.withColumn(MISFITS, F.nullif(F.concat_ws(", ", *lost), F.lit("")))
+    values = {each.name: _converted(F.col(quoted(each.name)), each.dataType) for each in fields}
+    has_value = F.array(*(F.isnotnull(quoted(name)) for name in values))
+    filled = F.zip_with(has_value, literal_array(values, "string"), lambda has, n: F.when(has, n))
+    # The columns that were filled before the conversion, less those that still are.
+    typed = texts.withColumns({**values, MISFITS: filled})
+    lost = F.concat_ws(", ", F.array_except(MISFITS, filled))
+    return typed.withColumn(MISFITS, F.nullif(lost, F.lit("")))
 
 
 def infer_types(texts: DataFrame) -> dict[str, str]:
