@@ -8,12 +8,23 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import ColumnOrName
 
 PIECE_SIZE = 2**20
+BATCH_BYTES = 7 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size itself.
+
+    With Spark's default of 64 MB, each task holds some hundred megabytes outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -43,6 +54,7 @@ def piecewise(
                 yield function(array.slice(start, end - start))
 
     apply.__name__ = function.__name__
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(column)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import quoted
 from tablewright.functions.draws import uniform
+from tablewright.llm.batches import limit_batches
 from tablewright.workspace import new_folder
 
 BROADCAST_IDS = 500_000
@@ -17,6 +18,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The columns ``id`` and ``text`` of the rows that have an id, with null texts made empty."""
+    limit_batches(docs.sparkSession)
     return docs.select(
         F.col(quoted(key)).cast("long").alias("id"),
         F.coalesce(quoted(text), F.lit("")).alias("text"),

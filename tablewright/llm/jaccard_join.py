@@ -38,7 +38,7 @@ Batches = Iterable[pa.RecordBatch]
 
 # Together they identify a set.
 _SET = ["fingerprint", "check"]
-_SCREENED_AT_ONCE = 4 * 2**20
+_SCREENED_AT_ONCE = 2 * 2**20
 # A row weighs this many entries more, which bounds the number of rows in a block.
 _ROW_WEIGHT = 128
 # A rare shingle that is in more blocks than this belongs to a large group.

@@ -21,7 +21,7 @@ from tablewright.functions.aggregates import total
 from tablewright.functions.columns import quoted
 from tablewright.functions.draws import uniform
 from tablewright.llm import packets
-from tablewright.llm.batches import as_lists, flat, groups, pieces
+from tablewright.llm.batches import BATCH_BYTES, as_lists, flat, groups, limit_batches, pieces
 from tablewright.llm.documents import select_ids, stored
 from tablewright.llm.interpolation import (
     MAX_ORDER,
@@ -45,7 +45,7 @@ class InterpolatedModel:
 
     order: int = 3
     tuning_share: float = 0.125
-    block_bytes: int = 7 * 2**20
+    block_bytes: int = BATCH_BYTES
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= MAX_ORDER:
@@ -61,6 +61,7 @@ class InterpolatedModel:
         ``n_known`` (tokens seen in training), ``train_tokens``, and the log10 probabilities
         ``base_score``, by unigrams alone, and ``score``. Without training rows both are 0.
         """
+        limit_batches(docs.sparkSession)
         ids = F.col(quoted(key)).cast("long")
         is_tuning = uniform([ids], 0, "tuning") < self.tuning_share
         texts = docs.select(
