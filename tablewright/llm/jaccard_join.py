@@ -10,8 +10,9 @@ the sets rule out nearly all of it beforehand, without losing a link:
 3. Two linked rows share one of their rarest shingles. So a row is multiplied with another block
    only if it shares such a shingle with a row there that has a fitting size and another class.
 
-A product yields only the links that join two classes, never all pairs, so the work on a huge group
-of near copies grows with its size and not with the square. Shingles are compared by 64-bit hashes.
+A product yields only the links that join two classes, never all pairs. So the members of a huge
+group of near copies need not all meet; only a row that narrowly misses the group is multiplied with
+each of its blocks. Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations

@@ -56,6 +56,8 @@ def test_odd_and_long_texts_match_the_library(spark, name):
 def test_a_byte_level_vocabulary_gives_the_text_back(spark):
     ours, texts = Tokenizer.from_file(vocabulary(BYTE_LEVEL)), ["".join(PARTS), *ODD_TEXTS[1:]]
     assert evaluate(spark, "text string", zip(texts), ours.decode(ours.encode("text"))) == texts
+    both_ways = ours.round_trip("text")["decoded"]
+    assert evaluate(spark, "text string", zip([*texts, None]), both_ways) == [*texts, ""]
 
 
 def test_null_and_unknown_ids_and_empty_tables(spark):
