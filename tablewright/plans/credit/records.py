@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from tablewright.operators.cleaning import drop_duplicates
 from tablewright.operators.reshape import distinct_levels
-from tablewright.operators.selection import keys_first, numeric_columns
+from tablewright.operators.selection import conform_columns, numeric_columns
 from tablewright.sources.csv_files import MISFITS, with_types
 from tablewright.sources.delimited import NULL_MARKERS, header_lines, lines_by_header, mask_markers
 from tablewright.sources.outputs import OutputFolder
@@ -71,8 +71,7 @@ def read_exports(lines: DataFrame) -> Parsed:
     """
     place = ["file_id", "line_no"]
     names = distinct_levels(header_lines(lines).select(F.explode("header").alias("name")), "name")
-    index = SAVED_INDEX if SAVED_INDEX in names else ""
-    columns = {name: name or SAVED_INDEX for name in (KEY, index, LABEL, *names)}
+    columns = {name: name or SAVED_INDEX for name in (KEY, *names)}
     records, misshapen = lines_by_header(lines, columns)
     present = [StructField(*each) for each in NUMERIC_TYPES.items() if each[0] in columns.values()]
     typed = materialize(with_types(mask_markers(records, NULL_MARKERS), StructType(present)))
@@ -81,8 +80,9 @@ def read_exports(lines: DataFrame) -> Parsed:
     rejected = typed.select(*misshapen.columns, fault).where(F.isnotnull("fault"))
     identified = typed.where(F.isnotnull(KEY)).drop("line_text", MISFITS)
     borrowers = drop_duplicates(identified, [KEY], place, keep="last").drop(*place)
+    leading = {name: NUMERIC_TYPES[name] for name in NOT_FEATURES}
     return Parsed(
-        keys_first(borrowers, NOT_FEATURES),
+        conform_columns(borrowers, leading | dict(borrowers.dtypes)),
         rejected.union(misshapen.withColumn("fault", F.lit("field count"))),
     )
 

@@ -149,7 +149,8 @@ def test_links(spark, any_data):
         )
         links = [("".join(href.groups("")), content) for href, content in anchors if href]
         for link_no, (href, content) in enumerate(links):
-            expected.append((page["page_id"], link_no, html.unescape(href), plain_text(content)))
+            target = re.sub(r"&#?\w+;", lambda reference: html.unescape(reference[0]), href)
+            expected.append((page["page_id"], link_no, target, plain_text(content)))
     assert_rows(pages.page_links(spark, any_data), expected)
 
 

@@ -97,6 +97,18 @@ def test_raw_files_give_what_the_landed_ones_give(
     assert not written("quarantine").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("command", "source", "name"),
+    [
+        ("model-matrix", "credit_records", "vectors"),
+        ("cohort-activity", "purchases", "cohort_activity"),
+        ("utc-timeline", "readings", "utc_timeline"),
+    ],
+)
+def test_jobs_on_parquet_write_their_table(data_root, run, command, source, name):
+    assert not run(command, data_root / "sf0.001" / f"{source}.parquet")(name).isEmpty()
+
+
 def test_purchase_analysis_of_a_log_folder(tmp_path, run):
     logs = tmp_path / "logs"
     logs.mkdir()
