@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablewright.session import STATE_DEFAULTS, default_settings
 from tablewright.sources.outputs import QUARANTINE
 from tablewright.streaming.upserts import UpsertTable
 
@@ -61,7 +62,10 @@ def start_job(
     job_folder: str,
     rejected: DataFrame | None = None,
 ) -> RunningJob:
-    """Upsert a streaming aggregate into ``<job_folder>/table``, and quarantine rejected rows."""
+    """Upsert a streaming aggregate into ``<job_folder>/table``, and quarantine rejected rows.
+
+    The running totals are kept on disk, unless the session has chosen a state store itself.
+    """
 
     def writer(rows: DataFrame, name: str) -> DataStreamWriter:
         tracked = rows.writeStream.option("checkpointLocation", f"{job_folder}/progress/{name}")
@@ -70,7 +74,9 @@ def start_job(
         return tracked.trigger(availableNow=True)
 
     table = UpsertTable(totals.sparkSession, f"{job_folder}/table", keys)
-    queries = [writer(totals, "table").outputMode("update").foreachBatch(table.upsert).start()]
+    # A query takes a copy of the settings when it starts.
+    with default_settings(totals.sparkSession, STATE_DEFAULTS):
+        queries = [writer(totals, "table").outputMode("update").foreachBatch(table.upsert).start()]
     if rejected is not None:
         queries.append(writer(rejected, QUARANTINE).start(f"{job_folder}/{QUARANTINE}", "parquet"))
     return RunningJob(queries, table)

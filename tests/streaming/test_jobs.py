@@ -11,7 +11,7 @@ from tablewright.streaming.jobs import Arrivals
 from tablewright.streaming.purchases import count_rows_per_customer, keep_customer_days
 from tablewright.streaming.sensors import keep_sensor_sums
 from tablewright.streaming.upserts import UpsertTable
-from tests.support import NAN, arrow_table, assert_rows, table
+from tests.support import NAN, arrow_table, assert_rows, settings, table
 
 JANUARY, MARCH = date(2022, 1, 5), date(2022, 3, 1)
 
@@ -44,6 +44,21 @@ def test_late_purchases_update_their_day(spark, tmp_path, land, run):
     assert_rows(spark.read.parquet(str(tmp_path / "job" / "quarantine")), [undated])
 
 
+@pytest.mark.parametrize("chosen", [False, True], ids=["by default", "if the session chose one"])
+def test_totals_are_kept_off_the_heap_unless_a_store_is_chosen(spark, tmp_path, land, chosen):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    land("purchases", [(1, 20220105, 2, 10.0, JANUARY)])
+    with settings(spark, {store: on_heap}):
+        if not chosen:
+            spark.conf.unset(store)
+        job = keep_customer_days(spark, Arrivals(str(tmp_path / "arrivals")), str(tmp_path / "job"))
+        assert_rows(job.finish(), [(1, JANUARY, 1, 2, 10.0, 5.0, JANUARY)])
+        assert spark.conf.get(store, None) == (on_heap if chosen else None)
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert ("rocksdbPutCount" in state.customMetrics) != chosen
+
+
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(monkeypatch, land, run):
     write = UpsertTable.upsert
 
