@@ -6,16 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.ml import classifiers, kernel_svm
 from tablewright.ml.classifiers import fit_forest, fit_tree
 from tablewright.ml.descent import minimize_together
-from tablewright.ml.kernel_svm import KernelSvm
+from tablewright.ml.kernel_svm import KernelSvm, tune_kernel_svm
 from tablewright.ml.logistic import fit_logistic
 from tablewright.ml.metrics import classification_metrics, roc_curve
-from tablewright.ml.preparation import TargetMeans, assemble, hold_out
+from tablewright.ml.preparation import TargetMeans, assemble, hold_out, training_layout
 from tablewright.ml.regressors import fit_boosted_regressor, impute_with_forest
 from tablewright.ml.scorecard import Scorecard
 from tablewright.ml.screening import select_by_importance, woe_table
 from tablewright.operators.binning import Bins
+from tablewright.operators.partials import reduce_to_array
 from tests.support import INF, assert_rows, rows_of, table
 
 SCHEMA = "id int, x double, y double, flat double, label int"
@@ -142,6 +144,42 @@ def test_trees_are_unpruned_but_learn_from_a_bounded_draw(spark, fit):
     assert_rows(again.predict(rows).select("id", "score"), scores)
 
 
+@pytest.mark.parametrize("fit", [fit_tree, fit_forest])
+def test_rows_remember_their_nodes_and_the_trees_stay_the_same(spark, monkeypatch, fit):
+    generator = np.random.default_rng(9)
+    rows = examples(spark, generator.normal(size=(200, 2)), generator.random(200) < 0.5)
+    rows = training_layout(rows, "id")
+    remembering = fit(rows, "label", depth=8)
+    assert remembering.model.getCacheNodeIds()
+    monkeypatch.setattr(classifiers, "_DEEP_TREES", {})
+    expected = rows_of(fit(rows, "label", depth=8).predict(rows).select("id", "score"))
+    assert_rows(remembering.predict(rows).select("id", "score"), expected)
+
+
+def test_finished_settings_sit_out_the_passes_of_the_slowest(spark, monkeypatch):
+    summed = []
+
+    def record_shape(df, summarize):
+        summary = reduce_to_array(df, summarize)
+        summed.append(summary.shape[:2])
+        return summary
+
+    generator = np.random.default_rng(3)
+    points = generator.normal(size=(300, 2))
+    rows = examples(spark, points, points[:, 0] + generator.normal(size=300) > 1).coalesce(1)
+    monkeypatch.setattr(kernel_svm, "LANDMARKS", 24)
+    monkeypatch.setattr(kernel_svm, "reduce_to_array", record_shape)
+    tuning = tune_kernel_svm(rows, "id", "label", [0.01, 8.0], [0.01, 30.0], folds=2)
+    _, first_pass, *_, last_pass, _ = summed
+    assert (first_pass, last_pass) == ((2, 2), (1, 1))
+
+    def margins(model):
+        return model.predict(rows).orderBy("id").select("score").toPandas()["score"]
+
+    alone = KernelSvm.fit(rows, "id", "label", gamma=8.0, cost=0.01)
+    np.testing.assert_allclose(margins(tuning.models[8.0, 0.01]), margins(alone), atol=0.01)
+
+
 def test_boosted_regression_takes_its_loss_and_subsample(spark):
     rows = assemble(spark.range(200).withColumn("y", (F.col("id") >= 100).cast("double")), ["id"])
     model = fit_boosted_regressor(rows, "y", loss="absolute", subsample=0.5, trees=3)
