@@ -102,9 +102,14 @@ class JaccardJoin:
                 sent = self._is_screened(block.shingles) & is_first_copy[block.rows]
                 yield _column_packets(block.shingles[sent], owners[block.rows[sent]], shards)
 
+        def count_shared(columns: pa.RecordBatch) -> pa.RecordBatch:
+            owners, counts = _count_shared(columns)
+            return packets.pack(packets.shard_of(owners, shards), owners=owners, counts=counts)
+
         columns = texts.mapInArrow(transpose, "shard long, keys binary, owners binary")
-        counts = packets.per_shard(columns, _count_shared, "fingerprint long, shared long")
-        shared = counts.groupBy("fingerprint").agg(F.sum("shared").alias("shared"))
+        # Sets and shards both grow with the corpus, so a row for each two of them would outgrow it.
+        parts = packets.per_shard(columns, count_shared, "shard long, owners binary, counts binary")
+        shared = packets.per_shard(parts, _add_shared, "fingerprint long, shared long")
         private = F.col("screened") - F.coalesce("shared", F.lit(0))
         may_link = 100 * private <= (100 - self.percent) * F.col("size")
         return stored(sets.join(shared, "fingerprint", "left").where(may_link).select("id"), "rows")
@@ -260,15 +265,22 @@ def _column_packets(shingles: np.ndarray, owners: np.ndarray, shards: int) -> pa
     return packets.pack(shard[order], keys=keys[order], owners=owners[order])
 
 
-def _count_shared(columns: pa.RecordBatch) -> pa.RecordBatch:
-    """For each owner, at least as many entries as it has in columns with another owner."""
-    keys, owners = (packets.unpack(columns[name], np.int64) for name in ("keys", "owners"))
+def _count_shared(columns: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted owners, each with at least as many entries as it has in columns with another owner."""
+    keys, owners = (packets.unpack(columns[name], np.uint64) for name in ("keys", "owners"))
     order = keys.argsort()
     owners, starts = owners[order], np.flatnonzero(run_heads(keys[order]))
     is_shared = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
     sharing = owners[np.repeat(is_shared, np.diff(starts, append=len(keys)))]
-    counted = np.unique(sharing[sharing != 0], return_counts=True)
-    return pa.record_batch(list(counted), ["fingerprint", "shared"])
+    distinct, counts = np.unique(sharing[sharing != 0], return_counts=True)
+    return distinct, counts.astype(np.uint32)
+
+
+def _add_shared(parts: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each owner, with the sum of what all shards have counted for it."""
+    owners, owner = np.unique(packets.unpack(parts["owners"], np.int64), return_inverse=True)
+    shared = np.bincount(owner, packets.unpack(parts["counts"], np.uint32)).astype(np.int64)
+    return pa.record_batch({"fingerprint": owners, "shared": shared})
 
 
 def _renamed(df: DataFrame, joined: DataFrame) -> DataFrame:

@@ -97,6 +97,23 @@ def test_the_rows_of_a_large_group_do_not_visit_every_block(spark, monkeypatch):
     assert 0 < sum(visits) < len(rows)
 
 
+def test_screening_makes_no_row_for_each_set_and_shard(spark, monkeypatch):
+    made, per_shard = [], packets.per_shard
+
+    def count_rows(*arguments):
+        result = per_shard(*arguments)
+        made.append(result.count())
+        return result
+
+    texts = [prose(n, 150) for n in range(200)]
+    rows = list(enumerate([*texts, *(edited(text, 1, 0) for text in texts)]))
+    monkeypatch.setattr(packets, "SHARD_ENTRIES", 1_500)
+    monkeypatch.setattr(packets, "per_shard", count_rows)
+    classes = JaccardJoin().classes(documents(spark, rows))
+    assert_rows(classes, classes_by_brute_force(rows, JaccardJoin()))
+    assert 0 < max(made) <= len(rows)
+
+
 def test_one_document_of_each_class_stays(spark):
     text = prose(1, 200)
     staying = [(1, text), (4, prose(2, 200)), (5, None), (6, None), (None, text)]
