Build each patch within one tile in matrix_peak_patches

Symptom: matrix_peak_patches shuffled 67 MB for a table of 500,000 cells that takes 3 MB.
Evidence: Its plan had 6 exchanges. The cells were scanned and summed twice, each peak became up to ten requests for strips (the join read 29 MB), and the pieces of each patch were shuffled once more (13 MB).
Fix: Sum the cells once and join them to the peaks by slightly overlapping tiles. A peak travels as one row, its patch is finished in the task that joins it, and a long row or column still spans many tasks.
Effect: at 1 GB of input CPU 369 -> 371 s, shuffle 0.72 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.04 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 151 -> 88 MB; at 6 GB of input CPU 996 -> 855 s, shuffle 4.30 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.21 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 537 -> 352 MB; with hot keys, at 1 GB of input CPU 299 -> 303 s, shuffle 0.66 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.03 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 176 -> 80 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import label_of_max, total
 from tablewright.functions.numeric import floor_divide, is_finite
+from tablewright.operators.grouping import with_known_keys
 from tablewright.operators.selection import rename_columns
 from tablewright.operators.skew import tiled_join
 
@@ -19,6 +20,8 @@ from tablewright.operators.skew import tiled_join
 BlockShape = tuple[int | None, int | None]
 ROWS: BlockShape = (1, None)
 COLUMNS: BlockShape = (None, 1)
+# The side of a tile, in patches. Wider tiles share fewer cells, but a centre meets more of them.
+_TILE_PATCHES = 8
 
 
 def stored_cells(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -140,31 +143,39 @@ def row_peaks(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def patches(cells: DataFrame, centres: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
     """Give each distinct centre ``i``, ``j`` the ``patch`` of ``size`` squared values around it.
 
-    Values are listed row by row, with 0 where no cell is stored. A patch asks for the few strips
-    of ``size`` columns that it overlaps, so no join key is shared by many cells.
+    Values are listed row by row, with 0 where no cell is stored. Matrices are cut into square tiles
+    that overlap just enough for every patch to lie within one. So a patch is put together in the
+    task that joins it, and no join key is shared by many cells.
     """
+    side = _TILE_PATCHES * size
+    tile = [*by, "_tile_i", "_tile_j"]
+
+    def tiles_holding(index: str) -> Column:
+        own, shared = floor_divide(index, side), F.pmod(index, side) > side - size
+        return F.explode(F.when(shared, F.array(own, own + 1)).otherwise(F.array(own)))
+
+    # A patch belongs to the tile of its last place, so tiles share their last rows and columns.
     top, left = F.col("i") - size // 2, F.col("j") - size // 2
-    wanted = centres.select(*by, "i", "j").withColumn(
-        "_row", F.explode(F.sequence(top, top + size - 1))
+    wanted = with_known_keys(centres.select(*by, "i", "j"), ["i", "j"]).withColumns(
+        {
+            "_tile_i": floor_divide(top + size - 1, side),
+            "_tile_j": floor_divide(left + size - 1, side),
+        }
     )
-    overlapped = F.sequence(floor_divide(left, size), floor_divide(left + size - 1, size))
-    wanted = wanted.withColumn("_strip", F.explode(overlapped))
-    strips = cells.select(
-        *by,
-        F.col("i").alias("_row"),
-        floor_divide("j", size).alias("_strip"),
-        F.col("j").alias("_column"),
-        "v",
+    held = (
+        cells.select(*by, F.col("i").alias("_row"), F.col("j").alias("_column"), "v")
+        .withColumn("_tile_i", tiles_holding("_row"))
+        .withColumn("_tile_j", tiles_holding("_column"))
+        .withColumnsRenamed({key: f"_held_{key}" for key in tile})
     )
     down, across = F.col("_row") - top, F.col("_column") - left
-    place = F.when(across.between(0, size - 1), down * size + across)
-    # The first strip of a patch stays even without a cell, so that an empty patch is kept.
-    is_first_strip = (down == 0) & (F.col("_strip") * size <= left)
+    same_tile = [F.col(key) == F.col(f"_held_{key}") for key in tile]
+    in_patch = [down.between(0, size - 1), across.between(0, size - 1)]
+    # Spark's size estimates overlook the copies, so it must not be left to choose a broadcast.
     return (
-        wanted.join(strips, [*by, "_row", "_strip"], "left")
-        .where(place.isNotNull() | is_first_strip)
-        .groupBy(*by, "i", "j")
-        .agg(_by_place(place).alias("_cells"))
+        wanted.join(held.hint("merge"), [*same_tile, *in_patch], "left")
+        .groupBy(*tile, "i", "j")
+        .agg(_by_place(down * size + across).alias("_cells"))
         .select(*by, "i", "j", _dense("_cells", size * size).alias("patch"))
     )
 

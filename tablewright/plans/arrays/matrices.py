@@ -51,7 +51,7 @@ def matrix_symmetrize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_peak_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-by-5 neighbourhood of the largest cell in every row of every matrix."""
-    cells = load_cells(spark, data_dir)
+    cells = materialize(load_cells(spark, data_dir))
     patches = matrices.patches(cells, matrices.row_peaks(cells, MATRIX), PATCH_SIZE, MATRIX)
     return patches.withColumnRenamed("j", "peak_j")
 

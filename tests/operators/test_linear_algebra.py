@@ -10,7 +10,7 @@ from tablewright.operators.correlation import correlation_matrix
 from tablewright.operators.partials import FAN_IN
 from tablewright.operators.regression import least_squares
 from tablewright.operators.vector_tables import singular_values
-from tests.support import assert_rows, rows_of, settings, table
+from tests.support import assert_rows, executed_plan, rows_of, settings, table
 
 
 @pytest.fixture
@@ -105,3 +105,29 @@ def test_density_stays_accurate_where_the_grid_is_far_coarser_than_the_kernel(sp
     exact = np.exp(-(distances**2) / 2).mean(axis=1) / (curve.bandwidth[0] * np.sqrt(2 * np.pi))
     assert 0 < exact.max() < 1e-20
     np.testing.assert_allclose(curve.density, exact, atol=1e-3 * exact.max())
+
+
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_patches_are_whole_across_the_edges_of_tiles(spark, many_partitions, generator, size):
+    places = [(i, j) for i in range(-6, 46) for j in range(-6, 46)]
+    values = {place: generator.normal() for place in places if generator.random() < 0.6}
+    cells = table(spark, "i long, j long, v double", [(*place, v) for place, v in values.items()])
+    centres, around = [*places, (900, -900)], range(-(size // 2), size - size // 2)
+    expected = [
+        (i, j, [values.get((i + down, j + across), 0.0) for down in around for across in around])
+        for i, j in centres
+    ]
+    assert_rows(matrices.patches(cells, table(spark, "i long, j long", centres), size), expected)
+
+
+def test_patches_shuffle_each_input_once_and_spread_a_long_row(spark, many_partitions):
+    cells = spark.range(4_000).selectExpr("0L AS i", "id AS j", "1D AS v")
+    patches = matrices.patches(cells, cells, 5)
+    assert executed_plan(patches).count("Exchange hashpartitioning") == 2
+    per_task = patches.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 4_000 / 3
+
+
+def test_patches_do_not_broadcast_the_cells(spark):
+    cells = spark.range(10).selectExpr("id AS i", "id AS j", "1D AS v")
+    assert "Broadcast" not in executed_plan(matrices.patches(cells, cells, 5))

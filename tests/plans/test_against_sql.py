@@ -31,6 +31,7 @@ def test_job_matches_its_sql(spark, any_data, name):
         ("customer_totals", "purchases"),
         ("customer_cohort_activity", "purchases"),
         ("tip_pivot_margins", "bills"),
+        ("matrix_peak_patches", "matrix_cells"),
     ],
 )
 def test_the_source_is_scanned_once(spark, data_dir, name, source):

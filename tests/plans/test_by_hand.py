@@ -68,6 +68,26 @@ def test_peers_correlate_on_shared_days_after_corrections(run):
     )
 
 
+def test_peak_patches_add_up_repeats_and_match_no_cell_by_a_null_key(run, any_layout):
+    def patch(values):
+        return [values.get(place, 0.0) for place in range(25)]
+
+    rows = [(1, "a", 0, 0, 2.0)] * 2 + [(1, "a", 0, 1, 4.0), (1, "a", 1, 1, NAN)]
+    rows += [(1, "a", None, 0, 9.0), (1, "a", 2, None, 9.0), (1, "a", 2, 2, -1.0)]
+    rows += [(1, None, 0, 3, 5.0), (None, "a", 0, 4, 5.0), (1, "a", 0, 2**63 - 1, 1.0)]
+    columns = "matrix_id side i j v"
+    assert_table(
+        run("matrix_peak_patches", "matrix_cells", columns, rows),
+        "matrix_id long, side string, i long, peak_j long, patch array<double>",
+        [
+            (1, "a", 0, 0, patch({12: 4.0, 13: 4.0, 24: -1.0})),
+            (1, None, 0, 3, patch({})),
+            (None, "a", 0, 4, patch({})),
+        ],
+    )
+    assert_rows(run("matrix_peak_patches", "matrix_cells", columns, []), [])
+
+
 def test_tied_buyers_all_lead_and_a_month_of_returns_has_no_leader(run):
     rows = [(1, 20220105, 2), (1, 20220105, 2), (2, 20220131, 4), (3, 20220110, None)]
     rows += [(1, 20220201, 1), (2, 20220230, 9), (2, 20220301, 1), (3, 20220302, -1)]
