Pair tickers once a year in stock_peer_correlation

Symptom: stock_peer_correlation shuffled 110 MB for 1.6 million quotes that take 9 MB.
Evidence: Pairing caused 48 MB of that. Each month of returns was shuffled for both sides of a self-join (34 MB), and the monthly sums of every pair once more (13 MB). The other 62 MB apply corrections and put each ticker's quotes in order.
Fix: Pack returns by year, so a pair is summed up where it is formed. pairs_within forms the pairs of a small group after a single shuffle, and still cuts large groups into tiles; track_pairwise_distance shares that step.
Effect: at 1 GB of input CPU 348 -> 324 s, shuffle 1.21 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 913 -> 720 s, shuffle 7.59 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -122,12 +122,15 @@ def pairs_within(
 
     The other columns appear twice: with ``_a`` for the smaller ``member`` and ``_b`` for the
     larger. The result grows with the square of a group, so a large group is cut into bands, and
-    every two bands meet in one tile.
+    every two bands meet in one tile. Other groups need no join, and so are shuffled only once.
     """
     tasks = shuffle_partitions(df.sparkSession)
     others = [name for name in df.columns if name not in by]
-    bands = F.coalesce("_tile_rows", F.lit(1))
-    banded = df.join(F.broadcast(_tile_grids(df, df, by, tile_rows, tasks)), list(by), "left")
+    for key in by:
+        df = df.where(F.isnotnull(key))
+    bands = F.col("_tile_rows")
+    sized = df.join(F.broadcast(_tile_grids(df, df, by, tile_rows, tasks)), list(by), "left")
+    whole, banded = sized.where(bands.isNull()), sized.where(bands.isNotNull())
     band = F.pmod(F.hash(member), bands)
     tile = [*by, "_tile_row", "_tile_column"]
 
@@ -140,9 +143,17 @@ def pairs_within(
     rights = place("_right", F.explode(F.sequence(F.lit(0), band)), band)
     left, right = F.col("_left"), F.col("_right")
     rising, falling = left[member] < right[member], left[member] > right[member]
-    pairs = lefts.join(rights.hint("merge"), tile).where(
+    in_tiles = lefts.join(rights.hint("merge"), tile).where(
         rising | (falling & (F.col("_tile_row") < F.col("_tile_column")))
     )
+    in_groups = (
+        whole.select(*by, F.struct(*others).alias("_left"))
+        .repartition(tasks, *by)
+        .withColumn("_members", F.collect_list(left).over(Window.partitionBy(*by)))
+        .select(*by, left, F.explode("_members").alias("_right"))
+        .where(rising)
+    )
+    pairs = in_groups.union(in_tiles.select(*by, left, right))
     ordered = [
         F.when(rising, first[name]).otherwise(second[name]).alias(f"{name}_{side}")
         for side, first, second in (("a", left, right), ("b", right, left))

@@ -9,12 +9,15 @@ from tablewright.functions.aggregates import correlation, intercept, slope
 from tablewright.operators.cleaning import mask_non_finite
 from tablewright.operators.grouping import with_known_keys
 from tablewright.operators.series import Series, over_series
-from tablewright.operators.skew import pairs_within
+from tablewright.operators.skew import TILE_ROWS, pairs_within
 from tablewright.plans.stocks.quotes import TICKER, latest_quotes, load_quotes
 from tablewright.sources.outputs import OutputFolder
 from tablewright.sources.tables import load_table
 from tablewright.workspace import materialize
 
+# A ticker's row holds up to twelve months of returns, so a tile takes that many times fewer.
+TILE_TICKERS = TILE_ROWS // 12
+
 
 def run_index_fit(quotes: DataFrame, index: DataFrame, output: OutputFolder) -> DataFrame:
     """Write the ``daily_returns`` of stocks and index, and their ``yearly_fits``.
@@ -48,8 +51,8 @@ def stock_index_yearly_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly correlation of daily returns for two stocks of a peer group, over shared days.
 
-    Returns are packed by month before tickers are paired. That makes the join twenty times smaller,
-    and lets the days of a pair be summed up before the last shuffle.
+    Returns are packed by year before tickers are paired, so all days of a pair are summed up before
+    the last shuffle. Within a year they are filed by month, as Spark searches a map key by key.
     """
     returns = over_series(
         load_quotes(spark, data_dir),
@@ -58,19 +61,27 @@ def stock_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda series: {"change": series.percent_change("close_px")},
         short=True,
     )
-    by_day = F.map_from_entries(F.collect_list(F.struct("trade_date", "change")))
-    months = (
+    ticker_year = ["peer_group", "yr", "ticker"]
+    years = (
         with_known_keys(returns, ["peer_group", "change"])
-        .groupBy("peer_group", F.trunc("trade_date", "month").alias("month"), "ticker")
-        .agg(by_day.alias("changes"))
+        .withColumns({"yr": F.year("trade_date"), "day": F.day("trade_date").cast("tinyint")})
+        .groupBy(*ticker_year, F.month("trade_date").alias("month"))
+        .agg(_collect_map("day", "change").alias("days"))
+        .groupBy(*ticker_year)
+        .agg(_collect_map("month", "days").alias("months"))
     )
     shared_days = (
-        pairs_within(materialize(months), ["peer_group", "month"], "ticker")
-        .select("*", F.explode("changes_a").alias("trade_date", "change_a"))
-        .withColumn("change_b", F.try_element_at("changes_b", F.col("trade_date")))
+        pairs_within(materialize(years), ["peer_group", "yr"], "ticker", TILE_TICKERS)
+        .select("*", F.explode("months_a").alias("month", "days_a"))
+        .withColumn("days_b", F.try_element_at("months_b", F.col("month")))
+        .select("*", F.explode("days_a").alias("day", "change_a"))
+        .withColumn("change_b", F.try_element_at("days_b", F.col("day")))
         .where(F.isnotnull("change_b"))
     )
-    pair_year = ["peer_group", F.year("month").alias("yr"), "ticker_a", "ticker_b"]
-    return shared_days.groupBy(*pair_year).agg(
+    return shared_days.groupBy("peer_group", "yr", "ticker_a", "ticker_b").agg(
         F.count("*").alias("n_days"), correlation("change_a", "change_b").alias("correlation")
     )
+
+
+def _collect_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))

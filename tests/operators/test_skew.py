@@ -107,6 +107,21 @@ def test_pairs_are_joined_in_one_triangle_of_tiles(spark):
     assert 400 * 4 <= copies <= 400 * 5
 
 
+def test_small_groups_are_paired_in_one_shuffle(spark):
+    members = table(spark, "key int, id int", [(n % 5, n) for n in range(30)])
+    plan = executed_plan(pairs_within(members, ["key"], "id"))
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "SortMergeJoin" not in plan
+
+
+def test_small_and_large_groups_pair_repeats_alike_and_nulls_never(spark):
+    small, large = [1, 2, 2, None], [*range(12), 3, None]
+    rows = [(key, n) for key, ids in ((0, small), (1, large), (None, small), (2, [7])) for n in ids]
+    known = [row for row in rows if None not in row]
+    expected = [(key, a, b) for key, a in known for other, b in known if key == other and a < b]
+    members = table(spark, "key int, id int", rows)
+    assert_rows(pairs_within(members, ["key"], "id", tile_rows=5), expected)
+
+
 def test_one_long_range_spans_many_tasks(spark):
     counts = [None, -1, 0, 1, RANGE_PIECE, RANGE_PIECE + 1, 16 * RANGE_PIECE - 1]
     copies = repeat_rows(table(spark, "n int", [(n,) for n in counts]), "n")

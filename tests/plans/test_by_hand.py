@@ -1,6 +1,7 @@
 """Jobs on a few rows whose answers, ties, gaps and types included, were worked out by hand."""
 
 import math
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from tablewright.plans.catalog import find_queries
 from tablewright.plans.credit.encoding import encode_with_saved, run_category_trim, run_model_matrix
 from tablewright.sources.tables import SCHEMAS
-from tests.support import INF, NAN, arrow_table, assert_rows, table
+from tests.support import INF, NAN, arrow_table, assert_rows, recorded_plans, table
 
 
 @pytest.fixture
@@ -68,6 +69,30 @@ def test_peers_correlate_on_shared_days_after_corrections(run):
     )
 
 
+def test_peers_share_only_the_same_date_and_never_a_null_ticker(run):
+    days = [date(2021, 11, 30), date(2021, 12, 31), date(2022, 1, 31), date(2022, 3, 31)]
+    closes = {"a": [8, 4, 8, 2], "b": [1, 2, 1, 4], None: [1, 2, 3, 4]}
+    quotes = [(name, day, px, 1) for name in closes for day, px in zip(days, closes[name])]
+    quotes += [("may", date(2022, 5, 30), 1, 1), ("may", date(2022, 5, 31), 2, 1)]
+    rows = [(n, *quote) for n, quote in enumerate(quotes)] * 2
+    columns = "quote_id ticker trade_date close_px peer_group"
+    assert_rows(
+        run("stock_peer_correlation", "stock_closes", columns, rows),
+        [(1, 2021, "a", "b", 1, None), (1, 2022, "a", "b", 2, -1.0)],
+    )
+    assert_rows(run("stock_peer_correlation", "stock_closes", columns, []), [])
+
+
+def test_peers_are_paired_by_the_year_and_not_by_the_month(spark, run):
+    quotes = [(name, date(2022, month, 1), month, 1) for name in "abc" for month in range(1, 13)]
+    rows = [(n, *quote) for n, quote in enumerate(quotes)]
+    columns = "quote_id ticker trade_date close_px peer_group"
+    pairs = run("stock_peer_correlation", "stock_closes", columns, rows)
+    with recorded_plans(spark) as steps:
+        assert_rows(pairs, [(1, 2022, a, b, 11, 1.0) for a, b in ("ab", "ac", "bc")])
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", "".join(steps)))) == 3
+
+
 def test_peak_patches_add_up_repeats_and_match_no_cell_by_a_null_key(run, any_layout):
     def patch(values):
         return [values.get(place, 0.0) for place in range(25)]
