@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import ColumnOrName
 from tablewright.operators.ordering import sort_keys
 from tablewright.operators.series import Series, over_series
-from tablewright.operators.skew import look_up
+from tablewright.operators.skew import HEAVY_KEYS, TILE_ROWS, join_back, look_up
+from tablewright.session import shuffle_partitions
 from tablewright.workspace import materialize
 
+# Groups are hashed to tasks, so it takes several for each task to load them evenly.
+_GROUPS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Rank:
@@ -29,23 +33,16 @@ def with_ranks(
 ) -> DataFrame:
     """Add ranks of ``value``, from 1, within each group. Null values get no rank.
 
-    Only the distinct values are sorted, with their counts. To break ties by another column, use
+    Small groups are sorted whole, after a single shuffle. Of a large group only the distinct values
+    are sorted, with their counts, over many tasks. To break ties by another column, use
     ``Series.row_number``.
     """
-
-    def rank_column(rank: Rank, through: Column, total: Column) -> Column:
-        tied = F.col("_tied")
-        highest = total - through + tied if rank.descending else through
-        by_ties = {"max": highest, "min": highest - tied + 1, "average": highest - (tied - 1) / 2}
-        return by_ties[rank.ties]
-
-    def rank_columns(series: Series) -> dict[str, Column]:
-        through, total = series.running_total("_tied"), series.total("_tied")
-        return {name: rank_column(rank, through, total) for name, rank in ranks.items()}
-
-    counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_tied"))
-    ranked = over_series(counts, by, [value], rank_columns)
-    return look_up(df, materialize(ranked), [*by, value], row_count="_tied")
+    if not by:
+        return _rank_large_groups(df, value, ranks, by)
+    marked = join_back(df, F.broadcast(_large_groups(df, by)), by)
+    small = _rank_small_groups(marked.where(F.isnull("_group_rows")), value, ranks, by)
+    large = _rank_large_groups(marked.where(F.isnotnull("_group_rows")), value, ranks, by)
+    return small.union(large).drop("_group_rows")
 
 
 def top_k_per_group(
@@ -59,3 +56,48 @@ def top_k_per_group(
     else:
         placed = over_series(df, by, order_by, lambda series: {name: series.row_number()})
     return placed.where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
+
+
+def _large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups, at most ``HEAVY_KEYS``, that would load tasks unevenly if they stayed whole."""
+    rows = F.col("_group_rows")
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_group_rows"))
+    task_rows = sizes.agg(F.sum(rows)).scalar() / shuffle_partitions(df.sparkSession)
+    large = sizes.where((rows > TILE_ROWS) & (rows > task_rows / _GROUPS_PER_TASK))
+    return materialize(large.orderBy(rows.desc()).limit(HEAVY_KEYS))
+
+
+def _rank_small_groups(
+    df: DataFrame, value: str, ranks: Mapping[str, Rank], by: Sequence[str]
+) -> DataFrame:
+    rising = Window.partitionBy(*by).orderBy(*sort_keys([value]))
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    through, total = F.count(value).over(rising), F.count(value).over(whole)
+    tied = through - F.rank().over(rising) + 1
+    columns = _rank_columns(ranks, tied, through, total)
+    return df.withColumns({name: F.when(F.isnotnull(value), columns[name]) for name in ranks})
+
+
+def _rank_large_groups(
+    df: DataFrame, value: str, ranks: Mapping[str, Rank], by: Sequence[str]
+) -> DataFrame:
+    def rank_columns(series: Series) -> dict[str, Column]:
+        through, total = series.running_total("_tied"), series.total("_tied")
+        return _rank_columns(ranks, F.col("_tied"), through, total)
+
+    counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_tied"))
+    ranked = over_series(counts, by, [value], rank_columns)
+    return look_up(df, materialize(ranked), [*by, value], row_count="_tied")
+
+
+def _rank_columns(
+    ranks: Mapping[str, Rank], tied: Column, through: Column, total: Column
+) -> dict[str, Column]:
+    """The ranks of a value that ``tied`` of ``total`` values equal and ``through`` don't exceed."""
+
+    def rank_column(rank: Rank) -> Column:
+        highest = total - through + tied if rank.descending else through
+        by_ties = {"max": highest, "min": highest - tied + 1, "average": highest - (tied - 1) / 2}
+        return by_ties[rank.ties]
+
+    return {name: rank_column(rank) for name, rank in ranks.items()}

@@ -28,6 +28,7 @@ from tablewright.operators.user_functions import (
     summarize_groups,
 )
 from tablewright.plans.bills.rates import MEALS, WEEKDAYS, load_bills, with_tip_pct
+from tablewright.workspace import materialize
 
 VENUE = ["venue_id"]
 _TALLY = ["low", "high", "n", "total"]
@@ -52,13 +53,19 @@ def venue_tip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def venue_bill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each bill stands within its venue, and on the scale from the smallest to the largest."""
+    """How each bill stands within its venue, and on the scale from the smallest to the largest.
+
+    Ranking shuffles the bills, so it comes first, while they are narrow. Its result is stored, as
+    each later step reads it once more for its statistics.
+    """
     return (
         load_bills(spark, data_dir)
         .transform(paid_bills)
-        .transform(minmax_scale, "total_bill")
-        .transform(demean, "total_bill", VENUE, mean="venue_mean", zscore="zscore")
+        .select("bill_id", "venue_id", "total_bill")
         .transform(with_ranks, "total_bill", {"venue_rank": Rank(descending=True)}, VENUE)
+        .transform(materialize)
+        .transform(demean, "total_bill", VENUE, mean="venue_mean", zscore="zscore")
+        .transform(minmax_scale, "total_bill")
         .select("bill_id", "venue_id", "venue_mean", "demeaned", "zscore", "venue_rank", "scaled")
     )
 
