@@ -11,7 +11,7 @@ from tablewright.operators.ordering import number_rows, top_k
 from tablewright.operators.quantiles import quantiles
 from tablewright.operators.ranking import Rank, top_k_per_group, with_ranks
 from tablewright.operators.series import over_series
-from tests.support import assert_rows, settings, table
+from tests.support import NAN, assert_rows, settings, table
 
 SERIES_COLUMNS = {
     "earlier": lambda series: series.shift("v", 2),
@@ -116,6 +116,18 @@ def test_ranks(spark, any_layout, frame):
     assert_frame(as_doubles, frame.assign(**expected))
 
 
+@pytest.mark.parametrize("copies", [{None: 1, "a": 300}, {None: 300, "a": 2}, {}])
+def test_small_and_large_groups_rank_odd_rows_alike(spark, many_partitions, copies):
+    # Each value, with the number of values below it and the number that don't exceed it.
+    places = [(-1.0, 0, 1), (-0.0, 1, 3), (0.0, 1, 3), (NAN, 3, 4)]
+    expected = []
+    for key, n in copies.items():
+        expected += [(key, v, below * n + 1, through * n) for v, below, through in places] * n
+        expected.append((key, None, None, None))
+    df = table(spark, "key string, v double", [row[:2] for row in expected])
+    assert_rows(with_ranks(df, "v", {"low": Rank("min"), "high": Rank("max")}, ["key"]), expected)
+
+
 @pytest.mark.parametrize(("few_groups", "tasks"), [(False, "8"), (True, "8"), (True, "201")])
 def test_quantiles_are_exact(spark, many_partitions, few_groups, tasks):
     generator = np.random.default_rng(2)

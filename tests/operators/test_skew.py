@@ -9,7 +9,7 @@ from tablewright.operators.categoricals import build_vocabulary, multi_hot
 from tablewright.operators.expand import RANGE_PIECE, repeat_rows
 from tablewright.operators.grouping import with_group_values
 from tablewright.operators.ordering import number_rows
-from tablewright.operators.ranking import top_k_per_group
+from tablewright.operators.ranking import Rank, top_k_per_group, with_ranks
 from tablewright.operators.series import over_series
 from tablewright.operators.skew import look_up, pairs_within, tiled_join
 from tests.support import assert_rows, executed_plan, recorded_plans, settings, table
@@ -41,6 +41,18 @@ def test_equal_sort_keys_span_many_tasks(spark, many_partitions):
     assert_rows(numbered.rows.select("position"), [(n,) for n in range(numbered.count)])
 
 
+def test_small_groups_are_ranked_after_a_single_shuffle(spark, many_partitions):
+    rows = spark.range(3_000).withColumn("key", F.col("id") % 30)
+    plan = executed_plan(with_ranks(rows, "id", {"rank": Rank()}, ["key"]))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+def test_a_large_group_is_ranked_over_many_tasks_even_if_all_tie(spark, many_partitions):
+    for value in (F.col("id"), F.col("key")):
+        ranked = with_ranks(skewed(spark).withColumn("v", value), "v", {"rank": Rank()}, ["key"])
+        assert largest_task_share(ranked) < 1 / 3
+
+
 def test_copies_of_one_row_span_many_tasks_when_their_group_is_looked_up(spark, many_partitions):
     copies = skewed(spark, 9_000).select(F.nullifzero("key").alias("key"))
     joined = with_group_values(copies, ["key"], {"size": F.count("*")})

@@ -113,6 +113,34 @@ def test_peak_patches_add_up_repeats_and_match_no_cell_by_a_null_key(run, any_la
     assert_rows(run("matrix_peak_patches", "matrix_cells", columns, []), [])
 
 
+def test_bill_scores_keep_repeated_ids_and_take_null_as_one_venue(run, any_layout):
+    rows = [(1, 7, 10.0), (1, 7, 10.0), (2, 7, 40.0), (3, None, 20.0), (4, None, 20.0)]
+    rows += [(5, 8, 50.0), (6, 7, None), (7, 7, NAN), (8, 7, INF), (9, 9, 0.0)]
+    columns, deviation = "bill_id venue_id total_bill", math.sqrt(300)
+    assert_table(
+        run("venue_bill_scores", "bills", columns, rows),
+        "bill_id long, venue_id long, venue_mean double, demeaned double, zscore double,"
+        " venue_rank double, scaled double",
+        [
+            *[(1, 7, 20.0, -10.0, -10 / deviation, 2.5, 0.0)] * 2,
+            (2, 7, 20.0, 20.0, 20 / deviation, 1.0, 0.75),
+            (3, None, 20.0, 0.0, None, 1.5, 0.25),
+            (4, None, 20.0, 0.0, None, 1.5, 0.25),
+            (5, 8, 50.0, 0.0, None, 1.0, 1.0),
+        ],
+    )
+    assert_rows(run("venue_bill_scores", "bills", columns, []), [])
+
+
+def test_bills_are_shuffled_once_and_before_their_scores_are_added(spark, run):
+    rows = [(n, n % 3, n + 1.0) for n in range(30)]
+    with recorded_plans(spark) as steps:
+        run("venue_bill_scores", "bills", "bill_id venue_id total_bill", rows).collect()
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(bill_id.*)\]", "".join(steps))
+    columns = [re.sub(r"#\d+L?", "", each) for each in set(shuffled)]
+    assert columns == ["bill_id, venue_id, total_bill"]
+
+
 def test_tied_buyers_all_lead_and_a_month_of_returns_has_no_leader(run):
     rows = [(1, 20220105, 2), (1, 20220105, 2), (2, 20220131, 4), (3, 20220110, None)]
     rows += [(1, 20220201, 1), (2, 20220230, 9), (2, 20220301, 1), (3, 20220302, -1)]
